@@ -1,0 +1,45 @@
+"""Plain-SQL statements of what each query computes, kept beside the operators as `sql/<query>.sql`.
+
+They are written for DuckDB over the input tables registered under their own names, with the report
+date fixed to 2026-07-01, and serve as an independent second reading of each query: the tests run
+both and compare. A statement may include another by writing its file name in braces, e.g.
+`{stage_map}`.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+_INCLUDE = re.compile(r"\{(\w+)\}")
+
+# Report date the statements are pinned to.
+REFERENCE_AS_OF = "2026-07-01"
+
+# Fragments included by other statements; they are not queries on their own.
+_FRAGMENTS = {
+    "deal_measures": "",
+    "deal_measures_delivered": "",
+}
+_DELIVERED_RULE = (
+    "WHEN d.BACRenewalDate - DATE '2026-07-01' < 0 AND sm.StageName = 'Delivered' THEN 'Past Due - Delivered'"
+)
+
+
+def _read(name: str) -> str:
+    text = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
+
+
+def reference_sql(name: str) -> str:
+    """The statement of query `name` with its includes expanded."""
+    if name == "deal_measures":
+        return _read("deal_measures").replace("{delivered}", "")
+    if name == "deal_measures_delivered":
+        return _read("deal_measures").replace("{delivered}", _DELIVERED_RULE)
+    return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), _read(name))
+
+
+def reference_names() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in _FRAGMENTS)

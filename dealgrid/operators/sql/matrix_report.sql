@@ -1,0 +1,9 @@
+-- Distinct deals per (source, pipeline label, stage group) of the matrix.
+WITH m AS ({stage_matrix}),
+cells AS (
+  SELECT SourcePipeline, PipelineLabel, StageGroup, count(DISTINCT DealID) AS deal_count,
+         min(StageGroupOrder) AS StageGroupOrder
+  FROM m GROUP BY SourcePipeline, PipelineLabel, StageGroup),
+rows_ AS (SELECT SourcePipeline, PipelineLabel, min(PipelineOrder) AS PipelineOrder FROM m GROUP BY SourcePipeline, PipelineLabel)
+SELECT c.SourcePipeline, c.PipelineLabel, c.StageGroup, c.StageGroupOrder, r.PipelineOrder, c.deal_count
+FROM cells c JOIN rows_ r ON c.SourcePipeline IS NOT DISTINCT FROM r.SourcePipeline AND c.PipelineLabel IS NOT DISTINCT FROM r.PipelineLabel

@@ -1,0 +1,9 @@
+-- Weighted value and fee revenue per matrix cell, each distinct deal once.
+WITH per_deal AS (
+  SELECT SourcePipeline, PipelineLabel, StageGroup, DealID,
+         max(ExpectedWeightedValue) AS ewv, max(ProbabilityExpectedFeeRevenue) AS fee
+  FROM ({stage_matrix}) WHERE DealID IS NOT NULL
+  GROUP BY SourcePipeline, PipelineLabel, StageGroup, DealID)
+SELECT SourcePipeline, PipelineLabel, StageGroup, count(*) AS deal_count,
+       CAST(sum(ewv) AS DECIMAL(34, 6)) AS weighted_value, CAST(sum(fee) AS DECIMAL(34, 6)) AS fee_revenue
+FROM per_deal GROUP BY SourcePipeline, PipelineLabel, StageGroup

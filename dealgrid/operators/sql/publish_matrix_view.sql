@@ -1,0 +1,6 @@
+-- The published matrix view reads back exactly the matrix rows.
+SELECT * FROM ({funnel_deals})
+UNION ALL BY NAME
+SELECT * FROM ({stage_placeholders})
+UNION ALL BY NAME
+SELECT * FROM ({cross_sell_wins})

@@ -1,0 +1,3 @@
+-- Matrix deals renewing within ninety days of the report date, one row per deal.
+SELECT DISTINCT DealID, DealName, ClientName, CompanyName, BACMembershipTier, BACRenewalDate, DaysUntilRenewal
+FROM ({stage_matrix}) WHERE RenewalStatus = 'Within 90 Days' AND DealID IS NOT NULL

@@ -1,0 +1,6 @@
+-- The 49-column matrix: funnel deals, placeholders with NULL deal columns, cross-sell wins.
+SELECT * FROM ({funnel_deals})
+UNION ALL BY NAME
+SELECT * FROM ({stage_placeholders})
+UNION ALL BY NAME
+SELECT * FROM ({cross_sell_wins})
