@@ -104,11 +104,21 @@ def summarize(df: DataFrame, keys: list[str | Column], date_col: str = "GLDate",
     return df.groupBy(*keys).agg(*aggs)
 
 
-def posted_by_product(gl: DataFrame, subs: DataFrame, products: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:
-    """Posted in-scope revenue per product matched by code; unmatched lines form one NULL group."""
+def posted_by_product_summary(
+    gl: DataFrame, subs: DataFrame, products: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES
+) -> DataFrame:
+    """Posted in-scope revenue per product matched by code; unmatched lines form one NULL group.
+
+    Works on a batch or a streaming ledger; the dimensions are static.
+    """
     lines = posted(in_scope_lines(gl.select("SubsidiaryID", "IsGLPosting", "ProductID", "Amount", "GLDate"), subs, rules))
     joined = _join_products_by_code(lines, products, "left", "ProductName", "ProductCode", "ShortName")
-    return summarize(joined, ["ProductName", "ProductCode", "ShortName"], first="earliest_date", last="latest_date").orderBy(
+    return summarize(joined, ["ProductName", "ProductCode", "ShortName"], first="earliest_date", last="latest_date")
+
+
+def posted_by_product(gl: DataFrame, subs: DataFrame, products: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:
+    """`posted_by_product_summary`, largest total first."""
+    return posted_by_product_summary(gl, subs, products, rules).orderBy(
         F.col("total_amount").desc_nulls_last(),
         F.col("ProductName").asc_nulls_first(),
         F.col("ProductCode").asc_nulls_first(),

@@ -62,4 +62,17 @@ def output_path(spark: SparkSession, job: str, data_dir: str, name: str | None =
 
 
 def checkpoint_path(spark: SparkSession, job: str, data_dir: str) -> str:
-    return f"{checkpoint_root(spark)}/{job}/{source_tag(data_dir)}"
+    """Streaming checkpoint of a job: tied to both its inputs and its output table, so progress
+    recorded for one output location is never taken for another."""
+    return f"{checkpoint_root(spark)}/{job}/{source_tag(data_dir, output_path(spark, job, data_dir))}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make DataFrame.checkpoint() write to the shared checkpoint folder, keeping one already set."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = checkpoint_root(spark) + "/lineage"
+    sc.setCheckpointDir(root)
+    return root
