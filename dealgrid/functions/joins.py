@@ -11,12 +11,34 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+# Results of size checks, keyed by the plan's semantic hash and the exact files it reads, so a
+# dimension read twice in one job (or again in a later job over unchanged files) is checked once.
+_CHECKED: dict[tuple, bool] = {}
+_CHECKED_LIMIT = 1024
+
+
+def _check_key(df: DataFrame, max_rows: int) -> tuple | None:
+    try:
+        return (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    except Exception:
+        return None
+
+
 def is_bounded(df: DataFrame, max_rows: int) -> bool:
     """True when `df` holds at most `max_rows` rows.
 
-    Reads at most `max_rows + 1` rows, so the check stays cheap on a large table.
+    Reads at most `max_rows + 1` rows, so the check stays cheap on a large table. A table whose
+    files change gets a new check, because the files are part of the remembered key.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = _check_key(df, max_rows)
+    if key is not None and key in _CHECKED:
+        return _CHECKED[key]
+    bounded = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        if len(_CHECKED) >= _CHECKED_LIMIT:
+            _CHECKED.clear()
+        _CHECKED[key] = bounded
+    return bounded
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

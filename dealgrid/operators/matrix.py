@@ -277,10 +277,6 @@ def stage_placeholders(
     return grouped.select(F.lit(rules.funnel_source_name).alias("SourcePipeline"), *STAGE_COLUMNS[1:])
 
 
-def _typed(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c).cast(MATRIX_TYPES[c]).alias(c) for c in MATRIX_COLUMNS])
-
-
 def stage_matrix(
     deals: DataFrame,
     stages: DataFrame,
@@ -296,7 +292,9 @@ def stage_matrix(
         *STAGE_COLUMNS, *[F.lit(None).cast(MATRIX_TYPES[c]).alias(c) for c in DEAL_COLUMNS]
     )
     wins = cross_sell_wins(deals, contacts, companies, as_of, rules)
-    return _typed(funnel).unionByName(_typed(holders)).unionByName(_typed(wins))
+    # Every branch already carries the matrix types (the placeholders as typed NULLs), so the union
+    # lines columns up by name without casts.
+    return funnel.unionByName(holders).unionByName(wins).select(*MATRIX_COLUMNS)
 
 
 def publish_matrix_view(spark: SparkSession, matrix: DataFrame, name: str = "stage_matrix_view") -> DataFrame:
