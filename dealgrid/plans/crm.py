@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealgrid.operators import profiling as P
 from dealgrid.plans.context import output_path
@@ -146,3 +147,26 @@ def crm_profiling_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Tables(spark, data_dir).validate(["raw_deals", "raw_deal_updates", "crm_deals", "deal_stages", "property_catalog"])
     results = {name: (lambda job=job: job(spark, data_dir)) for name, job in CRM_RESULT_SETS.items()}
     return run_result_sets(spark, results, output_path(spark, "crm_profiling_run", data_dir))
+
+
+def stage_crosstab_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiling cross-tab laid out wide: a column per stage label of the listed pipelines.
+
+    The columns are the distinct trimmed stage labels of those pipelines, read from the stage
+    catalog (bounded by configuration, not by deal volume), in text order.
+    """
+    t = Tables(spark, data_dir)
+    labels = P.DEFAULT_PIPELINE_RULES.long_pipeline_labels
+    stages = t["deal_stages"]
+    columns = [
+        r.stage_label
+        for r in stages.where(F.rtrim("pipeline_label").isin(list(labels)))
+        .select(F.rtrim("stage_label").alias("stage_label"))
+        .where(F.col("stage_label").isNotNull())
+        .distinct()
+        .orderBy("stage_label")
+        .collect()
+    ]
+    return P.stage_crosstab_wide(t["raw_deals"], stages, columns, labels).orderBy(
+        F.col("total_deals").desc(), "deal_type"
+    )

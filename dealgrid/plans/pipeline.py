@@ -12,6 +12,7 @@ from dealgrid.operators import deals as D
 from dealgrid.operators import matrix as M
 from dealgrid.operators import stages as S
 from dealgrid.plans.context import output_path, report_as_of
+from dealgrid.rules import DEFAULT_PIPELINE_RULES
 from dealgrid.sources.tables import Tables
 
 MATRIX_INPUTS = ("crm_deals", "deal_stages", "deal_pipelines", "crm_contacts", "crm_companies")
@@ -114,3 +115,29 @@ def matrix_weighted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renewals_due(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.renewals_due(build_matrix(spark, data_dir))
+
+
+def stage_group_columns(spark: SparkSession, data_dir: str) -> list[str]:
+    """The report's stage-group columns in order: by group order, then name for unknown groups.
+
+    Read from the stage map, which is bounded by the stage catalog, never by the deal data.
+    """
+    groups = (
+        S.stage_map(Tables(spark, data_dir)["deal_stages"])
+        .select("StageGroup", "StageGroupOrder")
+        .distinct()
+        .orderBy("StageGroupOrder", "StageGroup")
+        .collect()
+    )
+    names = [g.StageGroup for g in groups if g.StageGroup is not None]
+    if DEFAULT_PIPELINE_RULES.cross_sell_group_name not in names:
+        names.append(DEFAULT_PIPELINE_RULES.cross_sell_group_name)
+    return names
+
+
+def matrix_report_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report cross-tab laid out wide: a row per pipeline label, a column per stage group."""
+    report = M.matrix_report(build_matrix(spark, data_dir))
+    return M.matrix_report_wide(report, stage_group_columns(spark, data_dir)).orderBy(
+        "PipelineOrder", "SourcePipeline", "PipelineLabel"
+    )

@@ -131,3 +131,22 @@ def test_exception_lines_and_probe_laws(spark):
     assert len(lines) == 50
     assert all(("Acquisition Summit" in (r.ProductName or "")) or ("BAS" in (r.ProductName or "")) or
                ("BAS" in (r.ProductID or "")) for r in lines)
+
+
+def test_wide_layouts_agree_with_the_long_cells(spark):
+    folder = data_dir("sf0.01")
+    cells = {(r.deal_type, r.stage_label): r.deal_count for r in JOBS["stage_crosstab"](spark, folder).collect()}
+    wide = JOBS["stage_crosstab_wide"](spark, folder).collect()
+    for row in wide:
+        values = row.asDict()
+        for (deal_type, label), count in cells.items():
+            if deal_type == row.deal_type:
+                assert values[label] == count
+        assert max(v for k, v in values.items() if k not in ("deal_type", "total_deals")) <= row.total_deals
+    report = {(r.SourcePipeline, r.PipelineLabel, r.StageGroup): r.deal_count
+              for r in JOBS["matrix_report"](spark, folder).collect()}
+    for row in JOBS["matrix_report_wide"](spark, folder).collect():
+        values = row.asDict()
+        for (source, label, group), count in report.items():
+            if (source, label) == (row.SourcePipeline, row.PipelineLabel):
+                assert values[group] == count
