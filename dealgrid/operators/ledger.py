@@ -84,6 +84,16 @@ def recent_ledger_lines(gl: DataFrame, subs: DataFrame, n: int = 100, rules: Led
     return top_n(lines, n, [F.col("GLDate").desc_nulls_last()])
 
 
+def latest_first(lines: DataFrame, n: int) -> DataFrame:
+    """The `n` latest lines, taken before a lookup that can only add rows per line.
+
+    A left lookup gives every line at least one row, each with the line's date, so the `n` latest
+    joined rows always come from the `n` latest lines: taking them first keeps the result while the
+    lookup sees `n` lines instead of the whole ledger.
+    """
+    return top_n(lines, n, [F.col("GLDate").desc_nulls_last()])
+
+
 def _products_by_code(products: DataFrame, *columns: str | Column) -> DataFrame:
     return products.select(key("ProductCode").alias("_product_key"), *columns)
 
@@ -135,7 +145,7 @@ def exception_product_lines(
         contains_any("ProductName", rules.exception_name_substrings)
         | contains_any("ProductCode", rules.exception_code_substrings)
     )
-    joined = _join_products_by_code(lines, summit, "inner", "ProductName")
+    joined = latest_first(_join_products_by_code(lines, summit, "inner", "ProductName"), n)
     names = subs.select(F.col("SubsidiaryID").alias("_sub_key"), "SubsidiaryName")
     with_sub = lookup(joined, names, ["SubsidiaryID"], ["_sub_key"], "left").drop("_sub_key")
     out = with_sub.select(
@@ -168,6 +178,7 @@ def posted_customer_links(
 ) -> DataFrame:
     """The `n` latest posted in-scope lines with their customer record (left lookup by code)."""
     lines = posted(in_scope_lines(gl.select("SubsidiaryID", "IsGLPosting", "CustomerID", "Amount", "GLDate"), subs, rules))
+    lines = latest_first(lines, n)
     dim = customers.select("CustomerCode", F.col("CVCustomerID").alias("_cv"), "CustomerName", "NetSuiteID")
     joined = _join_customers_by_code(lines, dim, "CustomerName", F.col("_cv").alias("CVCustomerID"), "NetSuiteID")
     out = joined.select("CustomerID", "CustomerName", "CVCustomerID", "NetSuiteID", "Amount", "GLDate")
@@ -216,7 +227,7 @@ def category_sales_customers(
     gl: DataFrame, products: DataFrame, customers: DataFrame, n: int = 20, rules: LedgerRules = DEFAULT_LEDGER_RULES
 ) -> DataFrame:
     lines = sales(gl.select("CVProductID", "SourceTransactionTypeID", "Amount", "GLDate", "CustomerID"), rules)
-    joined = _join_products_by_id(lines, category_products(products, rules), "ProductName")
+    joined = latest_first(_join_products_by_id(lines, category_products(products, rules), "ProductName"), n)
     named = _join_customers_by_code(joined, customers, "CustomerName")
     out = named.select("GLDate", "Amount", "CustomerID", "CustomerName", "ProductName", "SourceTransactionTypeID")
     return top_n(out, n, [F.col("GLDate").desc_nulls_last()])
@@ -238,7 +249,7 @@ def customer_id_probe(
 ) -> DataFrame:
     """A few in-category lines with a customer id, with the customer row of that id (left lookup)."""
     lines = gl.select("CVProductID", "CVCustomerID").where(F.col("CVCustomerID").isNotNull())
-    joined = _join_products_by_id(lines, category_products(products, rules))
+    joined = top_n(_join_products_by_id(lines, category_products(products, rules)), n, [])
     dim = customers.select(F.col("CVCustomerID").alias("dim_CVCustomerID"), "CustomerName")
     named = lookup(joined, dim, ["CVCustomerID"], ["dim_CVCustomerID"], "left")
     out = named.select("CVCustomerID", "dim_CVCustomerID", "CustomerName")
