@@ -43,16 +43,20 @@ def connected_codes(codes: DataFrame, links: DataFrame, max_rounds: int = 200) -
     for _ in range(max_rounds):
         by_id = links.join(labels, "code").groupBy("cv").agg(F.min("label").alias("cv_label"))
         pulled = links.join(by_id, "cv").groupBy("code").agg(F.min("cv_label").alias("pulled"))
-        stepped = labels.join(pulled, "code", "left").select(
-            "code", F.least("label", F.coalesce("pulled", "label")).alias("label")
+        stepped = (
+            labels.join(pulled, "code", "left")
+            .select("code", F.col("label").alias("old"), F.least("label", F.coalesce("pulled", "label")).alias("label"))
+            .persist()
         )
-        parent = stepped.select(F.col("code").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "code", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "code").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.limit(1).count() == 0:
+        parent = stepped.select(F.col("code").alias("_parent"), F.col("label").alias("_grand"))
+        jumped = (
+            stepped.join(parent, stepped["label"] == parent["_parent"], "left")
+            .select("code", "old", F.least("label", F.coalesce("_grand", "label")).alias("label"))
+            .checkpoint(eager=True)
+        )
+        stepped.unpersist()
+        labels = jumped.select("code", "label")
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             break
     return labels
 
