@@ -15,7 +15,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 _INCLUDE = re.compile(r"\{(\w+)\}")
 
 # Report date the statements are pinned to.
-REFERENCE_AS_OF = "2026-07-01"
+STATEMENT_AS_OF = "2026-07-01"
 
 # Fragments included by other statements; they are not queries on their own.
 _FRAGMENTS = {
@@ -32,14 +32,14 @@ def _read(name: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
-def reference_sql(name: str) -> str:
+def statement_sql(name: str) -> str:
     """The statement of query `name` with its includes expanded."""
     if name == "deal_measures":
         return _read("deal_measures").replace("{delivered}", "")
     if name == "deal_measures_delivered":
         return _read("deal_measures").replace("{delivered}", _DELIVERED_RULE)
-    return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), _read(name))
+    return _INCLUDE.sub(lambda m: statement_sql(m.group(1)), _read(name))
 
 
-def reference_names() -> list[str]:
+def statement_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in _FRAGMENTS)

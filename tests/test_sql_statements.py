@@ -5,11 +5,11 @@ from comparison import diff, duck
 from conftest import data_dir
 from jobs import JOBS
 
-from dealgrid.operators.reference import reference_names, reference_sql
+from dealgrid.operators.statements import statement_names, statement_sql
 
 # These estimate their statement's exact figures and are checked against a tolerance instead.
 ESTIMATES = {"stage_crosstab_approx", "funnel_totals_approx"}
-NAMES = [n for n in reference_names() if n not in ESTIMATES]
+NAMES = [n for n in statement_names() if n not in ESTIMATES]
 
 
 @pytest.fixture(scope="module")
@@ -21,14 +21,14 @@ def connections():
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_statement(spark, connections, name, folder):
     result = JOBS[name](spark, data_dir(folder))
-    assert diff(result, connections[folder], reference_sql(name)) is None
+    assert diff(result, connections[folder], statement_sql(name)) is None
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ESTIMATES))
 def test_estimates_within_tolerance(spark, connections, name, folder):
     key_cols = 2 if name == "stage_crosstab_approx" else 1
-    exact = {r[:key_cols]: r[key_cols] for r in connections[folder].execute(reference_sql(name)).fetchall()}
+    exact = {r[:key_cols]: r[key_cols] for r in connections[folder].execute(statement_sql(name)).fetchall()}
     got = {tuple(r[:key_cols]): r[key_cols] for r in JOBS[name](spark, data_dir(folder)).collect()}
     assert set(got) == set(exact)
     for k, true_count in exact.items():

@@ -9,7 +9,7 @@ import pytest
 from comparison import diff, duck, spark_rows
 from conftest import data_dir
 
-from dealgrid.operators.reference import reference_sql
+from dealgrid.operators.statements import statement_sql
 from dealgrid.plans import maintenance
 from dealgrid.streaming import deal_updates, ledger_streams, type_counts
 
@@ -47,8 +47,8 @@ def test_ledger_streams_resume_without_double_counting(spark, folder):
     daily = ledger_streams.daily_posted_amount_stream(spark, root)
     by_product = ledger_streams.posted_by_product_stream(spark, root)
     con = duck(root)
-    assert diff(daily, con, reference_sql("daily_posted_amount_stream")) is None
-    assert diff(by_product, con, reference_sql("posted_by_product_stream")) is None
+    assert diff(daily, con, statement_sql("daily_posted_amount_stream")) is None
+    assert diff(by_product, con, statement_sql("posted_by_product_stream")) is None
     late = ledger_streams.late_lines(spark, root)
     assert late.count() == late.select("GLLineID").distinct().count() > 0
 
@@ -64,5 +64,5 @@ def test_deal_streams_resume_and_match_the_batch_merge(spark, folder):
     current = deal_updates.deal_update_stream(spark, root)
     assert sorted(spark_rows(current)) == sorted(spark_rows(maintenance.raw_deal_upsert(spark, root)))
     con = duck(root)
-    assert diff(current, con, reference_sql("deal_update_stream")) is None
-    assert diff(type_counts.deal_type_counts_stream(spark, root), con, reference_sql("deal_type_counts_stream")) is None
+    assert diff(current, con, statement_sql("deal_update_stream")) is None
+    assert diff(type_counts.deal_type_counts_stream(spark, root), con, statement_sql("deal_type_counts_stream")) is None
