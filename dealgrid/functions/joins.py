@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension, in rows after its projection, that a lookup broadcasts to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
+# Largest dimension, in estimated bytes after its projection, that a lookup broadcasts to every task.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Results of size checks, keyed by the plan's semantic hash and the exact files it reads, so a
 # dimension read twice in one job (or again in a later job over unchanged files) is checked once.
@@ -17,6 +17,33 @@ _CHECKED: dict[tuple, bool] = {}
 _CHECKED_LIMIT = 1024
 
 
+def _field_bytes(dtype: T.DataType) -> int:
+    if isinstance(dtype, (T.ByteType, T.BooleanType)):
+        return 1
+    if isinstance(dtype, (T.ShortType,)):
+        return 2
+    if isinstance(dtype, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(dtype, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
+        return 8
+    if isinstance(dtype, T.DecimalType):
+        return 16
+    if isinstance(dtype, T.StringType):
+        return 48
+    if isinstance(dtype, T.StructType):
+        return sum(_field_bytes(f.dataType) for f in dtype.fields)
+    return 256
+
+
+def row_bytes(schema: T.StructType) -> int:
+    """A conservative per-row size of a schema in a broadcast hash table (text counted as 48 bytes)."""
+    return 16 + sum(_field_bytes(f.dataType) for f in schema.fields)
+
+
+def max_broadcast_rows(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> int:
+    return max(max_bytes // row_bytes(df.schema), 0)
+
+
 def _check_key(df: DataFrame, max_rows: int) -> tuple | None:
     try:
         return (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
@@ -30,6 +57,8 @@ def is_bounded(df: DataFrame, max_rows: int) -> bool:
     Reads at most `max_rows + 1` rows, so the check stays cheap on a large table. A table whose
     files change gets a new check, because the files are part of the remembered key.
     """
+    if max_rows <= 0:
+        return False
     key = _check_key(df, max_rows)
     if key is not None and key in _CHECKED:
         return _CHECKED[key]
@@ -41,13 +70,13 @@ def is_bounded(df: DataFrame, max_rows: int) -> bool:
     return bounded
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """`df` with a broadcast hint when its row count is proven below `max_rows`; else unchanged.
+def maybe_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """`df` with a broadcast hint when its size is proven below `max_bytes`; else unchanged.
 
     Without the hint Spark plans a shuffle join, and adaptive execution still converts it to a
     broadcast at run time if the shuffled side turns out small, or splits skewed partitions if not.
     """
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
+    return F.broadcast(df) if is_bounded(df, max_broadcast_rows(df, max_bytes)) else df
 
 
 def lookup(
@@ -56,29 +85,28 @@ def lookup(
     fact_keys: Sequence[str],
     dim_keys: Sequence[str],
     how: str = "left",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join `fact` to `dim` on equal keys, keeping plain join semantics (a repeated key repeats rows).
 
-    The dimension is broadcast when its size is proven small. Otherwise the join shuffles, and for a
-    left join the fact rows with a NULL key, which can never match, bypass the shuffle so they cannot
-    pile up in one task.
+    `dim`'s column names must differ from `fact`'s. The dimension is broadcast when its size is
+    proven small. Otherwise the join shuffles, and for a left join the fact rows with a NULL key,
+    which can never match, bypass the shuffle so they cannot pile up in one task.
     """
     cond: Column | None = None
     for fk, dk in zip(fact_keys, dim_keys, strict=True):
         term = fact[fk] == dim[dk]
         cond = term if cond is None else cond & term
-    if is_bounded(dim, max_rows):
+    if is_bounded(dim, max_broadcast_rows(dim, max_bytes)):
         return fact.join(F.broadcast(dim), cond, how)
     if how != "left":
         return fact.join(dim, cond, how)
-    null_key = None
+    null_key: Column | None = None
     for fk in fact_keys:
         term = F.col(fk).isNull()
         null_key = term if null_key is None else null_key | term
     keyed = fact.where(~null_key)
     joined = keyed.join(dim, [keyed[fk] == dim[dk] for fk, dk in zip(fact_keys, dim_keys, strict=True)], "left")
     unkeyed = fact.where(null_key)
-    dim_fields = [f for f in dim.schema.fields if f.name not in fact.columns]
-    padded = unkeyed.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in dim_fields])
+    padded = unkeyed.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema.fields])
     return joined.unionByName(padded)

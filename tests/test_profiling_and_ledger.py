@@ -10,6 +10,8 @@ from comparison import duck, spark_rows
 from conftest import data_dir
 from jobs import JOBS
 
+from pyspark.sql import functions as F
+
 from dealgrid.operators import ledger as L
 from dealgrid.operators import profiling as P
 
@@ -150,3 +152,19 @@ def test_wide_layouts_agree_with_the_long_cells(spark):
         for (source, label, group), count in report.items():
             if (source, label) == (row.SourcePipeline, row.PipelineLabel):
                 assert values[group] == count
+
+
+def test_lookups_give_the_same_rows_broadcast_or_shuffled(spark):
+    """A dimension too large to broadcast takes the shuffle path, with NULL keys kept apart."""
+    from dealgrid.functions import joins
+
+    folder = data_dir("odd")
+    gl = spark.read.parquet(f"{folder}/gl_lines.parquet").select("GLLineID", "CustomerID", "Amount")
+    dim = spark.read.parquet(f"{folder}/gl_customers.parquet").select(
+        F.col("CustomerCode").alias("_code"), "CustomerName")
+    broadcast = joins.lookup(gl, dim, ["CustomerID"], ["_code"], "left")
+    shuffled = joins.lookup(gl, dim, ["CustomerID"], ["_code"], "left", max_bytes=0)
+    # Spark may still broadcast on its own size estimate; the NULL keys take their own branch.
+    assert "Union" in shuffled._jdf.queryExecution().sparkPlan().toString()
+    assert Counter(spark_rows(broadcast)) == Counter(spark_rows(shuffled))
+    assert shuffled.count() >= gl.count()
