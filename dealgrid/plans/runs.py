@@ -21,7 +21,7 @@ def run_result_sets(
     spark: SparkSession,
     results: dict[str, Callable[[], DataFrame]],
     out_dir: str,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Write every result set to `out_dir/<name>` (replacing earlier output) and return the manifest.
 
