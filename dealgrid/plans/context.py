@@ -15,6 +15,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -76,3 +78,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     root = checkpoint_root(spark) + "/lineage"
     sc.setCheckpointDir(root)
     return root
+
+
+def fresh_path(spark: SparkSession, job: str, data_dir: str, name: str | None = None) -> str:
+    """A new, not yet existing version folder for one run of a job's table.
+
+    Each run writes a new `version=<UTC time>-<id>` folder and reads it back, so publishing never
+    deletes or rewrites an earlier version; readers of the table's folder take the greatest version.
+    Old versions stay until an operator removes them.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}"
+    return f"{output_path(spark, job, data_dir, name)}/version={stamp}-{uuid.uuid4().hex[:8]}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealgrid.operators import profiling as P
-from dealgrid.plans.context import output_path
+from dealgrid.plans.context import fresh_path
 from dealgrid.plans.runs import run_result_sets
 from dealgrid.sources.tables import Tables
 
@@ -146,7 +146,7 @@ def crm_profiling_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all twenty profiling result sets and return the manifest of their row counts."""
     Tables(spark, data_dir).validate(["raw_deals", "raw_deal_updates", "crm_deals", "deal_stages", "property_catalog"])
     results = {name: (lambda job=job: job(spark, data_dir)) for name, job in CRM_RESULT_SETS.items()}
-    return run_result_sets(spark, results, output_path(spark, "crm_profiling_run", data_dir))
+    return run_result_sets(spark, results, fresh_path(spark, "crm_profiling_run", data_dir))
 
 
 def stage_crosstab_wide(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dealgrid.operators import ledger as L
-from dealgrid.plans.context import output_path
+from dealgrid.plans.context import fresh_path
 from dealgrid.plans.runs import run_result_sets
 from dealgrid.sources.tables import Tables
 
@@ -99,4 +99,4 @@ def ledger_profiling_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all thirteen ledger result sets and return the manifest of their row counts."""
     Tables(spark, data_dir).validate(["gl_lines", "gl_products", "gl_customers", "subsidiaries"])
     results = {name: (lambda job=job: job(spark, data_dir)) for name, job in LEDGER_RESULT_SETS.items()}
-    return run_result_sets(spark, results, output_path(spark, "ledger_profiling_run", data_dir))
+    return run_result_sets(spark, results, fresh_path(spark, "ledger_profiling_run", data_dir))

@@ -11,28 +11,32 @@ from dealgrid.operators import audits as A
 from dealgrid.operators import identity as I
 from dealgrid.operators import model as ML
 from dealgrid.operators import upsert as U
-from dealgrid.plans.context import ensure_checkpoint_dir, output_path
+from dealgrid.plans.context import ensure_checkpoint_dir, fresh_path
 from dealgrid.sources.ingest import ingest
 from dealgrid.sources.tables import Tables, table_path
 
 
 def raw_deal_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw full deal extract into the bronze deal table."""
-    out = output_path(spark, "bronze", data_dir, "raw_deals")
+    out = fresh_path(spark, "bronze", data_dir, "raw_deals")
     return ingest(spark, table_path(data_dir, "raw_deals"), "raw_deals", out)
 
 
 def ledger_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ledger line files into the ledger fact table."""
-    out = output_path(spark, "bronze", data_dir, "gl_lines")
+    out = fresh_path(spark, "bronze", data_dir, "gl_lines")
     return ingest(spark, table_path(data_dir, "gl_lines"), "gl_lines", out)
 
 
 def raw_deal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the incremental extract into the full extract and write the current-state deal table."""
+    """Merge the incremental extract into the full extract and publish the current-state deal table.
+
+    The merge is a pure function of the two extracts, so a rerun on the same inputs publishes the
+    same rows.
+    """
     t = Tables(spark, data_dir)
-    out = output_path(spark, "raw_deal_upsert", data_dir)
-    U.raw_deal_upsert(t["raw_deals"], t["raw_deal_updates"]).write.mode("overwrite").parquet(out)
+    out = fresh_path(spark, "raw_deal_upsert", data_dir)
+    U.raw_deal_upsert(t["raw_deals"], t["raw_deal_updates"]).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -82,8 +86,8 @@ def deal_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the win model, save it with its training date and holdout scores, score open deals."""
     deals = Tables(spark, data_dir)["crm_deals"]
     fitted = ML.fit_win_model(deals)
-    base = output_path(spark, "deal_win_model", data_dir)
-    fitted.model.write().overwrite().save(f"{base}/model")
+    base = fresh_path(spark, "deal_win_model", data_dir)
+    fitted.model.write().save(f"{base}/model")
     info = spark.createDataFrame(
         [
             (
@@ -96,9 +100,9 @@ def deal_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
         MODEL_INFO_SCHEMA,
     )
-    info.coalesce(1).write.mode("overwrite").json(f"{base}/model_info")
+    info.coalesce(1).write.json(f"{base}/model_info")
     scores = ML.score_open_deals(deals, fitted)
-    scores.write.mode("overwrite").parquet(f"{base}/scores")
+    scores.write.parquet(f"{base}/scores")
     return spark.read.parquet(f"{base}/scores")
 
 

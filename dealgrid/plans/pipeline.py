@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealgrid.operators import deals as D
 from dealgrid.operators import matrix as M
 from dealgrid.operators import stages as S
-from dealgrid.plans.context import output_path, report_as_of
+from dealgrid.plans.context import fresh_path, report_as_of
 from dealgrid.rules import DEFAULT_PIPELINE_RULES
 from dealgrid.sources.tables import Tables
 
@@ -95,9 +95,12 @@ def build_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the matrix, write it as a table replacing the previous version whole, and read it back."""
-    path = output_path(spark, "stage_matrix", data_dir)
-    build_matrix(spark, data_dir).write.mode("overwrite").parquet(path)
+    """Build the matrix, publish it as a new version of the matrix table, and read that version back.
+
+    The new version replaces the previous one whole for readers; nothing earlier is rewritten.
+    """
+    path = fresh_path(spark, "stage_matrix", data_dir)
+    build_matrix(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 

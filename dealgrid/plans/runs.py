@@ -23,20 +23,22 @@ def run_result_sets(
     out_dir: str,
     parallelism: int = 8,
 ) -> DataFrame:
-    """Write every result set to `out_dir/<name>` (replacing earlier output) and return the manifest.
+    """Write every result set to `out_dir/<name>` and return the manifest, written last.
 
-    Row counts are read back from the written tables, so the manifest describes what was published.
+    `out_dir` is a new folder per run, so a run's result sets replace the previous run's for
+    readers without rewriting them. Row counts are read back from the written tables, so the
+    manifest describes what was published; if any result set fails, no manifest is written.
     """
 
     def publish(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
         name, build = item
         path = f"{out_dir}/{name}"
-        build().write.mode("overwrite").parquet(path)
+        build().write.parquet(path)
         return name, spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         counts = list(pool.map(publish, results.items()))
     manifest = spark.createDataFrame(counts, MANIFEST_SCHEMA)
     manifest_path = f"{out_dir}/_manifest"
-    manifest.coalesce(1).write.mode("overwrite").parquet(manifest_path)
+    manifest.coalesce(1).write.parquet(manifest_path)
     return spark.read.parquet(manifest_path)

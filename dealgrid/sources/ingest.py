@@ -27,9 +27,9 @@ def trim_text(df: DataFrame) -> DataFrame:
 def ingest(spark: SparkSession, files: str, table: str, out_path: str) -> DataFrame:
     """Read the files of `table` at `files`, enforce its schema, normalise text and write `out_path`.
 
-    A missing or mistyped column raises before anything is written. The output replaces any
-    previous load whole.
+    A missing or mistyped column raises before anything is written. `out_path` must be new: each
+    load is published as a fresh version that replaces the previous load whole for its readers.
     """
     loaded = trim_text(conform(spark.read.parquet(files), table))
-    loaded.write.mode("overwrite").parquet(out_path)
+    loaded.write.parquet(out_path)
     return spark.read.parquet(out_path)

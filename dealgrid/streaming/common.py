@@ -1,10 +1,18 @@
-"""Shared pieces of the streaming jobs: file sources, table sinks, draining a stream."""
+"""Shared pieces of the streaming jobs: file sources, change-log sinks, draining a stream.
+
+Results that change over time (counts, summaries, current deal state) are kept as a change log:
+after each micro-batch the rows whose value changed are appended, tagged with the batch id, and
+the current table is the latest row per key. Appending never rewrites earlier output, a replayed
+batch only appends identical rows again (the latest-row read collapses them), and the work per
+batch is proportional to what changed, not to the size of the table.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealgrid.sources.tables import conform, table_path
@@ -12,6 +20,7 @@ from dealgrid.sources.tables import conform, table_path
 # State store for deduplication and aggregation state: RocksDB keeps state on local disk and
 # snapshots it to the checkpoint, so state far larger than executor memory is fine.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BATCH_COLUMN = "_batch_id"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -41,6 +50,23 @@ def file_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_tr
     return conform(reader.parquet(_as_glob(path)), table)
 
 
+def change_log_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer that appends the batch's changed rows to the change log at `path`."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+
+    return write
+
+
+def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The current table of a change log: per key (NULL keys included), the row of the latest batch."""
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
+    return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
+
+
 def run_until_drained(
     df: DataFrame,
     checkpoint: str,
@@ -63,3 +89,17 @@ def run_until_drained(
     query = writer.start()
     query.awaitTermination()
     return query
+
+
+def append_until_drained(df: DataFrame, checkpoint: str, path: str) -> StreamingQuery:
+    """Drain `df` into the Parquet table at `path` with the file sink's exactly-once commit log."""
+    query = (
+        df.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .option("path", path)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return query

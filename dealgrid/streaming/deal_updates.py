@@ -4,7 +4,8 @@ Both extracts are read as file streams: the full extract seeds the state and the
 update it. Spark's state store keeps, per deal id, the winning version so far (the maximum of the
 version precedence, see `dealgrid.operators.upsert`), so a late or repeated version can never
 overwrite a newer one, and the checkpoint makes a restart resume without losing or re-applying a
-batch. After each batch the current-state table is replaced by the non-archived winners.
+batch. After each batch the deals whose winner changed are appended to the table's change log;
+the current-state table is the latest winner per deal, without the archived ones.
 """
 
 from __future__ import annotations
@@ -15,7 +16,11 @@ from pyspark.sql import functions as F
 from dealgrid.operators.upsert import versions, winners
 from dealgrid.plans.context import checkpoint_path, output_path
 from dealgrid.sources.schemas import RAW_DEAL_COLUMNS
-from dealgrid.streaming.common import file_stream, run_until_drained, use_rocksdb_state
+from dealgrid.streaming.common import change_log_writer, file_stream, latest_rows, run_until_drained, use_rocksdb_state
+
+
+def current_state(spark: SparkSession, table: str) -> DataFrame:
+    return latest_rows(spark, table, ["hs_object_id"]).where(~F.col("archived")).select(*RAW_DEAL_COLUMNS)
 
 
 def deal_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +29,5 @@ def deal_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = file_stream(spark, data_dir, "raw_deal_updates")
     state = winners(versions(seed, updates))
     table = output_path(spark, "deal_update_stream", data_dir)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(~F.col("archived")).select(*RAW_DEAL_COLUMNS).write.mode("overwrite").parquet(table)
-
-    run_until_drained(state, checkpoint_path(spark, "deal_update_stream", data_dir), write, "complete")
-    return spark.read.parquet(table)
+    run_until_drained(state, checkpoint_path(spark, "deal_update_stream", data_dir), change_log_writer(table), "update")
+    return current_state(spark, table)

@@ -1,9 +1,12 @@
 """Ledger summaries kept current as ledger line files arrive.
 
 * `posted_by_product_stream`: posted revenue per product of the advisory subsidiaries, as a
-  streaming aggregation over a stream-static join with the (static) subsidiary and product tables.
+  streaming aggregation over a stream-static join with the (static) subsidiary and product tables;
+  after each batch the products whose totals changed are appended to the result's change log.
 * `daily_posted_amount_stream`: posted totals per ledger date, counting each line once however
-  often it is delivered, with lines loaded more than a week late set aside in their own table.
+  often it is delivered. Two de-duplicating streams write, through the file sink's exactly-once
+  commit log, the late lines to their own side table and the on-time posted lines to another; the
+  daily totals aggregate the latter.
 """
 
 from __future__ import annotations
@@ -15,23 +18,31 @@ from pyspark.sql import types as T
 from dealgrid.operators import ledger as L
 from dealgrid.plans.context import checkpoint_path, output_path
 from dealgrid.rules import DEFAULT_LEDGER_RULES, LedgerRules
+from dealgrid.sources.schemas import GL_LINE_COLUMNS
 from dealgrid.sources.tables import Tables
-from dealgrid.streaming.common import file_stream, run_until_drained, use_rocksdb_state
+from dealgrid.streaming.common import (
+    append_until_drained,
+    change_log_writer,
+    file_stream,
+    latest_rows,
+    run_until_drained,
+    use_rocksdb_state,
+)
+
+PRODUCT_KEYS = ["ProductName", "ProductCode", "ShortName"]
 
 
 def posted_by_product_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the ledger line files into the per-product table; each batch replaces it with new totals."""
+    """Drain the ledger line files into the per-product summary, updated after each batch."""
     use_rocksdb_state(spark)
     t = Tables(spark, data_dir)
     lines = file_stream(spark, data_dir, "gl_lines")
     summary = L.posted_by_product_summary(lines, t["subsidiaries"], t["gl_products"])
     table = output_path(spark, "posted_by_product_stream", data_dir)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    run_until_drained(summary, checkpoint_path(spark, "posted_by_product_stream", data_dir), write, "complete")
-    return spark.read.parquet(table).orderBy(F.col("total_amount").desc_nulls_last())
+    run_until_drained(
+        summary, checkpoint_path(spark, "posted_by_product_stream", data_dir), change_log_writer(table), "update"
+    )
+    return latest_rows(spark, table, PRODUCT_KEYS).orderBy(F.col("total_amount").desc_nulls_last())
 
 
 def late_flag(rules: LedgerRules = DEFAULT_LEDGER_RULES) -> F.Column:
@@ -40,50 +51,39 @@ def late_flag(rules: LedgerRules = DEFAULT_LEDGER_RULES) -> F.Column:
     return F.col("LoadedAt") > deadline
 
 
-DAILY_SCHEMA = T.StructType(
-    [
-        T.StructField("GLDate", T.DateType()),
-        T.StructField("line_count", T.LongType()),
-        T.StructField("total_amount", T.DecimalType(28, 2)),
-    ]
-)
-# The partial totals as written per batch, with the batch id recovered from the folder name.
-DAILY_PARTS_SCHEMA = T.StructType(DAILY_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+def _late_path(spark: SparkSession, data_dir: str) -> str:
+    return output_path(spark, "daily_posted_amount_stream", data_dir, "late_lines")
 
 
 def daily_posted_amount_stream(spark: SparkSession, data_dir: str, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:
-    """Drain the ledger line files, de-duplicated by line id, into daily posted totals.
+    """Drain the ledger line files and return the daily totals of on-time posted lines, each once.
 
-    The de-duplication state remembers every line id seen (in the RocksDB state store), so a repeat
-    delivered in any later batch is dropped. Each batch then writes, under its own batch id, its late
-    lines and its per-day partial totals; a replayed batch overwrites exactly its own output, so a
-    restart never double counts. The daily table is the sum of the partial totals.
+    Lines with one id are identical, so each stream filters first and then de-duplicates by line id
+    within its own subset; the two de-duplication states together hold each line id once.
     """
     use_rocksdb_state(spark)
-    base = output_path(spark, "daily_posted_amount_stream", data_dir)
-    lines = file_stream(spark, data_dir, "gl_lines").select(
-        "GLLineID", "GLDate", "GLDescription", "GLLineDescription", "Amount", "CustomerID", "ProductID",
-        "SubsidiaryID", "TransactionTypeID", "SourceTransactionTypeID", "GLStatus", "IsGLPosting", "LoadedAt",
+    lines = file_stream(spark, data_dir, "gl_lines").select(*GL_LINE_COLUMNS)
+    late = lines.where(late_flag(rules)).dropDuplicates(["GLLineID"])
+    on_time = (
+        lines.where(~late_flag(rules) & (F.col("IsGLPosting") == 1))
+        .select("GLLineID", "GLDate", "Amount")
+        .dropDuplicates(["GLLineID"])
     )
-    unique = lines.dropDuplicates(["GLLineID"])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("_late", late_flag(rules)).persist()
-        flagged.where("_late").drop("_late").write.mode("overwrite").parquet(f"{base}/late_lines/batch={batch_id}")
-        on_time = flagged.where(~F.col("_late") & (F.col("IsGLPosting") == 1))
-        on_time.groupBy("GLDate").agg(
-            F.count(F.lit(1)).alias("line_count"), F.sum("Amount").alias("total_amount")
-        ).write.mode("overwrite").parquet(f"{base}/daily_parts/batch={batch_id}")
-        flagged.unpersist()
-
-    run_until_drained(unique, checkpoint_path(spark, "daily_posted_amount_stream", data_dir), write, "append")
-    parts = spark.read.schema(DAILY_PARTS_SCHEMA).parquet(f"{base}/daily_parts")
-    return parts.groupBy("GLDate").agg(
-        F.sum("line_count").cast("bigint").alias("line_count"),
-        F.sum("total_amount").cast(T.DecimalType(28, 2)).alias("total_amount"),
+    base = output_path(spark, "daily_posted_amount_stream", data_dir)
+    append_until_drained(late, checkpoint_path(spark, "daily_posted_amount_stream_late", data_dir), _late_path(spark, data_dir))
+    posted_path = f"{base}/on_time_posted_lines"
+    append_until_drained(on_time, checkpoint_path(spark, "daily_posted_amount_stream_on_time", data_dir), posted_path)
+    return (
+        spark.read.schema(on_time.schema)
+        .parquet(posted_path)
+        .groupBy("GLDate")
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.sum("Amount").cast(T.DecimalType(28, 2)).alias("total_amount"),
+        )
     )
 
 
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side table of lines loaded late, once each, as written by `daily_posted_amount_stream`."""
-    return spark.read.parquet(f"{output_path(spark, 'daily_posted_amount_stream', data_dir)}/late_lines")
+    return spark.read.parquet(_late_path(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dealgrid.functions.expressions import key
 from dealgrid.plans.context import checkpoint_path, output_path
-from dealgrid.streaming.common import file_stream, run_until_drained, use_rocksdb_state
+from dealgrid.streaming.common import change_log_writer, file_stream, latest_rows, run_until_drained, use_rocksdb_state
 
 
 def type_counts(updates: DataFrame) -> DataFrame:
@@ -19,18 +19,12 @@ def type_counts(updates: DataFrame) -> DataFrame:
     )
 
 
-def start_type_counts(spark: SparkSession, data_dir: str, table: str, checkpoint: str) -> None:
-    """Drain the update files into the counts table; each batch replaces the table with the new totals."""
-    use_rocksdb_state(spark)
-    counts = type_counts(file_stream(spark, data_dir, "raw_deal_updates"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    run_until_drained(counts, checkpoint, write, output_mode="complete")
-
-
 def deal_type_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the update files; after each batch the changed counts are appended to the counts table."""
+    use_rocksdb_state(spark)
     table = output_path(spark, "deal_type_counts_stream", data_dir)
-    start_type_counts(spark, data_dir, table, checkpoint_path(spark, "deal_type_counts_stream", data_dir))
-    return spark.read.parquet(table).orderBy(F.col("deal_count").desc(), "cv_deal_type")
+    counts = type_counts(file_stream(spark, data_dir, "raw_deal_updates"))
+    run_until_drained(
+        counts, checkpoint_path(spark, "deal_type_counts_stream", data_dir), change_log_writer(table), "update"
+    )
+    return latest_rows(spark, table, ["cv_deal_type"]).orderBy(F.col("deal_count").desc(), "cv_deal_type")

@@ -12,7 +12,6 @@ from conftest import data_dir
 
 from dealgrid.operators import model as ML
 from dealgrid.plans import maintenance
-from dealgrid.plans.context import output_path
 from dealgrid.sources.ingest import ingest
 from dealgrid.sources.tables import SchemaMismatch
 
@@ -117,7 +116,7 @@ def test_ingest_reads_boolean_flags_and_is_repeatable(spark):
     pq.write_table(good.set_column(good.schema.get_field_index("hs_is_closed_won"), "hs_is_closed_won", flags),
                    os.path.join(folder, "bool.parquet"))
     first = spark_rows(ingest(spark, os.path.join(folder, "bool.parquet"), "raw_deals", os.path.join(folder, "out")))
-    second = spark_rows(ingest(spark, os.path.join(folder, "bool.parquet"), "raw_deals", os.path.join(folder, "out")))
+    second = spark_rows(ingest(spark, os.path.join(folder, "bool.parquet"), "raw_deals", os.path.join(folder, "out2")))
     assert sorted(first, key=repr) == sorted(second, key=repr) and len(first) == good.num_rows
     assert {r[5] for r in first} <= {"true", "false", None}
 
@@ -125,7 +124,8 @@ def test_ingest_reads_boolean_flags_and_is_repeatable(spark):
 def test_model_is_saved_with_its_scores(spark):
     scores = maintenance.deal_win_model(spark, data_dir("sf0.01"))
     assert scores.columns == ["DealID", "win_probability"]
-    base = output_path(spark, "deal_win_model", data_dir("sf0.01"))
+    # The scores sit beside the saved model and its summary in the run's version folder.
+    base = scores.inputFiles()[0].rsplit("/scores/", 1)[0]
     info = spark.read.json(f"{base}/model_info").first()
     assert info.trained_on == dt.date.today().isoformat() and info.holdout_deals > 0
     from pyspark.ml import PipelineModel
