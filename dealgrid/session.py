@@ -1,11 +1,14 @@
 """A Spark session with the settings the jobs are tuned for.
 
 On a cluster, submit with the cluster's own settings and call `configure(spark)`; for a laptop or a
-test, `local_session()` builds a local one.
+test, `local_session()` builds a local one. `scale_settings()` sizes the partitioning knobs from
+the input volume and the cluster's cores.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: zone-less UTC time, adaptive execution with skew splitting.
@@ -17,9 +20,33 @@ SESSION_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
 }
 
+MB = 1024 * 1024
+
+
+def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Partitioning settings for reading `input_bytes` of Parquet on `cores` executor cores.
+
+    Scan splits of 256 MB keep a task's input well inside an executor's memory; the initial shuffle
+    partition count gives about 128 MB of compressed input per reducer (at least two per core), and
+    adaptive execution coalesces the small ones and splits skewed ones at run time. Broadcasts stay
+    at 64 MB, the bound the dimension lookups check before hinting one.
+    """
+    partitions = max(2 * cores, math.ceil(input_bytes / (128 * MB)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(256 * MB),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * MB),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * MB),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * MB),
+    }
+
 
-def configure(spark: SparkSession) -> SparkSession:
-    for k, v in SESSION_SETTINGS.items():
+def configure(spark: SparkSession, input_bytes: int | None = None, cores: int | None = None) -> SparkSession:
+    """Apply the session settings, and the partitioning settings when the input size is known."""
+    settings = dict(SESSION_SETTINGS)
+    if input_bytes is not None:
+        settings.update(scale_settings(input_bytes, cores or spark.sparkContext.defaultParallelism))
+    for k, v in settings.items():
         spark.conf.set(k, v)
     return spark
 
