@@ -26,12 +26,14 @@ MB = 1024 * 1024
 def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
     """Partitioning settings for reading `input_bytes` of Parquet on `cores` executor cores.
 
-    Scan splits of 256 MB keep a task's input well inside an executor's memory; the initial shuffle
-    partition count gives about 128 MB of compressed input per reducer (at least two per core), and
-    adaptive execution coalesces the small ones and splits skewed ones at run time. Broadcasts stay
-    at 64 MB, the bound the dimension lookups check before hinting one.
+    Scan splits of 256 MB keep a task's input well inside an executor's memory. The jobs shuffle
+    after map-side aggregation, so shuffles carry far less than the input: the initial shuffle
+    partition count is one per GB of input, kept between two and four per core so the map x reduce
+    block count stays manageable; adaptive execution then coalesces small partitions and splits
+    skewed ones at run time. Broadcasts stay at 64 MB, the bound the dimension lookups check
+    before hinting one.
     """
-    partitions = max(2 * cores, math.ceil(input_bytes / (128 * MB)))
+    partitions = min(max(2 * cores, math.ceil(input_bytes / (1024 * MB))), 4 * cores)
     return {
         "spark.sql.files.maxPartitionBytes": str(256 * MB),
         "spark.sql.shuffle.partitions": str(partitions),

@@ -8,7 +8,7 @@ def test_scale_settings_grow_with_input():
     small = scale_settings(10 * 1024**3, 64)
     large = scale_settings(100 * 1024**4, 8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 128
-    assert int(large["spark.sql.shuffle.partitions"]) == 819200
+    assert int(large["spark.sql.shuffle.partitions"]) == 32000
     assert large["spark.sql.autoBroadcastJoinThreshold"] == str(64 * 1024**2)
 
 
