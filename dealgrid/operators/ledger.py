@@ -254,3 +254,14 @@ def customer_id_probe(
     named = lookup(joined, dim, ["CVCustomerID"], ["dim_CVCustomerID"], "left")
     out = named.select("CVCustomerID", "dim_CVCustomerID", "CustomerName")
     return top_n(out, n, [])
+
+
+def late_ledger_lines(gl: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:
+    """Lines loaded more than the allowed days after the midnight starting their date, once each.
+
+    Copies of a line share its id and are identical, so de-duplicating by id keeps one of each; the
+    shuffle is by line id, so no date or customer concentrates the work.
+    """
+    deadline = F.to_timestamp_ntz(F.date_add(F.col("GLDate"), rules.late_load_days))
+    late = gl.where(F.col("LoadedAt") > deadline)
+    return late.dropDuplicates(["GLLineID"]).withColumn("days_late", F.datediff(F.to_date("LoadedAt"), F.col("GLDate")))

@@ -100,3 +100,7 @@ def ledger_profiling_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Tables(spark, data_dir).validate(["gl_lines", "gl_products", "gl_customers", "subsidiaries"])
     results = {name: (lambda job=job: job(spark, data_dir)) for name, job in LEDGER_RESULT_SETS.items()}
     return run_result_sets(spark, results, fresh_path(spark, "ledger_profiling_run", data_dir))
+
+
+def late_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.late_ledger_lines(Tables(spark, data_dir)["gl_lines"])
