@@ -1,4 +1,10 @@
-"""Jobs of the CRM profiling: each reads the raw and cleaned deal tables and the stage export."""
+"""Jobs of the CRM profiling: what deal types, pipelines and stages exist, and whether they link up.
+
+Each job reads the raw extracts (`raw_deals`, `raw_deal_updates`), the cleaned deals (`crm_deals`),
+the stage export (`deal_stages`) or the property metadata (`property_catalog`) of one data folder
+and returns one result set. Stage rows are read as stored: no trimming of leading spaces,
+relabelling, lost-stage or test-deal filter; text compares with trailing spaces ignored.
+"""
 
 from __future__ import annotations
 
@@ -12,108 +18,132 @@ from dealgrid.sources.tables import Tables
 
 
 def deal_type_counts_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which deal types the full raw extract holds: rows per non-NULL deal type, largest first."""
     return P.deal_type_counts(Tables(spark, data_dir)["raw_deals"], "cv_deal_type")
 
 
 def deal_type_counts_incr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per non-NULL deal type of the incremental extract, largest first."""
     return P.deal_type_counts(Tables(spark, data_dir)["raw_deal_updates"], "cv_deal_type")
 
 
 def deal_type_counts_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned deals per non-NULL deal type, largest first."""
     return P.deal_type_counts(Tables(spark, data_dir)["crm_deals"], "CVDealType")
 
 
 def funnel_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct (pipeline id, pipeline label) pairs of the stage export, by label."""
     return P.funnel_catalog(Tables(spark, data_dir)["deal_stages"])
 
 
 def funnel_usage_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw deal rows per pipeline id, deals without a pipeline kept as their own row."""
     return P.funnel_usage(Tables(spark, data_dir)["raw_deals"], "pipeline")
 
 
 def funnel_usage_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned deals per pipeline id, deals without a pipeline kept as their own row."""
     return P.funnel_usage(Tables(spark, data_dir)["crm_deals"], "Pipeline")
 
 
 def sample_deals_full(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """A stable sample of raw deals that have a pipeline, to see how stages are stored."""
     return P.sample_rows(Tables(spark, data_dir)["raw_deals"], ["dealstage", "pipeline", "dealname"], "pipeline", n)
 
 
 def sample_deals_silver(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """A stable sample of cleaned deals that have a pipeline."""
     return P.sample_rows(Tables(spark, data_dir)["crm_deals"], ["DealStage", "Pipeline", "DealName"], "Pipeline", n)
 
 
 def stage_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stages of the advisory pipelines named by their long labels, by pipeline then order."""
     return P.stage_catalog(Tables(spark, data_dir)["deal_stages"])
 
 
 def stage_join_preview(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """Raw deals with their stage's pipeline and stage labels (orphans kept), first by pipeline id."""
     t = Tables(spark, data_dir)
     return P.stage_join_preview(t["raw_deals"], t["deal_stages"], n)
 
 
 def orphan_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of integrity counts: raw deal rows whose stage resolves, and those whose stage does not."""
     t = Tables(spark, data_dir)
     return P.orphan_stage_audit(t["raw_deals"], t["deal_stages"])
 
 
 def orphan_stage_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw deal rows whose stage id resolves to no stage, for correction."""
     t = Tables(spark, data_dir)
     return P.orphan_stage_deals(t["raw_deals"], t["deal_stages"])
 
 
 def closed_flag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stage labels and probabilities go with each closed-flag value."""
     return P.closed_flag_profile(Tables(spark, data_dir)["deal_stages"])
 
 
 def closed_won_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw deal rows per closed-won flag value, missing flags kept."""
     return P.closed_won_counts(Tables(spark, data_dir)["raw_deals"])
 
 
 def stage_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The central cross-tab: distinct raw deals per long pipeline label and stage label."""
     t = Tables(spark, data_dir)
     return P.stage_crosstab(t["raw_deals"], t["deal_stages"])
 
 
 def funnel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-tab's row totals: distinct raw deals per long pipeline label."""
     t = Tables(spark, data_dir)
     return P.funnel_totals(t["raw_deals"], t["deal_stages"])
 
 
 def stage_crosstab_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-tab with HyperLogLog distinct counts, for raw extracts too large to count exactly."""
     t = Tables(spark, data_dir)
     return P.stage_crosstab_approx(t["raw_deals"], t["deal_stages"])
 
 
 def funnel_totals_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row totals with HyperLogLog distinct counts."""
     t = Tables(spark, data_dir)
     return P.funnel_totals_approx(t["raw_deals"], t["deal_stages"])
 
 
 def deal_type_funnel_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How raw deal types co-occur with their stage's pipeline label, orphaned stages included."""
     t = Tables(spark, data_dir)
     return P.deal_type_funnel_map(t["raw_deals"], t["deal_stages"])
 
 
 def deal_type_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal type and pipeline label pairs that differ: can one stand in for the other?"""
     t = Tables(spark, data_dir)
     return P.deal_type_mismatches(t["raw_deals"], t["deal_stages"])
 
 
 def deal_funnel_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned deals whose own pipeline id disagrees with their stage's pipeline."""
     t = Tables(spark, data_dir)
     return P.deal_funnel_consistency(t["crm_deals"], t["deal_stages"])
 
 
 def field_option_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The selectable options recorded for the deal-type property, one row per option entry."""
     return P.field_option_lookup(Tables(spark, data_dir)["property_catalog"])
 
 
 def deal_property_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deal-type property in the portal's exported property list (empty when absent)."""
     return P.property_lookup(Tables(spark, data_dir)["property_catalog"], "portal")
 
 
 def api_property_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deal-type property in the API's property list (empty when absent)."""
     return P.property_lookup(Tables(spark, data_dir)["property_catalog"], "api")
 
 
@@ -143,7 +173,10 @@ CRM_RESULT_SETS = {
 
 
 def crm_profiling_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all twenty profiling result sets and return the manifest of their row counts."""
+    """Publish all twenty profiling result sets of a new run and return the manifest of row counts.
+
+    Every input is checked against its schema first, so a bad table fails the run before output.
+    """
     Tables(spark, data_dir).validate(["raw_deals", "raw_deal_updates", "crm_deals", "deal_stages", "property_catalog"])
     results = {name: (lambda job=job: job(spark, data_dir)) for name, job in CRM_RESULT_SETS.items()}
     return run_result_sets(spark, results, fresh_path(spark, "crm_profiling_run", data_dir))

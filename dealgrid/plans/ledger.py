@@ -1,4 +1,11 @@
-"""Jobs of the general-ledger analysis over the ledger fact and its dimensions."""
+"""Jobs of the general-ledger analysis: which ledger lines belong to the advisory business, and what
+they add up to.
+
+Each job reads the ledger fact (`gl_lines`) and its dimensions (`gl_products`, `gl_customers`,
+`subsidiaries`) of one data folder. Lines are scoped either by subsidiary (names matching the
+advisory patterns) or by product sub-category; products match by code or by CRM product id, as each
+job states.
+"""
 
 from __future__ import annotations
 
@@ -11,72 +18,91 @@ from dealgrid.sources.tables import Tables
 
 
 def subsidiary_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All subsidiaries by name, to find the advisory ones and the parent."""
     return L.subsidiary_list(Tables(spark, data_dir)["subsidiaries"])
 
 
 def in_scope_subsidiaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subsidiaries whose names mark them as the advisory business."""
     return L.in_scope_subsidiaries(Tables(spark, data_dir)["subsidiaries"])
 
 
 def product_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose name or short name suggests the advisory business, by name."""
     return L.product_search(Tables(spark, data_dir)["gl_products"])
 
 
 def recent_ledger_lines(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The latest ledger lines of the advisory subsidiaries, posted or not."""
     t = Tables(spark, data_dir)
     return L.recent_ledger_lines(t["gl_lines"], t["subsidiaries"], n)
 
 
 def posted_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posted revenue of the advisory subsidiaries per product (by code): lines, total, first and last date."""
     t = Tables(spark, data_dir)
     return L.posted_by_product(t["gl_lines"], t["subsidiaries"], t["gl_products"])
 
 
 def exception_product_lines(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """Latest posted lines of the summit product in any subsidiary: the known exception to scoping."""
     t = Tables(spark, data_dir)
     return L.exception_product_lines(t["gl_lines"], t["gl_products"], t["subsidiaries"], n)
 
 
 def posted_by_txn_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posted lines and amount of the advisory subsidiaries per transaction type."""
     t = Tables(spark, data_dir)
     return L.posted_by_txn_type(t["gl_lines"], t["subsidiaries"])
 
 
 def posted_customer_links(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Latest posted advisory lines with their customer record: how ledger customers link to the CRM."""
     t = Tables(spark, data_dir)
     return L.posted_customer_links(t["gl_lines"], t["subsidiaries"], t["gl_customers"], n)
 
 
 def category_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sales line of an advisory sub-category product, with all line and product columns."""
     t = Tables(spark, data_dir)
     return L.category_sales_lines(t["gl_lines"], t["gl_products"])
 
 
 def category_sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advisory sub-category sales per product: lines, total, first and last date."""
     t = Tables(spark, data_dir)
     return L.category_sales_by_product(t["gl_lines"], t["gl_products"])
 
 
 def exception_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of the summit product in any sub-category, per product."""
     t = Tables(spark, data_dir)
     return L.exception_sales_summary(t["gl_lines"], t["gl_products"])
 
 
 def category_sales_customers(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Latest advisory sub-category sales lines with customer and product names."""
     t = Tables(spark, data_dir)
     return L.category_sales_customers(t["gl_lines"], t["gl_products"], t["gl_customers"], n)
 
 
 def posting_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advisory sub-category lines and amount per product, transaction type and posting flag."""
     t = Tables(spark, data_dir)
     return L.posting_breakdown(t["gl_lines"], t["gl_products"])
 
 
 def customer_id_probe(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """A few advisory lines with the customer row of their CRM customer id, to see whether it resolves."""
     t = Tables(spark, data_dir)
     return L.customer_id_probe(t["gl_lines"], t["gl_products"], t["gl_customers"], n)
 
 
+def late_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger lines loaded more than a week after their date, once each, for correction work."""
+    return L.late_ledger_lines(Tables(spark, data_dir)["gl_lines"])
+
+
 # The thirteen result sets of the ledger analysis run, in the order the analysis reads them.
 LEDGER_RESULT_SETS = {
     "subsidiary_list": subsidiary_list,
@@ -96,11 +122,10 @@ LEDGER_RESULT_SETS = {
 
 
 def ledger_profiling_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all thirteen ledger result sets and return the manifest of their row counts."""
+    """Publish all thirteen ledger result sets of a new run and return the manifest of row counts.
+
+    Every input is checked against its schema first, so a bad table fails the run before output.
+    """
     Tables(spark, data_dir).validate(["gl_lines", "gl_products", "gl_customers", "subsidiaries"])
     results = {name: (lambda job=job: job(spark, data_dir)) for name, job in LEDGER_RESULT_SETS.items()}
     return run_result_sets(spark, results, fresh_path(spark, "ledger_profiling_run", data_dir))
-
-
-def late_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.late_ledger_lines(Tables(spark, data_dir)["gl_lines"])

@@ -1,7 +1,8 @@
 """Jobs of the pipeline report: the stage map, deal derivations and the matrix with its summaries.
 
 Each job takes the Spark session and the folder holding the input tables, and returns a DataFrame.
-The report date comes from the session (see `dealgrid.plans.context`).
+The report date comes from the session (see `dealgrid.plans.context`): unset, every run uses the
+date it reads the data.
 """
 
 from __future__ import annotations
@@ -19,56 +20,69 @@ MATRIX_INPUTS = ("crm_deals", "deal_stages", "deal_pipelines", "crm_contacts", "
 
 
 def scope_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stages of the eleven advisory pipelines, labels trimmed, lost and exit stages removed."""
     return S.scope_stages(Tables(spark, data_dir)["deal_stages"])
 
 
 def label_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each in-scope stage with its pipeline's display name instead of the short raw label."""
     return S.label_funnels(S.scope_stages(Tables(spark, data_dir)["deal_stages"]))
 
 
 def normalize_stage_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each in-scope stage's report name (two legacy labels fixed) and its order in the pipeline."""
     return S.normalize_stage_names(S.scope_stages(Tables(spark, data_dir)["deal_stages"]))
 
 
 def group_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each in-scope stage's cross-pipeline stage group and group order (unknown labels: own group, 99)."""
     return S.group_stages(S.scope_stages(Tables(spark, data_dir)["deal_stages"]))
 
 
 def stage_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's full stage map: display label, report name, order and group of each stage."""
     return S.stage_map(Tables(spark, data_dir)["deal_stages"])
 
 
 def drop_test_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned deals that have a name and no test marker in it."""
     return D.drop_test_deals(Tables(spark, data_dir)["crm_deals"]).select("DealID", "DealName")
 
 
 def attach_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned deal's contact full name and company name."""
     t = Tables(spark, data_dir)
     deals = t["crm_deals"].select("DealID", "ContactID", "CompanyID")
     return D.attach_parties(deals, t["crm_contacts"], t["crm_companies"]).select("DealID", "ClientName", "CompanyName")
 
 
 def create_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned deal's creation date, month label and year, from its UTC creation time."""
     return D.create_period(Tables(spark, data_dir)["crm_deals"])
 
 
 def stage_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days each cleaned deal has spent in its current stage as of the report date."""
     return D.stage_age(Tables(spark, data_dir)["crm_deals"], report_as_of(spark))
 
 
 def weighted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned deal's value and success fee weighted by its own win probability."""
     return D.weighted_values(Tables(spark, data_dir)["crm_deals"])
 
 
 def membership_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned deal's membership tier under its report name."""
     return D.membership_tier(Tables(spark, data_dir)["crm_deals"])
 
 
 def renewal_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days to membership renewal, the renewal bucket and days as member, as of the report date."""
     return D.renewal_status(Tables(spark, data_dir)["crm_deals"], report_as_of(spark))
 
 
 def funnel_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matrix branch one: each real advisory deal at its mapped stage, with every derived measure."""
     t = Tables(spark, data_dir)
     return M.funnel_deals(
         t["crm_deals"], t["deal_stages"], t["deal_pipelines"], t["crm_contacts"], t["crm_companies"], report_as_of(spark)
@@ -76,11 +90,13 @@ def funnel_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_sell_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matrix branch three: won sales-pipeline deals that carry an advisory deal type."""
     t = Tables(spark, data_dir)
     return M.cross_sell_wins(t["crm_deals"], t["crm_contacts"], t["crm_companies"], report_as_of(spark))
 
 
 def stage_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matrix branch two: one deal-less row per stage position, so empty stages still show."""
     t = Tables(spark, data_dir)
     return M.stage_placeholders(t["deal_stages"], t["deal_pipelines"])
 
@@ -105,18 +121,22 @@ def stage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_matrix_view(spark: SparkSession, data_dir: str, name: str = "stage_matrix_view") -> DataFrame:
+    """Register the matrix as a view for report tools (replacing any earlier one) and read it back."""
     return M.publish_matrix_view(spark, build_matrix(spark, data_dir), name)
 
 
 def matrix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers of the report's cross-tab: distinct deals per pipeline label and stage group."""
     return M.matrix_report(build_matrix(spark, data_dir))
 
 
 def matrix_weighted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted pipeline value and expected fee revenue per pipeline label and stage group."""
     return M.matrix_weighted_values(build_matrix(spark, data_dir))
 
 
 def renewals_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matrix deals whose membership renews within ninety days, one row per deal."""
     return M.renewals_due(build_matrix(spark, data_dir))
 
 
