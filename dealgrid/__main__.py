@@ -45,7 +45,9 @@ def main(argv: list[str] | None = None) -> int:
 
     registry = jobs()
     if args.command == "list":
-        print("\n".join(sorted(registry)))
+        for name in sorted(registry):
+            summary = (registry[name].__doc__ or "").strip().splitlines()
+            print(f"{name:30s} {summary[0] if summary else ''}")
         return 0
     if args.job not in registry:
         parser.error(f"unknown job {args.job}; see `python -m dealgrid list`")

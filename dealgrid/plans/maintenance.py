@@ -56,16 +56,19 @@ AUDITED_KEYS = [
 
 
 def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and repeated keys of every dimension key column: a repeated key multiplies facts."""
     t = Tables(spark, data_dir)
     return A.dimension_key_audit({name: t[name] for name, _ in AUDITED_KEYS}, AUDITED_KEYS)
 
 
 def ledger_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integrity counts of each link from ledger lines to a dimension: NULL, orphaned, matched."""
     t = Tables(spark, data_dir)
     return A.ledger_orphan_audit(t["gl_lines"], t["gl_products"], t["gl_customers"], t["subsidiaries"])
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer codes grouped into identities through shared CRM customer ids, chains included."""
     ensure_checkpoint_dir(spark)
     t = Tables(spark, data_dir)
     return I.customer_identity_groups(t["gl_lines"], t["gl_customers"])

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dealgrid.sources.tables import conform, table_path
 
@@ -59,9 +61,20 @@ def change_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current table of a change log: per key (NULL keys included), the row of the latest batch."""
-    log = spark.read.parquet(path)
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at `path`, or an empty one of `schema` when no batch has written it yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
+    """The current table of a change log: per key (NULL keys included), the row of the latest batch.
+
+    `schema` is the schema of the logged rows, without the batch id.
+    """
+    log = read_or_empty(spark, path, StructType(schema.fields + [StructField(BATCH_COLUMN, LongType())]))
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
     return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])

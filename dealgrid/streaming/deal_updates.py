@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dealgrid.operators.upsert import versions, winners
 from dealgrid.plans.context import checkpoint_path, output_path
@@ -19,15 +20,17 @@ from dealgrid.sources.schemas import RAW_DEAL_COLUMNS
 from dealgrid.streaming.common import change_log_writer, file_stream, latest_rows, run_until_drained, use_rocksdb_state
 
 
-def current_state(spark: SparkSession, table: str) -> DataFrame:
-    return latest_rows(spark, table, ["hs_object_id"]).where(~F.col("archived")).select(*RAW_DEAL_COLUMNS)
+def current_state(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """Latest winner per deal from the change log at `table`, archived deals removed."""
+    return latest_rows(spark, table, ["hs_object_id"], schema).where(~F.col("archived")).select(*RAW_DEAL_COLUMNS)
 
 
 def deal_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the incremental extract into the current-state deal table and return that table."""
     use_rocksdb_state(spark)
     seed = file_stream(spark, data_dir, "raw_deals")
     updates = file_stream(spark, data_dir, "raw_deal_updates")
     state = winners(versions(seed, updates))
     table = output_path(spark, "deal_update_stream", data_dir)
     run_until_drained(state, checkpoint_path(spark, "deal_update_stream", data_dir), change_log_writer(table), "update")
-    return current_state(spark, table)
+    return current_state(spark, table, state.schema)

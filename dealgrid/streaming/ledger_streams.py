@@ -18,13 +18,14 @@ from pyspark.sql import types as T
 from dealgrid.operators import ledger as L
 from dealgrid.plans.context import checkpoint_path, output_path
 from dealgrid.rules import DEFAULT_LEDGER_RULES, LedgerRules
-from dealgrid.sources.schemas import GL_LINE_COLUMNS
+from dealgrid.sources.schemas import GL_LINE_COLUMNS, SCHEMAS
 from dealgrid.sources.tables import Tables
 from dealgrid.streaming.common import (
     append_until_drained,
     change_log_writer,
     file_stream,
     latest_rows,
+    read_or_empty,
     run_until_drained,
     use_rocksdb_state,
 )
@@ -42,7 +43,7 @@ def posted_by_product_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run_until_drained(
         summary, checkpoint_path(spark, "posted_by_product_stream", data_dir), change_log_writer(table), "update"
     )
-    return latest_rows(spark, table, PRODUCT_KEYS).orderBy(F.col("total_amount").desc_nulls_last())
+    return latest_rows(spark, table, PRODUCT_KEYS, summary.schema).orderBy(F.col("total_amount").desc_nulls_last())
 
 
 def late_flag(rules: LedgerRules = DEFAULT_LEDGER_RULES) -> F.Column:
@@ -74,8 +75,7 @@ def daily_posted_amount_stream(spark: SparkSession, data_dir: str, rules: Ledger
     posted_path = f"{base}/on_time_posted_lines"
     append_until_drained(on_time, checkpoint_path(spark, "daily_posted_amount_stream_on_time", data_dir), posted_path)
     return (
-        spark.read.schema(on_time.schema)
-        .parquet(posted_path)
+        read_or_empty(spark, posted_path, on_time.schema)
         .groupBy("GLDate")
         .agg(
             F.count(F.lit(1)).alias("line_count"),
@@ -86,4 +86,4 @@ def daily_posted_amount_stream(spark: SparkSession, data_dir: str, rules: Ledger
 
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side table of lines loaded late, once each, as written by `daily_posted_amount_stream`."""
-    return spark.read.parquet(_late_path(spark, data_dir))
+    return read_or_empty(spark, _late_path(spark, data_dir), SCHEMAS["gl_lines"])

@@ -27,4 +27,4 @@ def deal_type_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run_until_drained(
         counts, checkpoint_path(spark, "deal_type_counts_stream", data_dir), change_log_writer(table), "update"
     )
-    return latest_rows(spark, table, ["cv_deal_type"]).orderBy(F.col("deal_count").desc(), "cv_deal_type")
+    return latest_rows(spark, table, ["cv_deal_type"], counts.schema).orderBy(F.col("deal_count").desc(), "cv_deal_type")

@@ -14,5 +14,8 @@ def test_scale_settings_grow_with_input():
 
 def test_cli_lists_every_job(capsys):
     assert main(["list"]) == 0
-    listed = capsys.readouterr().out.split()
+    lines = capsys.readouterr().out.splitlines()
+    listed = [line.split()[0] for line in lines]
     assert set(listed) == set(jobs()) and "stage_matrix" in listed and "daily_posted_amount_stream" in listed
+    # Every job says what it does.
+    assert all(len(line.split()) > 1 for line in lines)
