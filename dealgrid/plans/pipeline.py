@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealgrid.operators import deals as D
 from dealgrid.operators import matrix as M
 from dealgrid.operators import stages as S
+from dealgrid.operators import velocity as V
 from dealgrid.plans.context import fresh_path, report_as_of
 from dealgrid.rules import DEFAULT_PIPELINE_RULES
 from dealgrid.sources.tables import Tables
@@ -164,3 +165,9 @@ def matrix_report_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.matrix_report_wide(report, stage_group_columns(spark, data_dir)).orderBy(
         "PipelineOrder", "SourcePipeline", "PipelineLabel"
     )
+
+
+def pipeline_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from creation to close of closed deals per pipeline and outcome: median, 90th percentile, mean."""
+    t = Tables(spark, data_dir)
+    return V.pipeline_velocity(t["crm_deals"], t["deal_pipelines"])

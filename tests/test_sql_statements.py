@@ -8,10 +8,35 @@ from jobs import JOBS
 from dealgrid.operators.statements import statement_names, statement_sql
 
 # These estimate their statement's exact figures and are checked against a tolerance instead.
-ESTIMATES = {"stage_crosstab_approx", "funnel_totals_approx"}
+ESTIMATES = {"stage_crosstab_approx", "funnel_totals_approx", "pipeline_velocity"}
 NAMES = [n for n in statement_names() if n not in ESTIMATES]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_velocity_quantiles_within_rank_error(spark, folder):
+    """The sketch's quantiles may be off by 1/accuracy in rank; counts and means are exact."""
+    from dealgrid.operators.velocity import QUANTILE_ACCURACY
+
+    con = duck(data_dir(folder))
+    exact = con.execute(statement_sql("pipeline_velocity")).fetchall()
+    got = {(r.pipeline_id, r.outcome): r for r in JOBS["pipeline_velocity"](spark, data_dir(folder)).collect()}
+    assert len(got) == len(exact)
+    for pipeline_id, label, outcome, count, median, p90, mean in exact:
+        row = got[(pipeline_id, outcome)]
+        assert (row.deal_count, row.pipeline_label) == (count, label)
+        assert abs(row.mean_days - mean) < 1e-9
+        for q, value, true in ((0.5, row.median_days, median), (0.9, row.p90_days, p90)):
+            days = sorted(d[0] for d in con.execute(
+                "SELECT (CAST(CloseDate AS DATE) - CAST(CreatedAtUTC AS DATE)) FROM crm_deals WHERE "
+                "rtrim(Pipeline) = ? AND CloseDate IS NOT NULL AND DealName NOT LIKE '%TEST%' "
+                "AND DealName NOT LIKE '%Big Daddy%' AND DealName NOT LIKE '%Bizops Testing%' AND "
+                + ("IsClosedWon = 1" if outcome == "won" else "IsClosedLost = 1 AND IsClosedWon = 0"),
+                [pipeline_id]).fetchall())
+            slack = max(1, int(len(days) / QUANTILE_ACCURACY) + 1)
+            rank = days.index(value)
+            assert abs(rank - days.index(true)) <= slack + days.count(true), (q, value, true)
+
+
 @pytest.fixture(scope="module")
 def connections():
     return {name: duck(data_dir(name)) for name in ("sf0.01", "odd")}
@@ -25,7 +50,7 @@ def test_query_matches_statement(spark, connections, name, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(ESTIMATES))
+@pytest.mark.parametrize("name", ["funnel_totals_approx", "stage_crosstab_approx"])
 def test_estimates_within_tolerance(spark, connections, name, folder):
     key_cols = 2 if name == "stage_crosstab_approx" else 1
     exact = {r[:key_cols]: r[key_cols] for r in connections[folder].execute(statement_sql(name)).fetchall()}
