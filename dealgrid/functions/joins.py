@@ -54,15 +54,17 @@ def _check_key(df: DataFrame, max_rows: int) -> tuple | None:
 def is_bounded(df: DataFrame, max_rows: int) -> bool:
     """True when `df` holds at most `max_rows` rows.
 
-    Reads at most `max_rows + 1` rows, so the check stays cheap on a large table. A table whose
-    files change gets a new check, because the files are part of the remembered key.
+    A plain distributed count: every task counts its own split (Parquet answers from row-group
+    metadata when no filter needs the data), so no single task ever receives the rows, as it would
+    behind a global limit. A table whose files change gets a new check, because the files are part
+    of the remembered key.
     """
     if max_rows <= 0:
         return False
     key = _check_key(df, max_rows)
     if key is not None and key in _CHECKED:
         return _CHECKED[key]
-    bounded = df.limit(max_rows + 1).count() <= max_rows
+    bounded = df.count() <= max_rows
     if key is not None:
         if len(_CHECKED) >= _CHECKED_LIMIT:
             _CHECKED.clear()
