@@ -19,6 +19,12 @@ def key(c: str | Column) -> Column:
     return F.rtrim(col(c))
 
 
+def key_equals(c: str, value: str) -> Column:
+    """`key(c) == value`, plus a redundant prefix test that Parquet can evaluate on row-group
+    statistics, so the filter still prunes the scan although it compares trimmed text."""
+    return F.col(c).startswith(value) & (key(c) == value)
+
+
 def recode(c: str | Column, mapping: Iterable[tuple[str, str]]) -> Column:
     """Replace exact values by their mapped value; other values and NULL pass through."""
     source = col(c)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealgrid.functions.expressions import key
+from dealgrid.functions.expressions import key, key_equals
 from dealgrid.functions.joins import maybe_broadcast
 from dealgrid.operators.deals import (
     DUE_SOON,
@@ -238,7 +238,7 @@ def cross_sell_wins(
 ) -> DataFrame:
     """Branch three: won sales-pipeline deals with an advisory deal type, at a constant stage."""
     won = deals.where(
-        (key("Pipeline") == rules.sales_pipeline_id)
+        key_equals("Pipeline", rules.sales_pipeline_id)
         & (F.col("IsClosedWon") == 1)
         & F.col("BSDealType").isNotNull()
         & (key("BSDealType") != rules.no_deal_type_value)
