@@ -1,4 +1,7 @@
-"""Small hand-built input tables in the declared schemas, for edge-case tests."""
+"""Small hand-built input tables in the declared schemas, for edge-case tests.
+
+Every deal, contact, company, stage and ledger row built here is made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

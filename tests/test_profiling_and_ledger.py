@@ -1,4 +1,7 @@
-"""Hand-computed cases and laws of the CRM profiling and the ledger analysis."""
+"""Hand-computed cases and laws of the CRM profiling and the ledger analysis.
+
+The hand-built deals, subsidiaries, products and ledger lines are made up for the tests.
+"""
 
 import datetime as dt
 from collections import Counter
