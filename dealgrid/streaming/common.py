@@ -23,6 +23,8 @@ from dealgrid.sources.tables import conform, table_path
 # snapshots it to the checkpoint, so state far larger than executor memory is fine.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BATCH_COLUMN = "_batch_id"
+MAX_FILES_CONF = "dealgrid.stream.maxFilesPerTrigger"
+DEFAULT_MAX_FILES = 1000
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -42,13 +44,15 @@ def file_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_tr
     """Stream the files of `table` under `data_dir`, conformed to the table's declared schema.
 
     The schema is taken from the files present at start and then checked; files added later must
-    have the same layout.
+    have the same layout. A backlog is split into micro-batches of at most `max_files_per_trigger`
+    files (default: the session's `dealgrid.stream.maxFilesPerTrigger`, else 1000), so catching up
+    after an outage never builds one oversized batch.
     """
     path = table_path(data_dir, table)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_files_per_trigger is None:
+        max_files_per_trigger = int(spark.conf.get(MAX_FILES_CONF, None) or DEFAULT_MAX_FILES)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
     return conform(reader.parquet(_as_glob(path)), table)
 
 

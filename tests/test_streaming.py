@@ -66,3 +66,26 @@ def test_deal_streams_resume_and_match_the_batch_merge(spark, folder):
     con = duck(root)
     assert diff(current, con, statement_sql("deal_update_stream")) is None
     assert diff(type_counts.deal_type_counts_stream(spark, root), con, statement_sql("deal_type_counts_stream")) is None
+
+
+def test_backlog_is_split_into_small_batches(spark):
+    """With one file per micro-batch, every key's latest row still carries the final totals."""
+    from dealgrid.streaming.common import MAX_FILES_CONF
+
+    source = data_dir("odd")
+    root = _landing(source)
+    _deliver(root, "gl_lines", source, [("p0", 4, 0), ("p1", 4, 1), ("p2", 4, 2), ("p3", 4, 3), ("p1_again", 4, 1)])
+    _deliver(root, "raw_deal_updates", source, [("u0", 2, 0), ("u1", 2, 1), ("u0_again", 2, 0)])
+    spark.conf.set(MAX_FILES_CONF, "1")
+    try:
+        by_product = ledger_streams.posted_by_product_stream(spark, root)
+        daily = ledger_streams.daily_posted_amount_stream(spark, root)
+        counts = type_counts.deal_type_counts_stream(spark, root)
+        current = deal_updates.deal_update_stream(spark, root)
+    finally:
+        spark.conf.unset(MAX_FILES_CONF)
+    con = duck(root)
+    assert diff(by_product, con, statement_sql("posted_by_product_stream")) is None
+    assert diff(daily, con, statement_sql("daily_posted_amount_stream")) is None
+    assert diff(counts, con, statement_sql("deal_type_counts_stream")) is None
+    assert diff(current, con, statement_sql("deal_update_stream")) is None
