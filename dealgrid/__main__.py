@@ -22,7 +22,7 @@ def jobs() -> dict:
     for module in (pipeline, crm, ledger, maintenance):
         for name, obj in vars(module).items():
             if callable(obj) and getattr(obj, "__module__", "") == module.__name__ and not name.startswith("_"):
-                if name not in ("build_matrix", "stage_group_columns", "model_summary"):
+                if name not in ("build_matrix", "stage_group_columns"):
                     found[name] = obj
     found["deal_type_counts_stream"] = type_counts.deal_type_counts_stream
     found["deal_update_stream"] = deal_updates.deal_update_stream

@@ -72,11 +72,6 @@ def days_between(start: str | Column, end: str | Column) -> Column:
     return F.datediff(F.to_date(col(end)), F.to_date(col(start)))
 
 
-def typed_nulls(df_schema, names: Sequence[str]) -> list[Column]:
-    types = {f.name: f.dataType for f in df_schema.fields}
-    return [F.lit(None).cast(types[n]).alias(n) for n in names]
-
-
 def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """First `n` rows by `order`, ties broken by every remaining column so the result is stable.
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -107,15 +105,3 @@ def deal_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = ML.score_open_deals(deals, fitted)
     scores.write.parquet(f"{base}/scores")
     return spark.read.parquet(f"{base}/scores")
-
-
-def model_summary(fitted: ML.WinModel) -> str:
-    return json.dumps(
-        {
-            "trained_on": fitted.trained_on.isoformat(),
-            "holdout_deals": fitted.holdout_deals,
-            "holdout_auc": fitted.holdout_auc,
-            "holdout_mean_probability": fitted.holdout_mean_probability,
-            "holdout_win_rate": fitted.holdout_win_rate,
-        }
-    )

@@ -16,16 +16,9 @@ class SchemaMismatch(ValueError):
     """An input table lacks a declared column or holds it under another type."""
 
 
-def _int_flag(col: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.BooleanType):
-        return col.cast("int")
-    return col.cast("int")
-
-
-def _text_flag(col: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.BooleanType):
-        return F.when(col, F.lit("true")).when(~col, F.lit("false"))
-    return col
+def _text_flag(col: Column) -> Column:
+    """A boolean flag as 'true'/'false' text; NULL stays NULL."""
+    return F.when(col, F.lit("true")).when(~col, F.lit("false"))
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -50,9 +43,9 @@ def conform(df: DataFrame, name: str) -> DataFrame:
         if got == field.dataType:
             out.append(col)
         elif field.name in int_flags and isinstance(got, (T.BooleanType, T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-            out.append(_int_flag(col, got).alias(field.name))
+            out.append(col.cast("int").alias(field.name))
         elif field.name in text_flags and isinstance(got, T.BooleanType):
-            out.append(_text_flag(col, got).alias(field.name))
+            out.append(_text_flag(col).alias(field.name))
         elif isinstance(field.dataType, T.TimestampNTZType) and isinstance(got, T.TimestampType):
             out.append(F.to_timestamp_ntz(F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias(field.name))
         else:
