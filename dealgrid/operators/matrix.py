@@ -205,9 +205,15 @@ def funnel_deals(
     companies: DataFrame,
     as_of: AsOf = None,
     rules: PipelineRules = DEFAULT_PIPELINE_RULES,
+    placed: DataFrame | None = None,
 ) -> DataFrame:
-    """Branch one: each non-test deal at every stage-map row of its stage, with all measures."""
-    placed = _placed_stages(stages, pipelines, rules).select(
+    """Branch one: each non-test deal at every stage-map row of its stage, with all measures.
+
+    `placed` is the stage map with pipeline orders, when the caller has already built it.
+    """
+    if placed is None:
+        placed = _placed_stages(stages, pipelines, rules)
+    placed = placed.select(
         F.col("stage_id").alias("_stage_key"),
         F.col("pipeline_label").alias("PipelineLabel"),
         "StageName",
@@ -261,10 +267,14 @@ def cross_sell_wins(
 
 
 def stage_placeholders(
-    stages: DataFrame, pipelines: DataFrame, rules: PipelineRules = DEFAULT_PIPELINE_RULES
+    stages: DataFrame,
+    pipelines: DataFrame,
+    rules: PipelineRules = DEFAULT_PIPELINE_RULES,
+    placed: DataFrame | None = None,
 ) -> DataFrame:
     """Branch two: one row per stage position, with the greatest closed flag and probability."""
-    placed = _placed_stages(stages, pipelines, rules)
+    if placed is None:
+        placed = _placed_stages(stages, pipelines, rules)
     grouped = placed.groupBy(
         F.col("pipeline_label").alias("PipelineLabel"),
         F.col("pipeline_id").alias("PipelineID"),
@@ -287,8 +297,9 @@ def stage_matrix(
     rules: PipelineRules = DEFAULT_PIPELINE_RULES,
 ) -> DataFrame:
     """All three branches in the 49 matrix columns; a bag union, no de-duplication."""
-    funnel = funnel_deals(deals, stages, pipelines, contacts, companies, as_of, rules)
-    holders = stage_placeholders(stages, pipelines, rules).select(
+    placed = _placed_stages(stages, pipelines, rules)
+    funnel = funnel_deals(deals, stages, pipelines, contacts, companies, as_of, rules, placed)
+    holders = stage_placeholders(stages, pipelines, rules, placed).select(
         *STAGE_COLUMNS, *[F.lit(None).cast(MATRIX_TYPES[c]).alias(c) for c in DEAL_COLUMNS]
     )
     wins = cross_sell_wins(deals, contacts, companies, as_of, rules)
