@@ -64,3 +64,13 @@ def test_ledger_filters_and_columns_reach_the_scan(spark):
 def test_stage_lookups_are_broadcast(spark):
     plan = plan_of(build(spark, "stage_crosstab"))
     assert "BroadcastHashJoin" in plan
+
+
+def test_ledger_pipeline_runs_inside_generated_code(spark):
+    """After execution, scan, filter, both lookups and the partial aggregate share generated code."""
+    df = build(spark, "posted_by_product")
+    df.collect()
+    plan = plan_of(df)
+    assert "isFinalPlan=true" in plan
+    for step in ("* HashAggregate", "* BroadcastHashJoin LeftSemi", "* BroadcastHashJoin LeftOuter", "* Filter"):
+        assert step in plan, step
