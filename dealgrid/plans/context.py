@@ -63,10 +63,14 @@ def output_path(spark: SparkSession, job: str, data_dir: str, name: str | None =
     return f"{base}/{name}" if name else base
 
 
-def checkpoint_path(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Streaming checkpoint of a job: tied to both its inputs and its output table, so progress
-    recorded for one output location is never taken for another."""
-    return f"{checkpoint_root(spark)}/{job}/{source_tag(data_dir, output_path(spark, job, data_dir))}"
+def checkpoint_path(spark: SparkSession, job: str, data_dir: str, stream: str = "stream") -> str:
+    """Progress of one stream of a job, kept inside the job's output folder.
+
+    Stored beside the tables it describes, the progress can never outlive or be mistaken for
+    another output: removing a job's output removes its progress with it, and the next run starts
+    from the beginning. Readers of the tables skip the `_checkpoints` folder like any `_` path.
+    """
+    return f"{output_path(spark, job, data_dir)}/_checkpoints/{stream}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

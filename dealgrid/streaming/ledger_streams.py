@@ -71,9 +71,9 @@ def daily_posted_amount_stream(spark: SparkSession, data_dir: str, rules: Ledger
         .dropDuplicates(["GLLineID"])
     )
     base = output_path(spark, "daily_posted_amount_stream", data_dir)
-    append_until_drained(late, checkpoint_path(spark, "daily_posted_amount_stream_late", data_dir), _late_path(spark, data_dir))
+    append_until_drained(late, checkpoint_path(spark, "daily_posted_amount_stream", data_dir, "late"), _late_path(spark, data_dir))
     posted_path = f"{base}/on_time_posted_lines"
-    append_until_drained(on_time, checkpoint_path(spark, "daily_posted_amount_stream_on_time", data_dir), posted_path)
+    append_until_drained(on_time, checkpoint_path(spark, "daily_posted_amount_stream", data_dir, "on_time"), posted_path)
     return (
         read_or_empty(spark, posted_path, on_time.schema)
         .groupBy("GLDate")
