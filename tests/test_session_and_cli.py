@@ -19,3 +19,13 @@ def test_cli_lists_every_job(capsys):
     assert set(listed) == set(jobs()) and "stage_matrix" in listed and "daily_posted_amount_stream" in listed
     # Every job says what it does.
     assert all(len(line.split()) > 1 for line in lines)
+
+
+def test_cli_runs_a_job_and_writes_a_new_folder(spark, scratch):
+    import os
+
+    from conftest import data_dir
+
+    out = os.path.join(scratch, "cli_posted_by_txn_type")
+    assert main(["run", "posted_by_txn_type", data_dir("sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
