@@ -10,6 +10,7 @@ from builders import table
 
 from dealgrid.operators import profiling as P
 from dealgrid.operators import upsert as U
+from dealgrid.rules import DEFAULT_PIPELINE_RULES as RULES
 
 # Generated deal-type text: repeated values, trailing and leading spaces, case, accents, NULL.
 TYPES = st.sampled_from(["Valuation", "Valuation ", " Valuation", "valuation", "Évaluation", "", None])
@@ -64,3 +65,64 @@ def test_merge_keeps_the_winning_version(spark, versions):
     # Merging the updates again changes nothing.
     again = U.raw_deal_upsert(merged, table(spark, "raw_deal_updates", upd))
     assert {r.hs_object_id: r.dealstage for r in again.collect()} == got
+
+
+# Generated stage labels: every grouped label, the excluded ones, unknown and NULL labels, with
+# stray spaces and a lower-case variant; pipeline labels raw, long, padded and unrelated.
+BASE_LABELS = [lab for g in RULES.stage_groups for lab in g.labels] + list(RULES.excluded_stage_labels) + ["Legal Review"]
+STAGE_LABELS = st.one_of(
+    st.sampled_from(BASE_LABELS),
+    st.sampled_from(BASE_LABELS).map(lambda s: f" {s} "),
+    st.sampled_from(BASE_LABELS).map(str.lower),
+    st.none(),
+)
+PIPELINE_LABELS = st.one_of(
+    st.sampled_from(RULES.raw_pipeline_labels()),
+    st.sampled_from(RULES.raw_pipeline_labels()).map(lambda s: s + "  "),
+    st.sampled_from(list(RULES.long_pipeline_labels) + ["Sales Pipeline", "advbs | va"]),
+)
+
+
+def _expected_stage_map(rows):
+    names = dict(RULES.stage_renames)
+    groups = {lab: (g.name, g.order) for g in RULES.stage_groups for lab in g.labels}
+    display = dict(RULES.raw_to_display())
+    out = []
+    for sid, plabel, slabel in rows:
+        trimmed = slabel.strip(" ") if slabel is not None else None
+        if plabel.rstrip(" ") not in display or trimmed is None or trimmed in RULES.excluded_stage_labels:
+            continue
+        group, order = groups.get(trimmed, (trimmed, RULES.unknown_group_order))
+        out.append((sid, display[plabel.rstrip(" ")], names.get(trimmed, trimmed), group, order))
+    return sorted(out, key=repr)
+
+
+@SLOW
+@given(st.lists(st.tuples(PIPELINE_LABELS, STAGE_LABELS), min_size=1, max_size=30))
+def test_stage_map_matches_the_rule_tables(spark, pairs):
+    from dealgrid.operators.stages import stage_map
+
+    rows = [(f"s{i}", p, s) for i, (p, s) in enumerate(pairs)]
+    stages = table(spark, "deal_stages", [
+        {"stage_id": sid, "pipeline_id": "x", "pipeline_label": p, "stage_label": s, "display_order": 1}
+        for sid, p, s in rows])
+    got = sorted(((r.stage_id, r.pipeline_label, r.StageName, r.StageGroup, r.StageGroupOrder)
+                  for r in stage_map(stages).collect()), key=repr)
+    assert got == _expected_stage_map(rows)
+
+
+@SLOW
+@given(st.lists(st.one_of(st.none(), st.integers(-400, 400)), min_size=1, max_size=30))
+def test_renewal_buckets_match_their_definition(spark, offsets):
+    from dealgrid.operators.deals import renewal_status
+
+    as_of = dt.date(2026, 7, 1)
+    deals = table(spark, "crm_deals", [
+        {"DealID": i, "CreatedAtUTC": dt.datetime(2024, 1, 1), "CreatedAtMST": dt.datetime(2024, 1, 1),
+         "BACRenewalDate": None if d is None else as_of + dt.timedelta(days=d)}
+        for i, d in enumerate(offsets)])
+    got = {r.DealID: (r.DaysUntilRenewal, r.RenewalStatus) for r in renewal_status(deals, as_of).collect()}
+    for i, d in enumerate(offsets):
+        status = ("No Renewal Date" if d is None else "Past Due" if d < 0 else
+                  "Within 90 Days" if d <= 90 else "Active")
+        assert got[i] == (d, status)
