@@ -59,3 +59,22 @@ def test_estimates_within_tolerance(spark, connections, name, folder):
     for k, true_count in exact.items():
         tolerance = 1 if true_count < 20 else 0.05 * true_count
         assert abs(got[k] - true_count) <= tolerance, (k, got[k], true_count)
+
+
+_DUCK_TYPES = {"VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DATE": "date",
+               "TIMESTAMP": "timestamp_ntz", "FLOAT": "float", "DOUBLE": "double", "BOOLEAN": "boolean"}
+
+
+def _spark_name(duck_type) -> str:
+    text = str(duck_type)
+    if text.startswith("DECIMAL"):
+        return text.lower().replace(" ", "")
+    return _DUCK_TYPES.get(text, text)
+
+
+@pytest.mark.parametrize("name", [n for n in NAMES if n not in ("deal_property_lookup", "api_property_lookup")])
+def test_statement_and_query_have_the_same_types(spark, connections, name):
+    folder = data_dir("sf0.01")
+    result = JOBS[name](spark, folder)
+    expected = [_spark_name(t) for t in connections["sf0.01"].sql(statement_sql(name)).types]
+    assert [f.dataType.simpleString() for f in result.schema.fields] == expected
