@@ -1,10 +1,15 @@
 """Shared pieces of the streaming jobs: file sources, change-log sinks, draining a stream.
 
 Results that change over time (counts, summaries, current deal state) are kept as a change log:
-after each micro-batch the rows whose value changed are appended, tagged with the batch id, and
-the current table is the latest row per key. Appending never rewrites earlier output, a replayed
+after each micro-batch the rows whose value changed are appended under their batch id, and the
+current table is the latest row per key. Appending never rewrites earlier output, a replayed
 batch only appends identical rows again (the latest-row read collapses them), and the work per
 batch is proportional to what changed, not to the size of the table.
+
+So that reads stay proportional to the table rather than to its history, a drained stream
+compacts its log once enough batches have accumulated: the current table is written once as a
+snapshot under `_snapshots/snapshot=<batch id>`, and later reads take that snapshot plus only the
+batches after it (the log is partitioned by batch id, so older batches are pruned, not read).
 """
 
 from __future__ import annotations
@@ -22,9 +27,13 @@ from dealgrid.sources.tables import conform, table_path
 # State store for deduplication and aggregation state: RocksDB keeps state on local disk and
 # snapshots it to the checkpoint, so state far larger than executor memory is fine.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-BATCH_COLUMN = "_batch_id"
+BATCH_COLUMN = "stream_batch"
+SNAPSHOT_COLUMN = "snapshot"
+SNAPSHOTS = "_snapshots"
 MAX_FILES_CONF = "dealgrid.stream.maxFilesPerTrigger"
 DEFAULT_MAX_FILES = 1000
+COMPACT_CONF = "dealgrid.stream.compactAfterBatches"
+DEFAULT_COMPACT_AFTER = 20
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -60,30 +69,72 @@ def change_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A micro-batch writer that appends the batch's changed rows to the change log at `path`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+        tagged = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        tagged.write.mode("append").partitionBy(BATCH_COLUMN).parquet(path)
 
     return write
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table at `path`, or an empty one of `schema` when no batch has written it yet."""
+    """The table at `path`, or an empty one of `schema` when nothing has written it yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
+def _with(schema: StructType, column: str) -> StructType:
+    return StructType(schema.fields + [StructField(column, LongType())])
+
+
+def _latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame | None, int]:
+    """(rows of the newest snapshot, the batch id it covers), or (None, -1) without a snapshot."""
+    snapshots = read_or_empty(spark, f"{path}/{SNAPSHOTS}", _with(schema, SNAPSHOT_COLUMN))
+    newest = snapshots.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+    if newest is None:
+        return None, -1
+    return snapshots.where(F.col(SNAPSHOT_COLUMN) == newest).drop(SNAPSHOT_COLUMN), int(newest)
+
+
+def _log_since(spark: SparkSession, path: str, schema: StructType, after: int) -> DataFrame:
+    return read_or_empty(spark, path, _with(schema, BATCH_COLUMN)).where(F.col(BATCH_COLUMN) > after)
+
+
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
     """The current table of a change log: per key (NULL keys included), the row of the latest batch.
 
     `schema` is the schema of the logged rows, without the batch id.
     """
-    log = read_or_empty(spark, path, StructType(schema.fields + [StructField(BATCH_COLUMN, LongType())]))
+    snapshot, covered = _latest_snapshot(spark, path, schema)
+    log = _log_since(spark, path, schema, covered)
+    if snapshot is not None:
+        log = snapshot.withColumn(BATCH_COLUMN, F.lit(covered).cast("long")).unionByName(log)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
     return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
 
 
+def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, after_batches: int | None = None) -> bool:
+    """Snapshot the current table once at least `after_batches` batches followed the last snapshot.
+
+    The snapshot goes to a new folder named by the newest batch it covers; if that folder already
+    exists (a snapshot written before a restart), it is kept and nothing is written. Returns
+    whether a snapshot was written.
+    """
+    if after_batches is None:
+        after_batches = int(spark.conf.get(COMPACT_CONF, None) or DEFAULT_COMPACT_AFTER)
+    _, covered = _latest_snapshot(spark, path, schema)
+    pending = _log_since(spark, path, schema, covered).select(BATCH_COLUMN).distinct()
+    stats = pending.agg(F.count(F.lit(1)).alias("n"), F.max(BATCH_COLUMN).alias("top")).first()
+    if stats["n"] < after_batches or stats["top"] is None:
+        return False
+    try:
+        latest_rows(spark, path, keys, schema).write.parquet(f"{path}/{SNAPSHOTS}/{SNAPSHOT_COLUMN}={stats['top']}")
+    except AnalysisException:
+        return False
+    return True
+
+
 def run_until_drained(
     df: DataFrame,
     checkpoint: str,
@@ -120,3 +171,13 @@ def append_until_drained(df: DataFrame, checkpoint: str, path: str) -> Streaming
     )
     query.awaitTermination()
     return query
+
+
+def drain_into_change_log(
+    df: DataFrame, checkpoint: str, path: str, keys: Sequence[str]
+) -> DataFrame:
+    """Drain an aggregating stream into its change log, compact if due, and return the current table."""
+    run_until_drained(df, checkpoint, change_log_writer(path), "update")
+    spark = df.sparkSession
+    compact(spark, path, keys, df.schema)
+    return latest_rows(spark, path, keys, df.schema)

@@ -5,24 +5,19 @@ update it. Spark's state store keeps, per deal id, the winning version so far (t
 version precedence, see `dealgrid.operators.upsert`), so a late or repeated version can never
 overwrite a newer one, and the checkpoint makes a restart resume without losing or re-applying a
 batch. After each batch the deals whose winner changed are appended to the table's change log;
-the current-state table is the latest winner per deal, without the archived ones.
+the current-state table is the latest winner per deal, without the archived ones (an archived
+winner stays in the log, so an older version arriving later cannot bring the deal back).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dealgrid.operators.upsert import versions, winners
 from dealgrid.plans.context import checkpoint_path, output_path
 from dealgrid.sources.schemas import RAW_DEAL_COLUMNS
-from dealgrid.streaming.common import change_log_writer, file_stream, latest_rows, run_until_drained, use_rocksdb_state
-
-
-def current_state(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """Latest winner per deal from the change log at `table`, archived deals removed."""
-    return latest_rows(spark, table, ["hs_object_id"], schema).where(~F.col("archived")).select(*RAW_DEAL_COLUMNS)
+from dealgrid.streaming.common import drain_into_change_log, file_stream, use_rocksdb_state
 
 
 def deal_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,5 +27,7 @@ def deal_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = file_stream(spark, data_dir, "raw_deal_updates")
     state = winners(versions(seed, updates))
     table = output_path(spark, "deal_update_stream", data_dir)
-    run_until_drained(state, checkpoint_path(spark, "deal_update_stream", data_dir), change_log_writer(table), "update")
-    return current_state(spark, table, state.schema)
+    current = drain_into_change_log(
+        state, checkpoint_path(spark, "deal_update_stream", data_dir), table, ["hs_object_id"]
+    )
+    return current.where(~F.col("archived")).select(*RAW_DEAL_COLUMNS)

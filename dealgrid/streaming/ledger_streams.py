@@ -22,11 +22,9 @@ from dealgrid.sources.schemas import GL_LINE_COLUMNS, SCHEMAS
 from dealgrid.sources.tables import Tables
 from dealgrid.streaming.common import (
     append_until_drained,
-    change_log_writer,
+    drain_into_change_log,
     file_stream,
-    latest_rows,
     read_or_empty,
-    run_until_drained,
     use_rocksdb_state,
 )
 
@@ -40,10 +38,10 @@ def posted_by_product_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = file_stream(spark, data_dir, "gl_lines")
     summary = L.posted_by_product_summary(lines, t["subsidiaries"], t["gl_products"])
     table = output_path(spark, "posted_by_product_stream", data_dir)
-    run_until_drained(
-        summary, checkpoint_path(spark, "posted_by_product_stream", data_dir), change_log_writer(table), "update"
+    current = drain_into_change_log(
+        summary, checkpoint_path(spark, "posted_by_product_stream", data_dir), table, PRODUCT_KEYS
     )
-    return latest_rows(spark, table, PRODUCT_KEYS, summary.schema).orderBy(F.col("total_amount").desc_nulls_last())
+    return current.orderBy(F.col("total_amount").desc_nulls_last())
 
 
 def late_flag(rules: LedgerRules = DEFAULT_LEDGER_RULES) -> F.Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dealgrid.functions.expressions import key
 from dealgrid.plans.context import checkpoint_path, output_path
-from dealgrid.streaming.common import change_log_writer, file_stream, latest_rows, run_until_drained, use_rocksdb_state
+from dealgrid.streaming.common import drain_into_change_log, file_stream, use_rocksdb_state
 
 
 def type_counts(updates: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def deal_type_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     use_rocksdb_state(spark)
     table = output_path(spark, "deal_type_counts_stream", data_dir)
     counts = type_counts(file_stream(spark, data_dir, "raw_deal_updates"))
-    run_until_drained(
-        counts, checkpoint_path(spark, "deal_type_counts_stream", data_dir), change_log_writer(table), "update"
+    current = drain_into_change_log(
+        counts, checkpoint_path(spark, "deal_type_counts_stream", data_dir), table, ["cv_deal_type"]
     )
-    return latest_rows(spark, table, ["cv_deal_type"], counts.schema).orderBy(F.col("deal_count").desc(), "cv_deal_type")
+    return current.orderBy(F.col("deal_count").desc(), "cv_deal_type")

@@ -89,3 +89,32 @@ def test_backlog_is_split_into_small_batches(spark):
     assert diff(daily, con, statement_sql("daily_posted_amount_stream")) is None
     assert diff(counts, con, statement_sql("deal_type_counts_stream")) is None
     assert diff(current, con, statement_sql("deal_update_stream")) is None
+
+
+def test_compacted_change_logs_read_the_same(spark):
+    """Snapshot after every drain: reads combine the newest snapshot with the later batches only."""
+    import glob
+
+    from dealgrid.plans.context import output_path
+    from dealgrid.streaming.common import COMPACT_CONF
+
+    source = data_dir("sf0.01")
+    root = _landing(source)
+    spark.conf.set(COMPACT_CONF, "1")
+    try:
+        _deliver(root, "gl_lines", source, [("p0", 2, 0)])
+        _deliver(root, "raw_deal_updates", source, [("u0", 2, 0)])
+        ledger_streams.posted_by_product_stream(spark, root).collect()
+        deal_updates.deal_update_stream(spark, root).collect()
+        _deliver(root, "gl_lines", source, [("p1", 2, 1), ("p0_again", 2, 0)])
+        _deliver(root, "raw_deal_updates", source, [("u1", 2, 1)])
+        by_product = ledger_streams.posted_by_product_stream(spark, root)
+        current = deal_updates.deal_update_stream(spark, root)
+    finally:
+        spark.conf.unset(COMPACT_CONF)
+    for job in ("posted_by_product_stream", "deal_update_stream"):
+        base = output_path(spark, job, root).removeprefix("file:")
+        assert len(glob.glob(f"{base}/_snapshots/snapshot=*")) == 2, job
+    con = duck(root)
+    assert diff(by_product, con, statement_sql("posted_by_product_stream")) is None
+    assert diff(current, con, statement_sql("deal_update_stream")) is None
