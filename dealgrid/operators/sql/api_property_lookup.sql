@@ -1,2 +1,2 @@
 -- API property rows of the looked-up property.
-SELECT * FROM property_catalog WHERE rtrim(name) = 'bs_deal_type' AND origin = 'api'
+SELECT * FROM property_catalog WHERE rtrim(name) = {lookup_property} AND origin = 'api'

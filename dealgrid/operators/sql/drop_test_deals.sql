@@ -1,3 +1,2 @@
 -- Cleaned deals that are named and carry no test marker.
-SELECT DealID, DealName FROM crm_deals
-WHERE DealName NOT LIKE '%TEST%' AND DealName NOT LIKE '%Big Daddy%' AND DealName NOT LIKE '%Bizops Testing%'
+SELECT DealID, DealName FROM crm_deals WHERE {not_test_deal}

@@ -1,3 +1,3 @@
 -- Subsidiaries whose names mark the advisory business.
 SELECT SubsidiaryID, SubsidiaryName FROM subsidiaries
-WHERE SubsidiaryName LIKE '%Buy%Sell%' OR SubsidiaryName LIKE '%B/S%' OR SubsidiaryName LIKE '%BS%'
+WHERE {subsidiary_scope}

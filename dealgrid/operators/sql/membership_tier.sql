@@ -1,4 +1,2 @@
 -- Report name of each deal's membership tier.
-SELECT DealID, CASE rtrim(BACMembershipTier) WHEN 'Standard' THEN 'Full Member' WHEN 'Premium' THEN 'Renewal - No Hours'
-                    WHEN 'VIP' THEN 'Renewal + Advisory Hours' ELSE BACMembershipTier END AS BACMembershipTier
-FROM crm_deals
+SELECT DealID, {tier_name} AS BACMembershipTier FROM crm_deals

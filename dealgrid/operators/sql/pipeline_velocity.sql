@@ -5,7 +5,7 @@ WITH closed AS (
          (CAST(CloseDate AS DATE) - CAST(CreatedAtUTC AS DATE)) AS days_to_close
   FROM crm_deals
   WHERE CloseDate IS NOT NULL AND Pipeline IS NOT NULL
-    AND DealName NOT LIKE '%TEST%' AND DealName NOT LIKE '%Big Daddy%' AND DealName NOT LIKE '%Bizops Testing%')
+    AND {not_test_deal})
 SELECT c.pipeline_id, p.label AS pipeline_label, c.outcome, count(*) AS deal_count,
        quantile_disc(c.days_to_close, 0.5) AS median_days, quantile_disc(c.days_to_close, 0.9) AS p90_days,
        avg(c.days_to_close) AS mean_days

@@ -2,5 +2,5 @@
 SELECT p.ProductName, p.ProductCode, p.ShortName, count(*) AS line_count, CAST(sum(gl.Amount) AS DECIMAL(28, 2)) AS total_amount,
        min(gl.GLDate) AS earliest_date, max(gl.GLDate) AS latest_date
 FROM gl_lines gl LEFT JOIN gl_products p ON rtrim(gl.ProductID) = rtrim(p.ProductCode)
-WHERE gl.SubsidiaryID IN (SELECT SubsidiaryID FROM subsidiaries WHERE SubsidiaryName LIKE '%Buy%Sell%' OR SubsidiaryName LIKE '%B/S%' OR SubsidiaryName LIKE '%BS%') AND gl.IsGLPosting = 1
+WHERE gl.SubsidiaryID IN (SELECT SubsidiaryID FROM subsidiaries WHERE {subsidiary_scope}) AND gl.IsGLPosting = 1
 GROUP BY p.ProductName, p.ProductCode, p.ShortName ORDER BY total_amount DESC

@@ -1,8 +1,5 @@
 -- Products whose name or short name suggests the advisory business.
 SELECT ProductCode, ProductName, ShortName, DepartmentName, ProductSubCategoryName, ProductClassName, SubsidiaryName, JourneyTypeName, IsActive
 FROM gl_products
-WHERE ProductName LIKE '%Buy%' OR ProductName LIKE '%Sell%' OR ProductName LIKE '%BAC%' OR ProductName LIKE '%Acquisition%'
-   OR ProductName LIKE '%Advisory%' OR ProductName LIKE '%Readiness%' OR ProductName LIKE '%Valuation%'
-   OR ProductName LIKE '%Capital Structure%' OR ProductName LIKE '%Partnership Buyout%'
-   OR ShortName LIKE '%BS%' OR ShortName LIKE '%Buy%' OR ShortName LIKE '%Sell%'
+WHERE {product_search_filter}
 ORDER BY ProductName NULLS FIRST

@@ -1,7 +1,5 @@
 -- In-scope stages: advisory pipelines by raw label, trimmed stage labels, lost and exit stages removed.
 SELECT stage_id, pipeline_id, pipeline_label, trim(stage_label) AS stage_label, display_order, probability, is_closed
 FROM deal_stages
-WHERE rtrim(pipeline_label) IN ('ADVBS | Buy Side DE', 'ADVBS | Sell Side DE', 'ADVBS | PBA', 'ADVBS | CSA',
-                                'ADVBS | ARR', 'ADVBS | ERR', 'ADVBS | VA', 'ADVBS | BAC', 'ADVBS | AH',
-                                'ADVBS | BAS', 'ADVBS | BAW')
-  AND trim(stage_label) NOT IN ('Closed Lost', 'Closed Lost (Non-Renewed)', 'Exit Engagement')
+WHERE rtrim(pipeline_label) IN {advisory_raw_labels}
+  AND trim(stage_label) NOT IN {excluded_stages}

@@ -1,4 +1,4 @@
 -- Stages of the pipelines named by long label, as stored.
 SELECT pipeline_label, stage_label, stage_id, display_order, probability, is_closed FROM deal_stages
-WHERE rtrim(pipeline_label) IN ('Buy Side Direct Engagement', 'Sell Side Direct Engagement', 'Partnership Buyout Advisory', 'Capital Structure Advisory', 'Acquisition Readiness Review (ARR)', 'Exit Readiness Review (ERR)', 'Valuation Analysis', 'BAC Members — Club', 'Advisory Hours', 'Business Acquisition Summit', 'Business Acquisition Workshop')
+WHERE rtrim(pipeline_label) IN {long_labels}
 ORDER BY pipeline_label, display_order

@@ -1,61 +1,9 @@
 -- The report's stage map: display label, report stage name, order and stage group of each in-scope stage.
-WITH scoped AS (
-  SELECT stage_id, pipeline_id, pipeline_label, trim(stage_label) AS stage_label, display_order, probability, is_closed
-  FROM deal_stages
-  WHERE rtrim(pipeline_label) IN ('ADVBS | Buy Side DE', 'ADVBS | Sell Side DE', 'ADVBS | PBA', 'ADVBS | CSA',
-                                  'ADVBS | ARR', 'ADVBS | ERR', 'ADVBS | VA', 'ADVBS | BAC', 'ADVBS | AH',
-                                  'ADVBS | BAS', 'ADVBS | BAW')
-    AND trim(stage_label) NOT IN ('Closed Lost', 'Closed Lost (Non-Renewed)', 'Exit Engagement')
-)
-SELECT
-  CASE rtrim(pipeline_label)
-    WHEN 'ADVBS | Buy Side DE' THEN 'Buy Side Direct Engagement'
-    WHEN 'ADVBS | Sell Side DE' THEN 'Sell Side Direct Engagement'
-    WHEN 'ADVBS | PBA' THEN 'Partnership Buyout Advisory'
-    WHEN 'ADVBS | CSA' THEN 'Capital Structure Advisory'
-    WHEN 'ADVBS | ARR' THEN 'Acquisition Readiness Review'
-    WHEN 'ADVBS | ERR' THEN 'Exit Readiness Review'
-    WHEN 'ADVBS | VA' THEN 'Valuation Analysis'
-    WHEN 'ADVBS | BAC' THEN 'BAC Members — Club'
-    WHEN 'ADVBS | AH' THEN 'Advisory Hours'
-    WHEN 'ADVBS | BAS' THEN 'Business Acquisition Summit'
-    WHEN 'ADVBS | BAW' THEN 'Business Acquisition Workshop'
-    ELSE pipeline_label END AS pipeline_label,
-  pipeline_id, stage_id, is_closed, probability,
-  display_order AS StageOrder,
-  CASE stage_label WHEN 'Wokelo AI' THEN 'AI Process'
-                   WHEN '5 Due Diligence / Integration Plan' THEN 'Due Diligence / Integration Plan'
-                   ELSE stage_label END AS StageName,
-  CASE
-    WHEN stage_label IN ('Sourcing') THEN 'Sourcing'
-    WHEN stage_label IN ('Initial Review', 'On-Board + Kick Off') THEN 'Initial Review / On-board'
-    WHEN stage_label IN ('AI Process', 'Wokelo AI') THEN 'AI Process'
-    WHEN stage_label IN ('Active Search') THEN 'Active Search'
-    WHEN stage_label IN ('Marketing') THEN 'Marketing'
-    WHEN stage_label IN ('Negotiation') THEN 'Negotiation'
-    WHEN stage_label IN ('Capital Structuring') THEN 'Capital Structuring'
-    WHEN stage_label IN ('Valuation Methodologies') THEN 'Valuation Methodologies'
-    WHEN stage_label IN ('LOI / Term Sheet', 'Route to Workflow', 'Renewal') THEN 'LOI / Term Sheet'
-    WHEN stage_label IN ('Due Diligence / Integration Plan', '5 Due Diligence / Integration Plan', 'Pre-Delivery') THEN 'Due Diligence + Pre-Delivery'
-    WHEN stage_label IN ('Closing') THEN 'Closing'
-    WHEN stage_label IN ('Event / Attendee Conversion', 'Event / Client Engagement') THEN 'Event Engagement'
-    WHEN stage_label IN ('Closed Won', 'Closed Won (Renewed)', 'Member', 'Delivered', 'Active') THEN 'Close / Member'
-    WHEN stage_label IN ('On Hold') THEN 'On Hold'
-    ELSE stage_label END AS StageGroup,
-  CASE
-    WHEN stage_label IN ('Sourcing') THEN 1
-    WHEN stage_label IN ('Initial Review', 'On-Board + Kick Off') THEN 2
-    WHEN stage_label IN ('AI Process', 'Wokelo AI') THEN 3
-    WHEN stage_label IN ('Active Search') THEN 4
-    WHEN stage_label IN ('Marketing') THEN 5
-    WHEN stage_label IN ('Negotiation') THEN 6
-    WHEN stage_label IN ('Capital Structuring') THEN 7
-    WHEN stage_label IN ('Valuation Methodologies') THEN 8
-    WHEN stage_label IN ('LOI / Term Sheet', 'Route to Workflow', 'Renewal') THEN 9
-    WHEN stage_label IN ('Due Diligence / Integration Plan', '5 Due Diligence / Integration Plan', 'Pre-Delivery') THEN 10
-    WHEN stage_label IN ('Closing') THEN 11
-    WHEN stage_label IN ('Event / Attendee Conversion', 'Event / Client Engagement') THEN 12
-    WHEN stage_label IN ('Closed Won', 'Closed Won (Renewed)', 'Member', 'Delivered', 'Active') THEN 13
-    WHEN stage_label IN ('On Hold') THEN 14
-    ELSE 99 END::INTEGER AS StageGroupOrder
+WITH scoped AS ({scope_stages})
+SELECT {display_label} AS pipeline_label,
+       pipeline_id, stage_id, is_closed, probability,
+       display_order AS StageOrder,
+       {stage_name} AS StageName,
+       {group_name} AS StageGroup,
+       {group_order} AS StageGroupOrder
 FROM scoped

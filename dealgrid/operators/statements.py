@@ -3,7 +3,8 @@
 They are written for DuckDB over the input tables registered under their own names, with the report
 date fixed to 2026-07-01, and serve as an independent second reading of each query: the tests run
 both and compare. A statement may include another by writing its file name in braces, e.g.
-`{stage_map}`.
+`{stage_map}`, and takes the business rule values (label lists, patterns, recodings) from
+`dealgrid.rules` through the same brace syntax, so those values are stated in one place only.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+from dealgrid.rules import DEFAULT_LEDGER_RULES, DEFAULT_PIPELINE_RULES, LedgerRules, PipelineRules
+
 SQL_DIR = Path(__file__).with_name("sql")
 _INCLUDE = re.compile(r"\{(\w+)\}")
 
@@ -18,27 +21,85 @@ _INCLUDE = re.compile(r"\{(\w+)\}")
 STATEMENT_AS_OF = "2026-07-01"
 
 # Fragments included by other statements; they are not queries on their own.
-_FRAGMENTS = {
-    "deal_measures": "",
-    "deal_measures_delivered": "",
-}
+_FRAGMENTS = {"deal_measures"}
 _DELIVERED_RULE = (
     "WHEN d.BACRenewalDate - DATE '2026-07-01' < 0 AND sm.StageName = 'Delivered' THEN 'Past Due - Delivered'"
 )
 
 
+def _text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _list(values) -> str:
+    return "(" + ", ".join(_text(v) for v in values) + ")"
+
+
+def rule_fragments(pipeline: PipelineRules = DEFAULT_PIPELINE_RULES, ledger: LedgerRules = DEFAULT_LEDGER_RULES) -> dict[str, str]:
+    """SQL text of the rule values, by the name statements use for them."""
+    display = " ".join(f"WHEN {_text(raw)} THEN {_text(name)}" for raw, name in pipeline.raw_to_display())
+    renames = " ".join(f"WHEN {_text(old)} THEN {_text(new)}" for old, new in pipeline.stage_renames)
+    group_names = " ".join(f"WHEN stage_label IN {_list(g.labels)} THEN {_text(g.name)}" for g in pipeline.stage_groups)
+    group_orders = " ".join(f"WHEN stage_label IN {_list(g.labels)} THEN {g.order}" for g in pipeline.stage_groups)
+
+    def tiers(col: str) -> str:
+        pairs = " ".join(f"WHEN {_text(old)} THEN {_text(new)}" for old, new in pipeline.tier_renames)
+        return f"CASE rtrim({col}) {pairs} ELSE {col} END"
+
+    def not_test(col: str) -> str:
+        return " AND ".join(f"{col} NOT LIKE {_text('%' + marker + '%')}" for marker in pipeline.test_deal_substrings)
+
+    names = " OR ".join(f"ProductName LIKE {_text('%' + s + '%')}" for s in ledger.product_name_substrings)
+    shorts = " OR ".join(f"ShortName LIKE {_text('%' + s + '%')}" for s in ledger.short_name_substrings)
+    return {
+        "advisory_raw_labels": _list(pipeline.raw_pipeline_labels()),
+        "long_labels": _list(pipeline.long_pipeline_labels),
+        "excluded_stages": _list(pipeline.excluded_stage_labels),
+        "display_label": f"CASE rtrim(pipeline_label) {display} ELSE pipeline_label END",
+        "stage_name": f"CASE stage_label {renames} ELSE stage_label END",
+        "group_name": f"CASE {group_names} ELSE stage_label END",
+        "group_order": f"CAST(CASE {group_orders} ELSE {pipeline.unknown_group_order} END AS INTEGER)",
+        "tier_name": tiers("BACMembershipTier"),
+        "tier_name_d": tiers("d.BACMembershipTier"),
+        "not_test_deal": not_test("DealName"),
+        "not_test_deal_d": not_test("d.DealName"),
+        "sales_pipeline": _text(pipeline.sales_pipeline_id),
+        "no_deal_type": _text(pipeline.no_deal_type_value),
+        "lookup_property": _text(pipeline.lookup_property),
+        "subsidiary_scope": " OR ".join(f"SubsidiaryName LIKE {_text(p)}" for p in ledger.subsidiary_patterns),
+        "product_search_filter": f"{names} OR {shorts}",
+        "sales_types": _list(ledger.sales_transaction_types),
+        "target_subcategory": _text(ledger.target_subcategory),
+        "summit_name": _text("%" + ledger.summit_name_substring + "%"),
+    }
+
+
 def _read(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
-def statement_sql(name: str) -> str:
-    """The statement of query `name` with its includes expanded."""
-    if name == "deal_measures":
-        return _read("deal_measures").replace("{delivered}", "")
-    if name == "deal_measures_delivered":
-        return _read("deal_measures").replace("{delivered}", _DELIVERED_RULE)
-    return _INCLUDE.sub(lambda m: statement_sql(m.group(1)), _read(name))
+def statement_sql(name: str, _fragments: dict[str, str] | None = None) -> str:
+    """The statement of query `name` with its includes and rule values expanded."""
+    fragments = _fragments if _fragments is not None else rule_fragments()
+    fragments = {
+        **fragments,
+        "delivered": "",
+        "deal_measures_delivered": "{deal_measures_with_delivered}",
+    }
+
+    def expand(match: re.Match) -> str:
+        key = match.group(1)
+        if key in fragments:
+            return fragments[key]
+        if key == "deal_measures_with_delivered":
+            return _INCLUDE.sub(expand, _read("deal_measures").replace("{delivered}", _DELIVERED_RULE))
+        return _INCLUDE.sub(expand, _read(key))
+
+    text = _read(name)
+    while _INCLUDE.search(text):
+        text = _INCLUDE.sub(expand, text)
+    return text
 
 
 def statement_names() -> list[str]:
