@@ -71,6 +71,8 @@ def rule_fragments(pipeline: PipelineRules = DEFAULT_PIPELINE_RULES, ledger: Led
         "sales_types": _list(ledger.sales_transaction_types),
         "target_subcategory": _text(ledger.target_subcategory),
         "summit_name": _text("%" + ledger.summit_name_substring + "%"),
+        "renewal_window": str(pipeline.renewal_window_days),
+        "late_days": str(ledger.late_load_days),
     }
 
 
