@@ -126,3 +126,49 @@ def test_renewal_buckets_match_their_definition(spark, offsets):
         status = ("No Renewal Date" if d is None else "Past Due" if d < 0 else
                   "Within 90 Days" if d <= 90 else "Active")
         assert got[i] == (d, status)
+
+
+CODES = st.sampled_from(["C1", "C2", "C2 ", "C3", "C4", "C5", "UNKNOWN", None])
+IDS = st.one_of(st.none(), st.integers(1, 6))
+
+
+def _components(pairs):
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for code, cv in pairs:
+        if code is None or code.rstrip(" ") == "UNKNOWN":
+            continue
+        a = ("c", code.rstrip(" "))
+        parent.setdefault(a, a)
+        if cv is not None:
+            b = ("v", cv)
+            parent.setdefault(b, b)
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[ra] = rb
+    groups = {}
+    for node in parent:
+        groups.setdefault(find(node), []).append(node)
+    out = {}
+    for members in groups.values():
+        codes = sorted(n[1] for n in members if n[0] == "c")
+        ids = [n for n in members if n[0] == "v"]
+        for code in codes:
+            out[code] = (codes[0], len(codes), len(ids))
+    return out
+
+
+@SLOW
+@given(st.lists(st.tuples(CODES, IDS), min_size=1, max_size=25), st.lists(st.tuples(CODES, IDS), max_size=25))
+def test_identity_groups_match_a_union_find(spark, customer_links, line_links):
+    from dealgrid.operators.identity import customer_identity_groups
+
+    customers = spark.createDataFrame(customer_links, "CustomerCode string, CVCustomerID bigint")
+    lines = spark.createDataFrame(line_links, "CustomerID string, CVCustomerID bigint")
+    got = {r.CustomerCode: (r.group_id, r.group_size, r.cv_ids) for r in customer_identity_groups(lines, customers).collect()}
+    assert got == _components(customer_links + line_links)
