@@ -129,3 +129,27 @@ def renewal_columns(
 
 def renewal_status(deals: DataFrame, as_of: AsOf = None, rules: PipelineRules = DEFAULT_PIPELINE_RULES) -> DataFrame:
     return deals.select("DealID", *_named(renewal_columns(as_of, rules)))
+
+
+def renewal_forecast(
+    deals: DataFrame, as_of: AsOf = None, months: int = 12, rules: PipelineRules = DEFAULT_PIPELINE_RULES
+) -> DataFrame:
+    """Memberships renewing in each of the next `months` calendar months, per report tier.
+
+    Non-test deals whose renewal date falls on or after the report date and before the same day
+    `months` months later; per renewal month ('yyyy-MM') and recoded tier: deals and their total
+    contract value. A plain aggregation, so a busy month combines map-side like any other.
+    """
+    today = report_date(as_of)
+    renewal = F.col("BACRenewalDate")
+    due = deals.where(
+        not_test_deal(rules) & (renewal >= today) & (renewal < F.add_months(today, months))
+    )
+    return (
+        due.groupBy(
+            F.date_format(renewal, "yyyy-MM").alias("renewal_month"),
+            membership_tier_column(rules).alias("BACMembershipTier"),
+        )
+        .agg(F.count(F.lit(1)).alias("deal_count"), F.sum("TCV").alias("total_tcv"))
+        .orderBy("renewal_month", F.col("BACMembershipTier").asc_nulls_first())
+    )

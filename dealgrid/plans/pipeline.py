@@ -171,3 +171,8 @@ def pipeline_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from creation to close of closed deals per pipeline and outcome: median, 90th percentile, mean."""
     t = Tables(spark, data_dir)
     return V.pipeline_velocity(t["crm_deals"], t["deal_pipelines"])
+
+
+def renewal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memberships renewing in each of the next twelve months, per tier: deals and contract value."""
+    return D.renewal_forecast(Tables(spark, data_dir)["crm_deals"], report_as_of(spark))
