@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from dealgrid.sources.schemas import SCHEMAS
 from dealgrid.sources.tables import conform, table_path
 
 # State store for deduplication and aggregation state: RocksDB keeps state on local disk and
@@ -58,7 +59,11 @@ def file_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_tr
     after an outage never builds one oversized batch.
     """
     path = table_path(data_dir, table)
-    schema = spark.read.parquet(path).schema
+    try:
+        schema = spark.read.parquet(path).schema
+    except AnalysisException:
+        # Nothing delivered yet: stream under the declared schema until the first files arrive.
+        schema = SCHEMAS[table]
     if max_files_per_trigger is None:
         max_files_per_trigger = int(spark.conf.get(MAX_FILES_CONF, None) or DEFAULT_MAX_FILES)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -118,3 +118,20 @@ def test_compacted_change_logs_read_the_same(spark):
     con = duck(root)
     assert diff(by_product, con, statement_sql("posted_by_product_stream")) is None
     assert diff(current, con, statement_sql("deal_update_stream")) is None
+
+
+def test_streams_before_the_first_delivery_return_empty_tables(spark):
+    """An empty landing folder gives empty results, and the first delivery is then picked up."""
+    source = data_dir("sf0.001")
+    root = _landing(source)
+    os.makedirs(os.path.join(root, "gl_lines.parquet"))
+    os.makedirs(os.path.join(root, "raw_deal_updates.parquet"))
+    assert ledger_streams.daily_posted_amount_stream(spark, root).count() == 0
+    assert ledger_streams.posted_by_product_stream(spark, root).count() == 0
+    assert type_counts.deal_type_counts_stream(spark, root).count() == 0
+    _deliver(root, "gl_lines", source, [("all", 1, 0)])
+    _deliver(root, "raw_deal_updates", source, [("all", 1, 0)])
+    con = duck(root)
+    assert diff(ledger_streams.daily_posted_amount_stream(spark, root), con,
+                statement_sql("daily_posted_amount_stream")) is None
+    assert diff(type_counts.deal_type_counts_stream(spark, root), con, statement_sql("deal_type_counts_stream")) is None
