@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,8 +62,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table `name` from `data_dir` and conform it to its declared schema."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), name)
+    """Read table `name` from `data_dir` and conform it to its declared schema.
+
+    A table folder that holds no files yet reads as an empty table of the declared schema; a
+    missing table still fails.
+    """
+    path = table_path(data_dir, name)
+    try:
+        files = spark.read.parquet(path)
+    except AnalysisException:
+        files = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return conform(files, name)
 
 
 class Tables:

@@ -45,3 +45,20 @@ def test_conform_lists_every_problem(spark):
     with pytest.raises(SchemaMismatch) as err:
         conform(df, "subsidiaries")
     assert "SubsidiaryID" in str(err.value) and "missing column Currency" in str(err.value)
+
+
+def test_an_empty_table_folder_reads_as_an_empty_table_and_a_missing_one_fails(spark):
+    import os
+    import tempfile
+
+    from dealgrid.plans import ledger
+    from dealgrid.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(os.path.join(root, "gl_lines.parquet"))
+    spark.createDataFrame([(2, "B/S Holdings", "USD", 0)], SCHEMAS["subsidiaries"]).write.parquet(
+        os.path.join(root, "subsidiaries.parquet"))
+    assert read_table(spark, root, "gl_lines").count() == 0
+    assert ledger.posted_by_txn_type(spark, root).count() == 0
+    with pytest.raises(Exception):
+        read_table(spark, root, "gl_products").count()
