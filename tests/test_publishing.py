@@ -63,3 +63,18 @@ def test_a_failing_result_set_publishes_no_manifest(spark):
     assert not os.path.exists(os.path.join(out, "_manifest"))
     manifest = run_result_sets(spark, {"good": lambda: good}, out + "_ok")
     assert [tuple(r) for r in manifest.collect()] == [("good", 3)]
+
+
+def test_each_publication_is_a_new_version_and_earlier_ones_stay(spark):
+    import glob
+
+    source = _copy(data_dir("sf0.001"))
+    first = pipeline.stage_matrix(spark, source)
+    second = pipeline.stage_matrix(spark, source)
+    base = output_path(spark, "stage_matrix", source).removeprefix("file:")
+    versions = sorted(glob.glob(f"{base}/version=*"))
+    assert len(versions) == 2
+    assert first.inputFiles() != second.inputFiles()
+    assert sorted(spark_rows(first), key=repr) == sorted(spark_rows(second), key=repr)
+    # The table folder read as a whole exposes the versions as a column, newest last in order.
+    assert spark.read.parquet(base).select("version").distinct().count() == 2
