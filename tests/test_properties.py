@@ -172,3 +172,13 @@ def test_identity_groups_match_a_union_find(spark, customer_links, line_links):
     lines = spark.createDataFrame(line_links, "CustomerID string, CVCustomerID bigint")
     got = {r.CustomerCode: (r.group_id, r.group_size, r.cv_ids) for r in customer_identity_groups(lines, customers).collect()}
     assert got == _components(customer_links + line_links)
+
+
+@SLOW
+@given(st.lists(TYPES, min_size=0, max_size=30))
+def test_funnel_usage_keeps_missing_values_as_a_row(spark, values):
+    df = table(spark, "raw_deals", [dict(raw_row(i, None), pipeline=v) for i, v in enumerate(values)])
+    got = {r.pipeline: r.deal_count for r in P.funnel_usage(df, "pipeline").collect()}
+    expected = Counter(None if v is None else v.rstrip(" ") for v in values)
+    assert got == dict(expected)
+    assert sum(got.values()) == len(values)
