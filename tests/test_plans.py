@@ -74,3 +74,14 @@ def test_ledger_pipeline_runs_inside_generated_code(spark):
     assert "isFinalPlan=true" in plan
     for step in ("* HashAggregate", "* BroadcastHashJoin LeftSemi", "* BroadcastHashJoin LeftOuter", "* Filter"):
         assert step in plan, step
+
+
+@pytest.mark.parametrize("name, needed, unused", [
+    ("recent_ledger_lines", "GLLineDescription", "LoadedAt"),
+    ("posted_by_product", "ProductID", "GLDescription"),
+    ("stage_crosstab", "hs_object_id", "dealname"),
+])
+def test_scans_read_only_the_columns_they_use(spark, name, needed, unused):
+    plan = plan_of(build(spark, name))
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema") and needed in line]
+    assert schemas and all(unused not in line for line in schemas), schemas
