@@ -80,3 +80,23 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """
     tiebreak = [F.col(c).asc_nulls_first() for c in df.columns]
     return df.orderBy(*order, *tiebreak).limit(n)
+
+
+def column_names(labels: Sequence[str | None], missing: str = "(none)") -> list[str]:
+    """A column name for each label: the label itself, numbered if an earlier one differs only in case."""
+    names: list[str] = []
+    for label in labels:
+        name, n = label if label is not None else missing, 1
+        while (name if n == 1 else f"{name} ({n})").lower() in {x.lower() for x in names}:
+            n += 1
+        names.append(name if n == 1 else f"{name} ({n})")
+    return names
+
+
+def spread_cells(cells: DataFrame, rows: Sequence[str], column: str, value: str, labels: Sequence[str | None]) -> DataFrame:
+    """One row per combination of `rows` and one column per label, holding the label's `value` or NULL."""
+    picked = [
+        F.max(F.when(F.col(column).eqNullSafe(F.lit(label)), F.col(value))).alias(name)
+        for label, name in zip(labels, column_names(labels), strict=True)
+    ]
+    return cells.groupBy(*rows).agg(*picked)

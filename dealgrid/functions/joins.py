@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dealgrid.sources.storage import file_stamps
+
 # Largest dimension, in estimated bytes after its projection, that a lookup broadcasts to every task.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Results of size checks, keyed by the plan's semantic hash and the exact files it reads, so a
-# dimension read twice in one job (or again in a later job over unchanged files) is checked once.
-_CHECKED: dict[tuple, bool] = {}
-_CHECKED_LIMIT = 1024
+# Results of size checks, by the plan's semantic hash and the stamps of the files it reads: a
+# dimension read twice over unchanged files is measured once, a rewritten one again.
+_MEASURED: dict[tuple, int] = {}
+_MEASURED_LIMIT = 1024
 
 
 def _field_bytes(dtype: T.DataType) -> int:
@@ -29,47 +31,46 @@ def _field_bytes(dtype: T.DataType) -> int:
     if isinstance(dtype, T.DecimalType):
         return 16
     if isinstance(dtype, T.StringType):
-        return 48
+        return 8
     if isinstance(dtype, T.StructType):
         return sum(_field_bytes(f.dataType) for f in dtype.fields)
     return 256
 
 
 def row_bytes(schema: T.StructType) -> int:
-    """A conservative per-row size of a schema in a broadcast hash table (text counted as 48 bytes)."""
+    """A conservative size of a row in a broadcast hash table, without the characters of its texts."""
     return 16 + sum(_field_bytes(f.dataType) for f in schema.fields)
 
 
-def max_broadcast_rows(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> int:
-    return max(max_bytes // row_bytes(df.schema), 0)
-
-
-def _check_key(df: DataFrame, max_rows: int) -> tuple | None:
+def _key(df: DataFrame) -> tuple | None:
     try:
-        return (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+        files = df.inputFiles()
+        return (df.semanticHash(), file_stamps(df.sparkSession, files)) if files else None
     except Exception:
         return None
 
 
-def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` holds at most `max_rows` rows.
+def held_bytes(df: DataFrame) -> int:
+    """Estimated size of `df` as a broadcast hash table: its rows at their width, texts at their real length.
 
-    A plain distributed count: every task counts its own split (Parquet answers from row-group
-    metadata when no filter needs the data), so no single task ever receives the rows, as it would
-    behind a global limit. A table whose files change gets a new check, because the files are part
-    of the remembered key.
+    A plain distributed aggregate: every task measures its own split, so no task receives the rows.
     """
-    if max_rows <= 0:
-        return False
-    key = _check_key(df, max_rows)
-    if key is not None and key in _CHECKED:
-        return _CHECKED[key]
-    bounded = df.count() <= max_rows
+    key = _key(df)
+    if key is not None and key in _MEASURED:
+        return _MEASURED[key]
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    rows, *lengths = df.agg(F.count(F.lit(1)), *[F.sum(F.octet_length(F.col(c))) for c in texts]).first()
+    size = rows * row_bytes(df.schema) + sum(n or 0 for n in lengths)
     if key is not None:
-        if len(_CHECKED) >= _CHECKED_LIMIT:
-            _CHECKED.clear()
-        _CHECKED[key] = bounded
-    return bounded
+        if len(_MEASURED) >= _MEASURED_LIMIT:
+            _MEASURED.clear()
+        _MEASURED[key] = size
+    return size
+
+
+def is_bounded(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when `df` is proven to take at most `max_bytes` in every task."""
+    return max_bytes > 0 and held_bytes(df) <= max_bytes
 
 
 def maybe_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
@@ -78,7 +79,7 @@ def maybe_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) ->
     Without the hint Spark plans a shuffle join, and adaptive execution still converts it to a
     broadcast at run time if the shuffled side turns out small, or splits skewed partitions if not.
     """
-    return F.broadcast(df) if is_bounded(df, max_broadcast_rows(df, max_bytes)) else df
+    return F.broadcast(df) if is_bounded(df, max_bytes) else df
 
 
 def lookup(
@@ -92,23 +93,22 @@ def lookup(
     """Join `fact` to `dim` on equal keys, keeping plain join semantics (a repeated key repeats rows).
 
     `dim`'s column names must differ from `fact`'s. The dimension is broadcast when its size is
-    proven small. Otherwise the join shuffles, and for a left join the fact rows with a NULL key,
-    which can never match, bypass the shuffle so they cannot pile up in one task.
+    proven small. Otherwise the join shuffles, and the fact rows of a left join that lack a key, which
+    can never match, are spread over all tasks.
     """
     cond: Column | None = None
     for fk, dk in zip(fact_keys, dim_keys, strict=True):
         term = fact[fk] == dim[dk]
         cond = term if cond is None else cond & term
-    if is_bounded(dim, max_broadcast_rows(dim, max_bytes)):
+    if is_bounded(dim, max_bytes):
         return fact.join(F.broadcast(dim), cond, how)
     if how != "left":
         return fact.join(dim, cond, how)
-    null_key: Column | None = None
+    # A missing key matches nothing; a part of its own, by the rest of the row, keeps such rows from piling up.
+    missing = F.lit(False)
     for fk in fact_keys:
-        term = F.col(fk).isNull()
-        null_key = term if null_key is None else null_key | term
-    keyed = fact.where(~null_key)
-    joined = keyed.join(dim, [keyed[fk] == dim[dk] for fk, dk in zip(fact_keys, dim_keys, strict=True)], "left")
-    unkeyed = fact.where(null_key)
-    padded = unkeyed.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema.fields])
-    return joined.unionByName(padded)
+        missing = missing | F.col(fk).isNull()
+    spread = fact.withColumn("_spread", F.when(missing, F.pmod(F.hash(*fact.columns), F.lit(1_000_000)) + 1).otherwise(0))
+    matches = [spread[fk] == dim[dk] for fk, dk in zip(fact_keys, dim_keys, strict=True)]
+    keyed = dim.withColumn("_part", F.lit(0))
+    return spread.join(keyed, [*matches, spread["_spread"] == keyed["_part"]], "left").drop("_spread", "_part")

@@ -43,26 +43,12 @@ def dimension_key_audit(tables: dict[str, DataFrame], keys: list[tuple[str, str]
     return out
 
 
-def reference_counts(fact: DataFrame, fact_column: str, dim: DataFrame, dim_column: str, link: str) -> DataFrame:
-    """One row for a link: total lines, NULL references, orphaned references and matched ones.
+def ledger_orphan_audit(gl: DataFrame, products: DataFrame, customers: DataFrame, subs: DataFrame) -> DataFrame:
+    """One row for each link from ledger lines to a dimension: all lines, NULL, orphaned and matched references.
 
-    Each line counts once however many dimension rows share its value.
+    One scan turns each line into its references, which are counted per link and value before they
+    meet the dimensions. A line counts once however many dimension rows share its value.
     """
-    refs = fact.groupBy(_key_expr(fact, fact_column).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
-    known = dim.select(_key_expr(dim, dim_column).alias("_known")).where(F.col("_known").isNotNull()).distinct()
-    flagged = lookup(refs, known.withColumn("_hit", F.lit(True)), ["_ref"], ["_known"], "left")
-    return flagged.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_lines"),
-        F.coalesce(F.sum(F.when(F.col("_ref").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_refs"),
-        F.coalesce(F.sum(F.when(F.col("_ref").isNotNull() & F.col("_hit").isNull(), F.col("_n"))), F.lit(0))
-        .cast("bigint")
-        .alias("orphan_refs"),
-        F.coalesce(F.sum(F.when(F.col("_hit"), F.col("_n"))), F.lit(0)).cast("bigint").alias("matched_refs"),
-    ).select(F.lit(link).alias("link"), "total_lines", "null_refs", "orphan_refs", "matched_refs")
-
-
-def ledger_orphan_audit(gl: DataFrame, products: DataFrame, customers: DataFrame, subs: DataFrame) -> DataFrame:
-    """`reference_counts` of each link from ledger lines to their dimensions."""
     links = [
         ("ProductID->ProductCode", "ProductID", products, "ProductCode"),
         ("CVProductID->CVProductID", "CVProductID", products, "CVProductID"),
@@ -70,8 +56,20 @@ def ledger_orphan_audit(gl: DataFrame, products: DataFrame, customers: DataFrame
         ("CVCustomerID->CVCustomerID", "CVCustomerID", customers, "CVCustomerID"),
         ("SubsidiaryID->SubsidiaryID", "SubsidiaryID", subs, "SubsidiaryID"),
     ]
-    parts = [reference_counts(gl, fc, dim, dc, name) for name, fc, dim, dc in links]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    value = lambda df, column: _key_expr(df, column).cast("string")
+    references = F.array(*[F.struct(F.lit(link).alias("link"), value(gl, column).alias("ref")) for link, column, _, _ in links])
+    counted = gl.select(F.inline(references)).groupBy("link", "ref").agg(F.count(F.lit(1)).alias("n"))
+    known = None
+    for link, _, dim, column in links:
+        values = dim.select(F.lit(link).alias("_link"), value(dim, column).alias("_known")).where("_known is not null").distinct()
+        known = values if known is None else known.unionByName(values)
+    flagged = lookup(counted, known, ["link", "ref"], ["_link", "_known"], "left")
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+    found = flagged.groupBy("link").agg(
+        total(F.lit(True)).alias("total_lines"),
+        total(F.col("ref").isNull()).alias("null_refs"),
+        total(F.col("ref").isNotNull() & F.col("_known").isNull()).alias("orphan_refs"),
+        total(F.col("_known").isNotNull()).alias("matched_refs"),
+    )
+    names = gl.sparkSession.createDataFrame([(link,) for link, *_ in links], "link string")
+    return names.join(found, "link", "left").fillna(0)

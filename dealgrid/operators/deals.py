@@ -34,8 +34,13 @@ def drop_test_deals(deals: DataFrame, rules: PipelineRules = DEFAULT_PIPELINE_RU
     return deals.where(not_test_deal(rules))
 
 
-def attach_parties(deals: DataFrame, contacts: DataFrame, companies: DataFrame) -> DataFrame:
-    """Add ClientName (first, space, last; a missing part is empty) and CompanyName (left lookups)."""
+def attach_parties(deals: DataFrame, contacts: DataFrame | None, companies: DataFrame | None) -> DataFrame:
+    """Add ClientName (first, space, last; a missing part is empty) and CompanyName (left lookups).
+
+    Reports that show neither name pass no tables and get the columns as NULLs.
+    """
+    if contacts is None or companies is None:
+        return deals.withColumns({name: F.lit(None).cast("string") for name in ("ClientName", "CompanyName")})
     people = contacts.select(F.col("ContactID").alias("_contact_id"), "FirstName", "LastName")
     firms = companies.select(F.col("CompanyID").alias("_company_id"), F.col("Name").alias("CompanyName"))
     with_people = lookup(deals, people, ["ContactID"], ["_contact_id"], "left")

@@ -1,11 +1,10 @@
 """Customer identities: customer codes linked through shared CRM customer ids, through chains.
 
 The links form a bipartite graph of codes and CRM ids; an identity is a connected component. The
-components are found with distributed min-label propagation (each code starts labelled by itself,
-labels flow code -> id -> code) plus pointer jumping (a code adopts its label's own label), which
-shortens long chains geometrically. Every round is a few joins and partial aggregates over the
-distinct links, and lineage is cut with a checkpoint each round, so the job's plan stays small
-however many rounds a long chain needs.
+components are found by merging whole groups: each pass joins every group to its smallest neighbour
+and follows chains of such joins to their end, so the passes grow with the logarithm of a chain's
+length. Every pass is a few joins and partial aggregates over the distinct links, and its result is
+checkpointed, so plans stay small.
 """
 
 from __future__ import annotations
@@ -36,29 +35,31 @@ def identity_links(gl: DataFrame, customers: DataFrame, rules: LedgerRules = DEF
     return codes, links
 
 
-def connected_codes(codes: DataFrame, links: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(code, label) where label is the smallest code of the code's component, in text order."""
-    labels = codes.select("code", F.col("code").alias("label")).checkpoint(eager=True)
-    links = links.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        by_id = links.join(labels, "code").groupBy("cv").agg(F.min("label").alias("cv_label"))
-        pulled = links.join(by_id, "cv").groupBy("code").agg(F.min("cv_label").alias("pulled"))
-        stepped = (
-            labels.join(pulled, "code", "left")
-            .select("code", F.col("label").alias("old"), F.least("label", F.coalesce("pulled", "label")).alias("label"))
-            .persist()
-        )
-        parent = stepped.select(F.col("code").alias("_parent"), F.col("label").alias("_grand"))
-        jumped = (
-            stepped.join(parent, stepped["label"] == parent["_parent"], "left")
-            .select("code", "old", F.least("label", F.coalesce("_grand", "label")).alias("label"))
-            .checkpoint(eager=True)
-        )
-        stepped.unpersist()
-        labels = jumped.select("code", "label")
-        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            break
-    return labels
+def _chain_ends(hooks: DataFrame) -> DataFrame:
+    """`hooks` (label, target) with each target followed to the end of its chain, doubling the stride each time."""
+    while True:
+        onward = hooks.select(F.col("label").alias("target"), F.col("target").alias("next"))
+        moved = hooks.join(onward, "target", "left").select("label", F.coalesce("next", "target").alias("target"), "next").checkpoint()
+        hooks = moved.select("label", "target")
+        if moved.where(F.col("next").isNotNull()).isEmpty():
+            return hooks
+
+
+def connected_codes(codes: DataFrame, links: DataFrame) -> DataFrame:
+    """(code, label) where label is the smallest code of the code's component, in text order.
+
+    In each pass every group joins the smallest group it shares an id with, whole groups at a time,
+    until no group has a smaller neighbour. Chains of groups collapse within one pass.
+    """
+    labels = codes.select("code", F.col("code").alias("label")).checkpoint()
+    links = links.checkpoint()
+    while True:
+        labelled = links.join(labels, "code").select("cv", "label").distinct()
+        smallest = labelled.groupBy("cv").agg(F.min("label").alias("target"))
+        hooks = labelled.join(smallest, "cv").groupBy("label").agg(F.min("target").alias("target")).where("target < label").checkpoint()
+        if hooks.isEmpty():
+            return labels
+        labels = labels.join(_chain_ends(hooks), "label", "left").select("code", F.coalesce("target", "label").alias("label")).checkpoint()
 
 
 def customer_identity_groups(gl: DataFrame, customers: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealgrid.functions.expressions import key, key_equals
+from dealgrid.functions.expressions import key, key_equals, spread_cells
 from dealgrid.functions.joins import maybe_broadcast
 from dealgrid.operators.deals import (
     DUE_SOON,
@@ -201,8 +201,8 @@ def funnel_deals(
     deals: DataFrame,
     stages: DataFrame,
     pipelines: DataFrame,
-    contacts: DataFrame,
-    companies: DataFrame,
+    contacts: DataFrame | None,
+    companies: DataFrame | None,
     as_of: AsOf = None,
     rules: PipelineRules = DEFAULT_PIPELINE_RULES,
     placed: DataFrame | None = None,
@@ -237,8 +237,8 @@ def funnel_deals(
 
 def cross_sell_wins(
     deals: DataFrame,
-    contacts: DataFrame,
-    companies: DataFrame,
+    contacts: DataFrame | None,
+    companies: DataFrame | None,
     as_of: AsOf = None,
     rules: PipelineRules = DEFAULT_PIPELINE_RULES,
 ) -> DataFrame:
@@ -291,8 +291,8 @@ def stage_matrix(
     deals: DataFrame,
     stages: DataFrame,
     pipelines: DataFrame,
-    contacts: DataFrame,
-    companies: DataFrame,
+    contacts: DataFrame | None,
+    companies: DataFrame | None,
     as_of: AsOf = None,
     rules: PipelineRules = DEFAULT_PIPELINE_RULES,
 ) -> DataFrame:
@@ -339,17 +339,13 @@ def matrix_report(matrix: DataFrame) -> DataFrame:
     )
 
 
-def matrix_report_wide(report: DataFrame, groups: list[str]) -> DataFrame:
+def matrix_report_wide(report: DataFrame, groups: list[str | None]) -> DataFrame:
     """The report laid out wide: one row per pipeline label, one column per stage group.
 
     `groups` fixes the columns and their order, so the output schema does not depend on the data.
     A NULL cell means the pipeline has no such stage; 0 means the stage is empty.
     """
-    return (
-        report.groupBy("SourcePipeline", "PipelineLabel", "PipelineOrder")
-        .pivot("StageGroup", groups)
-        .agg(F.first("deal_count"))
-    )
+    return spread_cells(report, ["SourcePipeline", "PipelineLabel", "PipelineOrder"], "StageGroup", "deal_count", groups)
 
 
 def matrix_weighted_values(matrix: DataFrame) -> DataFrame:

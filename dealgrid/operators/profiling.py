@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealgrid.functions.expressions import key, top_n
+from dealgrid.functions.expressions import key, spread_cells, top_n
 from dealgrid.functions.joins import maybe_broadcast
 from dealgrid.rules import DEFAULT_PIPELINE_RULES
 
@@ -193,12 +193,15 @@ def funnel_totals_approx(
 def stage_crosstab_wide(
     raw: DataFrame,
     stages: DataFrame,
-    columns: Sequence[str],
+    columns: Sequence[str | None],
     labels: Sequence[str] = DEFAULT_PIPELINE_RULES.long_pipeline_labels,
 ) -> DataFrame:
-    """The cross-tab laid out wide: one column per listed stage label (0 when empty) and the row total."""
+    """The cross-tab laid out wide: one column per listed stage label (0 when empty) and the row total.
+
+    Labels that differ only in case have numbered columns; a missing label has the column `(none)`.
+    """
     cells = stage_crosstab(raw, stages, labels)
-    wide = cells.groupBy("deal_type").pivot("stage_label", list(columns)).agg(F.first("deal_count")).fillna(0)
+    wide = spread_cells(cells, ["deal_type"], "stage_label", "deal_count", columns).fillna(0)
     return wide.join(funnel_totals(raw, stages, labels), "deal_type", "left")
 
 

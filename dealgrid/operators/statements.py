@@ -1,4 +1,4 @@
-"""Plain-SQL statements of what each query computes, kept beside the operators as `sql/<query>.sql`.
+"""Plain-SQL statements of what many queries compute, kept beside the operators as `sql/<query>.sql`.
 
 They are written for DuckDB over the input tables registered under their own names, with the report
 date fixed to 2026-07-01, and serve as an independent second reading of each query: the tests run
@@ -20,12 +20,6 @@ _INCLUDE = re.compile(r"\{(\w+)\}")
 # Report date the statements are pinned to.
 STATEMENT_AS_OF = "2026-07-01"
 
-# Fragments included by other statements; they are not queries on their own.
-_FRAGMENTS = {"deal_measures"}
-_DELIVERED_RULE = (
-    "WHEN d.BACRenewalDate - DATE '2026-07-01' < 0 AND sm.StageName = 'Delivered' THEN 'Past Due - Delivered'"
-)
-
 
 def _text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
@@ -81,22 +75,13 @@ def _read(name: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
-def statement_sql(name: str, _fragments: dict[str, str] | None = None) -> str:
+def statement_sql(name: str) -> str:
     """The statement of query `name` with its includes and rule values expanded."""
-    fragments = _fragments if _fragments is not None else rule_fragments()
-    fragments = {
-        **fragments,
-        "delivered": "",
-        "deal_measures_delivered": "{deal_measures_with_delivered}",
-    }
+    fragments = rule_fragments()
 
     def expand(match: re.Match) -> str:
         key = match.group(1)
-        if key in fragments:
-            return fragments[key]
-        if key == "deal_measures_with_delivered":
-            return _INCLUDE.sub(expand, _read("deal_measures").replace("{delivered}", _DELIVERED_RULE))
-        return _INCLUDE.sub(expand, _read(key))
+        return fragments[key] if key in fragments else _INCLUDE.sub(expand, _read(key))
 
     text = _read(name)
     while _INCLUDE.search(text):
@@ -105,4 +90,4 @@ def statement_sql(name: str, _fragments: dict[str, str] | None = None) -> str:
 
 
 def statement_names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in _FRAGMENTS)
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

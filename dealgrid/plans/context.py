@@ -18,7 +18,9 @@ import os
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from dealgrid.sources.storage import SUCCESS, complete_folders
 
 AS_OF_CONF = "dealgrid.report.asOf"
 AS_OF_ENV = "DEALGRID_AS_OF"
@@ -91,5 +93,20 @@ def fresh_path(spark: SparkSession, job: str, data_dir: str, name: str | None =
     deletes or rewrites an earlier version; readers of the table's folder take the greatest version.
     Old versions stay until an operator removes them.
     """
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}"
+    now = time.time_ns()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 1_000_000_000)) + f"{now % 1_000_000_000:09d}"
     return f"{output_path(spark, job, data_dir, name)}/version={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def published_path(spark: SparkSession, job: str, data_dir: str, name: str | None = None, marker: str = SUCCESS) -> str:
+    """The folder of the newest complete version of a job's table; half-written versions don't count."""
+    base = output_path(spark, job, data_dir, name)
+    versions = complete_folders(spark, base, marker)
+    if not versions:
+        raise FileNotFoundError(f"{base} holds no complete version")
+    return f"{base}/{versions[-1]}"
+
+
+def read_published(spark: SparkSession, job: str, data_dir: str, name: str | None = None) -> DataFrame:
+    """The newest complete version of a job's table."""
+    return spark.read.parquet(published_path(spark, job, data_dir, name))

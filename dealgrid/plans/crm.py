@@ -195,7 +195,6 @@ def stage_crosstab_wide(spark: SparkSession, data_dir: str) -> DataFrame:
         r.stage_label
         for r in stages.where(F.rtrim("pipeline_label").isin(list(labels)))
         .select(F.rtrim("stage_label").alias("stage_label"))
-        .where(F.col("stage_label").isNotNull())
         .distinct()
         .orderBy("stage_label")
         .collect()

@@ -9,7 +9,7 @@ from dealgrid.operators import audits as A
 from dealgrid.operators import identity as I
 from dealgrid.operators import model as ML
 from dealgrid.operators import upsert as U
-from dealgrid.plans.context import ensure_checkpoint_dir, fresh_path
+from dealgrid.plans.context import ensure_checkpoint_dir, fresh_path, read_published
 from dealgrid.sources.ingest import ingest
 from dealgrid.sources.tables import Tables, table_path
 
@@ -33,9 +33,9 @@ def raw_deal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     same rows.
     """
     t = Tables(spark, data_dir)
-    out = fresh_path(spark, "raw_deal_upsert", data_dir)
-    U.raw_deal_upsert(t["raw_deals"], t["raw_deal_updates"]).write.parquet(out)
-    return spark.read.parquet(out)
+    merged = U.raw_deal_upsert(t["raw_deals"], t["raw_deal_updates"])
+    merged.write.parquet(fresh_path(spark, "raw_deal_upsert", data_dir))
+    return read_published(spark, "raw_deal_upsert", data_dir)
 
 
 # Key columns audited for missing and repeated values, as (table, column).

@@ -13,7 +13,7 @@ from dealgrid.operators import deals as D
 from dealgrid.operators import matrix as M
 from dealgrid.operators import stages as S
 from dealgrid.operators import velocity as V
-from dealgrid.plans.context import fresh_path, report_as_of
+from dealgrid.plans.context import fresh_path, read_published, report_as_of
 from dealgrid.rules import DEFAULT_PIPELINE_RULES
 from dealgrid.sources.tables import Tables
 
@@ -111,14 +111,19 @@ def build_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _counted_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matrix without contact and company names, for reports that only count and sum deals."""
+    t = Tables(spark, data_dir)
+    return M.stage_matrix(t["crm_deals"], t["deal_stages"], t["deal_pipelines"], None, None, report_as_of(spark))
+
+
 def stage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the matrix, publish it as a new version of the matrix table, and read that version back.
 
     The new version replaces the previous one whole for readers; nothing earlier is rewritten.
     """
-    path = fresh_path(spark, "stage_matrix", data_dir)
-    build_matrix(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    build_matrix(spark, data_dir).write.parquet(fresh_path(spark, "stage_matrix", data_dir))
+    return read_published(spark, "stage_matrix", data_dir)
 
 
 def publish_matrix_view(spark: SparkSession, data_dir: str, name: str = "stage_matrix_view") -> DataFrame:
@@ -128,12 +133,12 @@ def publish_matrix_view(spark: SparkSession, data_dir: str, name: str = "stage_m
 
 def matrix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of the report's cross-tab: distinct deals per pipeline label and stage group."""
-    return M.matrix_report(build_matrix(spark, data_dir))
+    return M.matrix_report(_counted_matrix(spark, data_dir))
 
 
 def matrix_weighted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted pipeline value and expected fee revenue per pipeline label and stage group."""
-    return M.matrix_weighted_values(build_matrix(spark, data_dir))
+    return M.matrix_weighted_values(_counted_matrix(spark, data_dir))
 
 
 def renewals_due(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +146,7 @@ def renewals_due(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.renewals_due(build_matrix(spark, data_dir))
 
 
-def stage_group_columns(spark: SparkSession, data_dir: str) -> list[str]:
+def stage_group_columns(spark: SparkSession, data_dir: str) -> list[str | None]:
     """The report's stage-group columns in order: by group order, then name for unknown groups.
 
     Read from the stage map, which is bounded by the stage catalog, never by the deal data.
@@ -153,7 +158,7 @@ def stage_group_columns(spark: SparkSession, data_dir: str) -> list[str]:
         .orderBy("StageGroupOrder", "StageGroup")
         .collect()
     )
-    names = [g.StageGroup for g in groups if g.StageGroup is not None]
+    names = list(dict.fromkeys(g.StageGroup for g in groups))
     if DEFAULT_PIPELINE_RULES.cross_sell_group_name not in names:
         names.append(DEFAULT_PIPELINE_RULES.cross_sell_group_name)
     return names
@@ -161,7 +166,7 @@ def stage_group_columns(spark: SparkSession, data_dir: str) -> list[str]:
 
 def matrix_report_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report cross-tab laid out wide: a row per pipeline label, a column per stage group."""
-    report = M.matrix_report(build_matrix(spark, data_dir))
+    report = M.matrix_report(_counted_matrix(spark, data_dir))
     return M.matrix_report_wide(report, stage_group_columns(spark, data_dir)).orderBy(
         "PipelineOrder", "SourcePipeline", "PipelineLabel"
     )

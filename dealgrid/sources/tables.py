@@ -56,6 +56,47 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*out)
 
 
+def lacking_columns(spark: SparkSession, files: list[str], columns: list[str]) -> list[tuple[str, str]]:
+    """(file, column) for each of `columns` that a Parquet file lacks; the footers are read on the executors.
+
+    Spark takes a folder's columns from one of its files and reads a column that another file lacks
+    as NULL, so every file must be asked.
+    """
+
+    def ask(batches):
+        import pandas as pd
+        import pyarrow as pa
+        from pyarrow import fs, parquet
+
+        for batch in batches:
+            rows = []
+            for path in batch["path"]:
+                try:
+                    store, name = fs.FileSystem.from_uri(path)
+                except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+                    rows.append((path, None))  # a store that only Spark reads
+                    continue
+                with store.open_input_file(name) as file:
+                    found = parquet.read_schema(file).names
+                rows += [(path, column) for column in columns if column not in found]
+            yield pd.DataFrame(rows, columns=["path", "column"])
+
+    paths = spark.createDataFrame([(file,) for file in files], "path string").repartition(min(len(files), 200))
+    answers = [tuple(row) for row in paths.mapInPandas(ask, "path string, column string").collect()]
+    unread = [path for path, column in answers if column is None]
+    asked = [(path, column) for path in unread for column in columns if column not in spark.read.parquet(path).columns]
+    return sorted([answer for answer in answers if answer[1] is not None] + asked)
+
+
+def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files at `path`, after checking that each holds every declared column of table `name`."""
+    found = spark.read.parquet(path)
+    files = found.inputFiles()
+    if len(files) > 1 and (lacking := lacking_columns(spark, files, SCHEMAS[name].names)):
+        raise SchemaMismatch(f"table {name}: " + "; ".join(f"{file} lacks column {column}" for file, column in lacking[:20]))
+    return found
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table `name` under `data_dir`: `<name>.parquet` (a file or a folder of files)."""
     return os.path.join(data_dir, f"{name}.parquet")
@@ -69,7 +110,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     path = table_path(data_dir, name)
     try:
-        files = spark.read.parquet(path)
+        files = read_files(spark, path, name)
     except AnalysisException:
         files = spark.read.schema(SCHEMAS[name]).parquet(path)
     return conform(files, name)

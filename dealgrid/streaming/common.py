@@ -14,6 +14,7 @@ batches after it (the log is partitioned by batch id, so older batches are prune
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -22,14 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from dealgrid.sources.storage import complete_folders
 from dealgrid.sources.schemas import SCHEMAS
-from dealgrid.sources.tables import conform, table_path
+from dealgrid.sources.tables import conform, read_files, table_path
 
 # State store for deduplication and aggregation state: RocksDB keeps state on local disk and
 # snapshots it to the checkpoint, so state far larger than executor memory is fine.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BATCH_COLUMN = "stream_batch"
-SNAPSHOT_COLUMN = "snapshot"
 SNAPSHOTS = "_snapshots"
 MAX_FILES_CONF = "dealgrid.stream.maxFilesPerTrigger"
 DEFAULT_MAX_FILES = 1000
@@ -60,7 +61,7 @@ def file_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_tr
     """
     path = table_path(data_dir, table)
     try:
-        schema = spark.read.parquet(path).schema
+        schema = read_files(spark, path, table).schema
     except AnalysisException:
         # Nothing delivered yet: stream under the declared schema until the first files arrive.
         schema = SCHEMAS[table]
@@ -93,12 +94,12 @@ def _with(schema: StructType, column: str) -> StructType:
 
 
 def _latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame | None, int]:
-    """(rows of the newest snapshot, the batch id it covers), or (None, -1) without a snapshot."""
-    snapshots = read_or_empty(spark, f"{path}/{SNAPSHOTS}", _with(schema, SNAPSHOT_COLUMN))
-    newest = snapshots.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
-    if newest is None:
+    """(rows of the newest complete snapshot, the batch id it covers), or (None, -1) without one."""
+    names = complete_folders(spark, f"{path}/{SNAPSHOTS}")
+    if not names:
         return None, -1
-    return snapshots.where(F.col(SNAPSHOT_COLUMN) == newest).drop(SNAPSHOT_COLUMN), int(newest)
+    covered, name = max((int(name.split("-")[1]), name) for name in names)
+    return spark.read.schema(schema).parquet(f"{path}/{SNAPSHOTS}/{name}"), covered
 
 
 def _log_since(spark: SparkSession, path: str, schema: StructType, after: int) -> DataFrame:
@@ -122,9 +123,8 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: Str
 def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, after_batches: int | None = None) -> bool:
     """Snapshot the current table once at least `after_batches` batches followed the last snapshot.
 
-    The snapshot goes to a new folder named by the newest batch it covers; if that folder already
-    exists (a snapshot written before a restart), it is kept and nothing is written. Returns
-    whether a snapshot was written.
+    Every snapshot goes to a new folder, named by the newest batch it covers; one that was only half
+    written before a restart is ignored and written anew. Returns whether a snapshot was written.
     """
     if after_batches is None:
         after_batches = int(spark.conf.get(COMPACT_CONF, None) or DEFAULT_COMPACT_AFTER)
@@ -133,10 +133,7 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: StructT
     stats = pending.agg(F.count(F.lit(1)).alias("n"), F.max(BATCH_COLUMN).alias("top")).first()
     if stats["n"] < after_batches or stats["top"] is None:
         return False
-    try:
-        latest_rows(spark, path, keys, schema).write.parquet(f"{path}/{SNAPSHOTS}/{SNAPSHOT_COLUMN}={stats['top']}")
-    except AnalysisException:
-        return False
+    latest_rows(spark, path, keys, schema).write.parquet(f"{path}/{SNAPSHOTS}/upto-{stats['top']}-{uuid.uuid4().hex[:8]}")
     return True
 
 

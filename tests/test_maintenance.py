@@ -80,6 +80,21 @@ def test_identity_groups_follow_long_chains(spark):
     assert got["LONE"] == ("LONE", 1, 0)
 
 
+def test_identity_groups_when_the_smallest_code_ends_a_long_chain(spark):
+    from dealgrid.operators.identity import connected_codes
+
+    # Made-up chain of 1,000 codes in random order, its smallest code at the very end.
+    import random
+
+    order = list(range(1, 1000))
+    random.Random(5).shuffle(order)
+    names = [f"C{i:04d}" for i in [*order, 0]]
+    links = [(name, i + side) for i, name in enumerate(names) for side in (0, 1)]
+    codes = spark.createDataFrame([(name,) for name in names], "code string")
+    got = connected_codes(codes, spark.createDataFrame(links, "code string, cv bigint"))
+    assert got.count() == 1000 and [r.label for r in got.select("label").distinct().collect()] == ["C0000"]
+
+
 def test_win_model_quality_on_holdout(spark):
     deals = spark.read.parquet(os.path.join(data_dir("sf0.1"), "crm_deals.parquet"))
     fitted = ML.fit_win_model(deals)

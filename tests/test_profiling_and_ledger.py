@@ -15,8 +15,10 @@ from jobs import JOBS
 
 from pyspark.sql import functions as F
 
+from dealgrid.functions.expressions import column_names
 from dealgrid.operators import ledger as L
 from dealgrid.operators import profiling as P
+from dealgrid.plans.pipeline import stage_group_columns
 
 
 def raw(hs_id, stage, pipeline="p", cv=None, won=None):
@@ -64,6 +66,15 @@ def test_crosstab_counts_distinct_deals_per_cell(spark):
     assert [tuple(r) for r in wide] == [("Advisory Hours", 1, 2, 0, 2)]
 
 
+def test_wide_crosstab_separates_case_and_missing_labels(spark):
+    deals = table(spark, "raw_deals", [raw(1, "a"), raw(2, "b"), raw(3, "b"), raw(4, "c")])
+    stages = table(spark, "deal_stages", [st("a", "Advisory Hours", "Talk"), st("b", "Advisory Hours", "talk"),
+                                          st("c", "Advisory Hours", None)])
+    wide = P.stage_crosstab_wide(deals, stages, ["Talk", "talk", None])
+    assert wide.columns == ["deal_type", "Talk", "talk (2)", "(none)", "total_deals"]
+    assert [tuple(r) for r in wide.collect()] == [("Advisory Hours", 1, 2, 1, 4)]
+
+
 def sub(sid, name):
     return {"SubsidiaryID": sid, "SubsidiaryName": name, "Currency": "USD", "IsElimination": 0}
 
@@ -96,6 +107,22 @@ def test_posted_by_product_doubles_shared_codes_and_groups_unmatched(spark):
                    None: (2, Decimal("3.00"))}
 
 
+def test_category_and_exception_summaries_on_hand_made_lines(spark):
+    rules = L.DEFAULT_LEDGER_RULES
+    sale = rules.sales_transaction_types[0]
+    inside = {"ProductSubCategoryName": rules.target_subcategory}
+    products = table(spark, "gl_products", [
+        product(1, "P-1", "Alpha") | inside, product(2, "P-2", f"The {rules.summit_name_substring} 2025"), product(3, "P-3", "Gamma")])
+    sold = lambda i, pid, amount, kind=sale, posted=1, day=1: line(i, 1, "x", amount, posted, dt.date(2025, 1, day)) | {
+        "CVProductID": pid, "SourceTransactionTypeID": kind}
+    gl = table(spark, "gl_lines", [sold(1, 1, "10.00", day=3), sold(2, 1, "-4.00", day=9), sold(3, 1, "7.00", "Journal"),
+                                   sold(4, 2, "100.00"), sold(5, 3, "1.00"), sold(6, 1, "2.00", posted=0, day=1)])
+    by_product = [r.asDict() for r in L.category_sales_by_product(gl, products).collect()]
+    assert [(r["ProductName"], r["line_count"], r["total_amount"]) for r in by_product] == [("Alpha", 3, Decimal("8.00"))]
+    summit = [r.asDict() for r in L.exception_sales_summary(gl, products).collect()]
+    assert [(r["line_count"], r["total_amount"]) for r in summit] == [(1, Decimal("100.00"))]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_top_n_reports_keep_the_latest_dates(spark, folder):
     """Only the multiset of ordering values is fixed at a tie; every row must be an eligible row."""
@@ -150,15 +177,17 @@ def test_wide_layouts_agree_with_the_long_cells(spark):
         assert max(v for k, v in values.items() if k not in ("deal_type", "total_deals")) <= row.total_deals
     report = {(r.SourcePipeline, r.PipelineLabel, r.StageGroup): r.deal_count
               for r in JOBS["matrix_report"](spark, folder).collect()}
+    groups = stage_group_columns(spark, folder)
+    named = dict(zip(groups, column_names(groups)))
     for row in JOBS["matrix_report_wide"](spark, folder).collect():
         values = row.asDict()
         for (source, label, group), count in report.items():
             if (source, label) == (row.SourcePipeline, row.PipelineLabel):
-                assert values[group] == count
+                assert values[named[group]] == count
 
 
 def test_lookups_give_the_same_rows_broadcast_or_shuffled(spark):
-    """A dimension too large to broadcast takes the shuffle path, with NULL keys kept apart."""
+    """A dimension too large to broadcast takes the shuffle path, with NULL keys spread out."""
     from dealgrid.functions import joins
 
     folder = data_dir("odd")
@@ -167,7 +196,7 @@ def test_lookups_give_the_same_rows_broadcast_or_shuffled(spark):
         F.col("CustomerCode").alias("_code"), "CustomerName")
     broadcast = joins.lookup(gl, dim, ["CustomerID"], ["_code"], "left")
     shuffled = joins.lookup(gl, dim, ["CustomerID"], ["_code"], "left", max_bytes=0)
-    # Spark may still broadcast on its own size estimate; the NULL keys take their own branch.
-    assert "Union" in shuffled._jdf.queryExecution().sparkPlan().toString()
+    # The lines are read once, however large the dimension.
+    assert shuffled._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 2
     assert Counter(spark_rows(broadcast)) == Counter(spark_rows(shuffled))
     assert shuffled.count() >= gl.count()

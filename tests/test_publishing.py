@@ -10,7 +10,7 @@ from comparison import spark_rows
 from conftest import data_dir
 
 from dealgrid.plans import pipeline
-from dealgrid.plans.context import output_path
+from dealgrid.plans.context import output_path, read_published
 from dealgrid.plans.runs import run_result_sets
 from dealgrid.sources.tables import SchemaMismatch
 
@@ -78,3 +78,37 @@ def test_each_publication_is_a_new_version_and_earlier_ones_stay(spark):
     assert sorted(spark_rows(first), key=repr) == sorted(spark_rows(second), key=repr)
     # The table folder read as a whole exposes the versions as a column, newest last in order.
     assert spark.read.parquet(base).select("version").distinct().count() == 2
+    assert read_published(spark, "stage_matrix", source).count() == first.count()
+
+
+def test_readers_skip_a_version_that_broke_off(spark):
+    source = _copy(data_dir("sf0.001"))
+    rows = pipeline.stage_matrix(spark, source).count()
+    base = output_path(spark, "stage_matrix", source).removeprefix("file:")
+    broken = f"{base}/version=99990101T000000000000000-broken"
+    spark.range(3).write.parquet(broken)
+    os.rename(f"{broken}/_SUCCESS", f"{broken}/_unfinished")
+    assert read_published(spark, "stage_matrix", source).count() == rows
+
+
+@pytest.mark.parametrize("lacking_file", ["part-a", "part-z"])
+def test_every_file_must_hold_the_declared_columns(spark, lacking_file):
+    from dealgrid.plans import maintenance
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = pq.read_table(os.path.join(data_dir("sf0.001"), "gl_lines.parquet"))
+    folder = os.path.join(root, "gl_lines.parquet")
+    os.makedirs(folder)
+    pq.write_table(lines, os.path.join(folder, "part-m.parquet"))
+    pq.write_table(lines.drop_columns(["CustomerID"]), os.path.join(folder, f"{lacking_file}.parquet"))
+    with pytest.raises(SchemaMismatch, match="CustomerID"):
+        maintenance.ledger_line_ingest(spark, root)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_wide_layouts_can_be_written(spark, folder, tmp_path):
+    from dealgrid.plans import crm
+
+    for name, job in (("report", pipeline.matrix_report_wide), ("crosstab", crm.stage_crosstab_wide)):
+        job(spark, data_dir(folder)).write.parquet(str(tmp_path / name))
+        assert spark.read.parquet(str(tmp_path / name)).count() > 0

@@ -10,7 +10,7 @@ from comparison import diff, duck, spark_rows
 from conftest import data_dir
 
 from dealgrid.operators.statements import statement_sql
-from dealgrid.plans import maintenance
+from dealgrid.plans import ledger, maintenance
 from dealgrid.streaming import deal_updates, ledger_streams, type_counts
 
 STATIC = ["subsidiaries", "gl_products", "raw_deals"]
@@ -35,6 +35,10 @@ def _deliver(root: str, table: str, source: str, parts: list[tuple[str, int, int
         pq.write_table(chosen, os.path.join(folder, f"{name}.parquet"))
 
 
+def _rows(df) -> list:
+    return sorted(spark_rows(df), key=repr)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_ledger_streams_resume_without_double_counting(spark, folder):
     source = data_dir(folder)
@@ -48,7 +52,7 @@ def test_ledger_streams_resume_without_double_counting(spark, folder):
     by_product = ledger_streams.posted_by_product_stream(spark, root)
     con = duck(root)
     assert diff(daily, con, statement_sql("daily_posted_amount_stream")) is None
-    assert diff(by_product, con, statement_sql("posted_by_product_stream")) is None
+    assert _rows(by_product) == _rows(ledger.posted_by_product(spark, root))
     late = ledger_streams.late_lines(spark, root)
     assert late.count() == late.select("GLLineID").distinct().count() > 0
 
@@ -85,7 +89,7 @@ def test_backlog_is_split_into_small_batches(spark):
     finally:
         spark.conf.unset(MAX_FILES_CONF)
     con = duck(root)
-    assert diff(by_product, con, statement_sql("posted_by_product_stream")) is None
+    assert _rows(by_product) == _rows(ledger.posted_by_product(spark, root))
     assert diff(daily, con, statement_sql("daily_posted_amount_stream")) is None
     assert diff(counts, con, statement_sql("deal_type_counts_stream")) is None
     assert diff(current, con, statement_sql("deal_update_stream")) is None
@@ -114,12 +118,36 @@ def test_compacted_change_logs_read_the_same(spark):
         spark.conf.unset(COMPACT_CONF)
     for job in ("posted_by_product_stream", "deal_update_stream"):
         base = output_path(spark, job, root).removeprefix("file:")
-        assert len(glob.glob(f"{base}/_snapshots/snapshot=*")) == 2, job
+        assert len(glob.glob(f"{base}/_snapshots/upto-*")) == 2, job
     con = duck(root)
-    assert diff(by_product, con, statement_sql("posted_by_product_stream")) is None
+    assert _rows(by_product) == _rows(ledger.posted_by_product(spark, root))
     assert diff(current, con, statement_sql("deal_update_stream")) is None
 
 
+def test_half_written_snapshots_are_ignored_and_written_anew(spark):
+    import glob
+
+    from dealgrid.plans.context import output_path
+    from dealgrid.streaming.common import COMPACT_CONF
+
+    source = data_dir("sf0.001")
+    root = _landing(source)
+    _deliver(root, "raw_deal_updates", source, [("u0", 2, 0)])
+    full = _rows(deal_updates.deal_update_stream(spark, root))
+    base = output_path(spark, "deal_update_stream", root).removeprefix("file:")
+    # A snapshot that broke off: some rows, but no mark of success.
+    half = f"{base}/_snapshots/upto-0-half"
+    deal_updates.deal_update_stream(spark, root).limit(5).coalesce(1).write.parquet(half)
+    os.rename(f"{half}/_SUCCESS", f"{half}/_unfinished")
+    assert _rows(deal_updates.deal_update_stream(spark, root)) == full
+    spark.conf.set(COMPACT_CONF, "1")
+    try:
+        assert _rows(deal_updates.deal_update_stream(spark, root)) == full
+    finally:
+        spark.conf.unset(COMPACT_CONF)
+    assert len(glob.glob(f"{base}/_snapshots/upto-*/_SUCCESS")) == 1
+
+
 def test_streams_before_the_first_delivery_return_empty_tables(spark):
     """An empty landing folder gives empty results, and the first delivery is then picked up."""
     source = data_dir("sf0.001")
