@@ -12,17 +12,17 @@ from __future__ import annotations
 import argparse
 import sys
 
-from dealgrid.plans import crm, ledger, maintenance, pipeline
+from dealgrid.plans import clients, crm, ledger, maintenance, pipeline
 from dealgrid.streaming import deal_updates, ledger_streams, type_counts
 
 
 def jobs() -> dict:
     """Every job by name: the public functions of the job modules that take (spark, data_dir)."""
     found = {}
-    for module in (pipeline, crm, ledger, maintenance):
+    for module in (pipeline, crm, ledger, maintenance, clients):
         for name, obj in vars(module).items():
             if callable(obj) and getattr(obj, "__module__", "") == module.__name__ and not name.startswith("_"):
-                if name not in ("build_matrix", "stage_group_columns"):
+                if name not in ("build_matrix", "counted_matrix", "stage_group_columns"):
                     found[name] = obj
     found["deal_type_counts_stream"] = type_counts.deal_type_counts_stream
     found["deal_update_stream"] = deal_updates.deal_update_stream

@@ -21,17 +21,17 @@ AsOf = dt.date | str | None
 DUE_SOON = "Within 90 Days"
 
 
-def not_test_deal(rules: PipelineRules = DEFAULT_PIPELINE_RULES) -> Column:
-    """True for a named deal whose name holds none of the test markers (case-sensitive)."""
-    name = F.col("DealName")
+def not_test_deal(rules: PipelineRules = DEFAULT_PIPELINE_RULES, ignore_case: bool = False) -> Column:
+    """True for a named deal whose name holds none of the test markers."""
+    name = F.lower("DealName") if ignore_case else F.col("DealName")
     cond = name.isNotNull()
     for marker in rules.test_deal_substrings:
-        cond = cond & ~name.contains(marker)
+        cond = cond & ~name.contains(marker.lower() if ignore_case else marker)
     return cond
 
 
-def drop_test_deals(deals: DataFrame, rules: PipelineRules = DEFAULT_PIPELINE_RULES) -> DataFrame:
-    return deals.where(not_test_deal(rules))
+def drop_test_deals(deals: DataFrame, rules: PipelineRules = DEFAULT_PIPELINE_RULES, ignore_case: bool = False) -> DataFrame:
+    return deals.where(not_test_deal(rules, ignore_case))
 
 
 def attach_parties(deals: DataFrame, contacts: DataFrame | None, companies: DataFrame | None) -> DataFrame:

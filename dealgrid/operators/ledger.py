@@ -16,7 +16,7 @@ shuffle, so the house-account customer or a popular product cannot overload one
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealgrid.functions.expressions import contains_any, key, like_any, top_n
@@ -136,15 +136,44 @@ def posted_by_product(gl: DataFrame, subs: DataFrame, products: DataFrame, rules
     )
 
 
+def summit_products(products: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:
+    """The products by whose name or code the summit is booked, in whatever subsidiary."""
+    return products.where(
+        contains_any("ProductName", rules.exception_name_substrings)
+        | contains_any("ProductCode", rules.exception_code_substrings)
+    )
+
+
+def advisory_lines(gl: DataFrame, subs: DataFrame, products: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:
+    """Posted lines of the whole advisory business, each once; `by_subsidiary` is false for the summit booked elsewhere."""
+    lines = posted(gl.select("GLLineID", "GLDate", "Amount", "CustomerID", "SubsidiaryID", "IsGLPosting", key("ProductID").alias("_line_product")))
+    scope = in_scope_subsidiaries(subs, rules).select(F.col("SubsidiaryID").alias("_sub_key")).distinct()
+    summit = summit_products(products, rules).select(key("ProductCode").alias("_product_key")).distinct()
+    marked = lookup(lookup(lines, scope, ["SubsidiaryID"], ["_sub_key"]), summit, ["_line_product"], ["_product_key"])
+    ours = marked.where(F.col("_sub_key").isNotNull() | F.col("_product_key").isNotNull())
+    return ours.select("GLLineID", "GLDate", "Amount", "CustomerID", F.col("_sub_key").isNotNull().alias("by_subsidiary")).dropDuplicates(["GLLineID"])
+
+
+def advisory_revenue_by_month(lines: DataFrame) -> DataFrame:
+    """Monthly amounts of `advisory_lines`: by subsidiary, by product only, both, and the year so far."""
+    money = "decimal(28,2)"
+    part = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("Amount"))), F.lit(0)).cast(money)
+    months = lines.groupBy(F.date_format("GLDate", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        part(F.col("by_subsidiary")).alias("subsidiary_amount"),
+        part(~F.col("by_subsidiary")).alias("summit_amount"),
+    )
+    total = (F.col("subsidiary_amount") + F.col("summit_amount")).cast(money)
+    year = Window.partitionBy(F.substring("month", 1, 4)).orderBy("month")
+    return months.withColumn("total_amount", total).withColumn("year_to_date", F.sum("total_amount").over(year).cast(money))
+
+
 def exception_product_lines(
     gl: DataFrame, products: DataFrame, subs: DataFrame, n: int = 50, rules: LedgerRules = DEFAULT_LEDGER_RULES
 ) -> DataFrame:
     """The `n` latest posted lines of the summit product in any subsidiary."""
     lines = posted(gl.select("GLDate", "GLDescription", "GLLineDescription", "Amount", "ProductID", "SubsidiaryID", "IsGLPosting"))
-    summit = products.where(
-        contains_any("ProductName", rules.exception_name_substrings)
-        | contains_any("ProductCode", rules.exception_code_substrings)
-    )
+    summit = summit_products(products, rules)
     joined = latest_first(_join_products_by_code(lines, summit, "inner", "ProductName"), n)
     names = subs.select(F.col("SubsidiaryID").alias("_sub_key"), "SubsidiaryName")
     with_sub = lookup(joined, names, ["SubsidiaryID"], ["_sub_key"], "left").drop("_sub_key")
@@ -247,13 +276,12 @@ def posting_breakdown(gl: DataFrame, products: DataFrame, rules: LedgerRules = D
 def customer_id_probe(
     gl: DataFrame, products: DataFrame, customers: DataFrame, n: int = 5, rules: LedgerRules = DEFAULT_LEDGER_RULES
 ) -> DataFrame:
-    """A few in-category lines with a customer id, with the customer row of that id (left lookup)."""
+    """Any few in-category lines with a customer id, with the customer row of that id (left lookup)."""
     lines = gl.select("CVProductID", "CVCustomerID").where(F.col("CVCustomerID").isNotNull())
-    joined = top_n(_join_products_by_id(lines, category_products(products, rules)), n, [])
+    joined = _join_products_by_id(lines, category_products(products, rules)).limit(n)
     dim = customers.select(F.col("CVCustomerID").alias("dim_CVCustomerID"), "CustomerName")
     named = lookup(joined, dim, ["CVCustomerID"], ["dim_CVCustomerID"], "left")
-    out = named.select("CVCustomerID", "dim_CVCustomerID", "CustomerName")
-    return top_n(out, n, [])
+    return named.select("CVCustomerID", "dim_CVCustomerID", "CustomerName").limit(n)
 
 
 def late_ledger_lines(gl: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:

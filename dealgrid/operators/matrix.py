@@ -320,10 +320,10 @@ def publish_matrix_view(spark: SparkSession, matrix: DataFrame, name: str = "sta
 def matrix_report(matrix: DataFrame) -> DataFrame:
     """Distinct deals per (source, pipeline label, stage group): the cells of the report cross-tab.
 
-    A cell holding only placeholders counts 0. PipelineOrder is the smallest known order of the
+    Labels that differ only in trailing spaces are one. A cell holding only placeholders counts 0. PipelineOrder is the smallest known order of the
     pipeline label across the whole matrix, so every cell of a report row sorts together.
     """
-    cells = matrix.groupBy("SourcePipeline", "PipelineLabel", "StageGroup").agg(
+    cells = matrix.groupBy("SourcePipeline", key("PipelineLabel").alias("PipelineLabel"), "StageGroup").agg(
         F.countDistinct("DealID").alias("deal_count"),
         F.min("StageGroupOrder").alias("StageGroupOrder"),
         F.min("PipelineOrder").alias("_cell_order"),

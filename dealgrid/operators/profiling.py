@@ -39,9 +39,9 @@ def funnel_usage(df: DataFrame, column: str) -> DataFrame:
 
 
 def funnel_catalog(stages: DataFrame) -> DataFrame:
-    """Distinct (pipeline_id, pipeline_label) pairs of the stage export, by label."""
+    """Distinct (pipeline_id, pipeline_label) pairs of the stage export without trailing spaces, by label."""
     return (
-        stages.select("pipeline_id", "pipeline_label")
+        stages.select(key("pipeline_id").alias("pipeline_id"), key("pipeline_label").alias("pipeline_label"))
         .distinct()
         .orderBy(F.col("pipeline_label").asc_nulls_first(), F.col("pipeline_id").asc_nulls_first())
     )

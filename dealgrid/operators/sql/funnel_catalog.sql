@@ -1,2 +1,2 @@
 -- Distinct pipelines of the stage export, by label.
-SELECT DISTINCT pipeline_id, pipeline_label FROM deal_stages ORDER BY pipeline_label
+SELECT DISTINCT rtrim(pipeline_id) AS pipeline_id, rtrim(pipeline_label) AS pipeline_label FROM deal_stages ORDER BY pipeline_label

@@ -8,12 +8,15 @@ relabelling, lost-stage or test-deal filter; text compares with trailing spaces
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealgrid.operators import profiling as P
 from dealgrid.plans.context import fresh_path
 from dealgrid.plans.runs import run_result_sets
+from dealgrid.rules import DEFAULT_PIPELINE_RULES as RULES
 from dealgrid.sources.tables import Tables
 
 
@@ -57,9 +60,9 @@ def sample_deals_silver(spark: SparkSession, data_dir: str, n: int = 20) -> Data
     return P.sample_rows(Tables(spark, data_dir)["crm_deals"], ["DealStage", "Pipeline", "DealName"], "Pipeline", n)
 
 
-def stage_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_catalog(spark: SparkSession, data_dir: str, labels: Sequence[str] = RULES.long_pipeline_labels) -> DataFrame:
     """Stages of the advisory pipelines named by their long labels, by pipeline then order."""
-    return P.stage_catalog(Tables(spark, data_dir)["deal_stages"])
+    return P.stage_catalog(Tables(spark, data_dir)["deal_stages"], labels)
 
 
 def stage_join_preview(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
@@ -90,28 +93,28 @@ def closed_won_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.closed_won_counts(Tables(spark, data_dir)["raw_deals"])
 
 
-def stage_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_crosstab(spark: SparkSession, data_dir: str, labels: Sequence[str] = RULES.long_pipeline_labels) -> DataFrame:
     """The central cross-tab: distinct raw deals per long pipeline label and stage label."""
     t = Tables(spark, data_dir)
-    return P.stage_crosstab(t["raw_deals"], t["deal_stages"])
+    return P.stage_crosstab(t["raw_deals"], t["deal_stages"], labels)
 
 
-def funnel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_totals(spark: SparkSession, data_dir: str, labels: Sequence[str] = RULES.long_pipeline_labels) -> DataFrame:
     """The cross-tab's row totals: distinct raw deals per long pipeline label."""
     t = Tables(spark, data_dir)
-    return P.funnel_totals(t["raw_deals"], t["deal_stages"])
+    return P.funnel_totals(t["raw_deals"], t["deal_stages"], labels)
 
 
-def stage_crosstab_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_crosstab_approx(spark: SparkSession, data_dir: str, labels: Sequence[str] = RULES.long_pipeline_labels) -> DataFrame:
     """The cross-tab with HyperLogLog distinct counts, for raw extracts too large to count exactly."""
     t = Tables(spark, data_dir)
-    return P.stage_crosstab_approx(t["raw_deals"], t["deal_stages"])
+    return P.stage_crosstab_approx(t["raw_deals"], t["deal_stages"], labels)
 
 
-def funnel_totals_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_totals_approx(spark: SparkSession, data_dir: str, labels: Sequence[str] = RULES.long_pipeline_labels) -> DataFrame:
     """The row totals with HyperLogLog distinct counts."""
     t = Tables(spark, data_dir)
-    return P.funnel_totals_approx(t["raw_deals"], t["deal_stages"])
+    return P.funnel_totals_approx(t["raw_deals"], t["deal_stages"], labels)
 
 
 def deal_type_funnel_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,19 +135,19 @@ def deal_funnel_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.deal_funnel_consistency(t["crm_deals"], t["deal_stages"])
 
 
-def field_option_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The selectable options recorded for the deal-type property, one row per option entry."""
-    return P.field_option_lookup(Tables(spark, data_dir)["property_catalog"])
+def field_option_lookup(spark: SparkSession, data_dir: str, prop: str = RULES.lookup_property) -> DataFrame:
+    """The selectable options recorded for a property (the deal type by default), one row per option entry."""
+    return P.field_option_lookup(Tables(spark, data_dir)["property_catalog"], prop)
 
 
-def deal_property_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deal-type property in the portal's exported property list (empty when absent)."""
-    return P.property_lookup(Tables(spark, data_dir)["property_catalog"], "portal")
+def deal_property_lookup(spark: SparkSession, data_dir: str, prop: str = RULES.lookup_property) -> DataFrame:
+    """A property (the deal type by default) in the portal's exported property list (empty when absent)."""
+    return P.property_lookup(Tables(spark, data_dir)["property_catalog"], "portal", prop)
 
 
-def api_property_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deal-type property in the API's property list (empty when absent)."""
-    return P.property_lookup(Tables(spark, data_dir)["property_catalog"], "api")
+def api_property_lookup(spark: SparkSession, data_dir: str, prop: str = RULES.lookup_property) -> DataFrame:
+    """A property (the deal type by default) in the API's property list (empty when absent)."""
+    return P.property_lookup(Tables(spark, data_dir)["property_catalog"], "api", prop)
 
 
 # The twenty result sets of the CRM profiling run, in the order the analysis reads them.
@@ -189,7 +192,7 @@ def stage_crosstab_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog (bounded by configuration, not by deal volume), in text order.
     """
     t = Tables(spark, data_dir)
-    labels = P.DEFAULT_PIPELINE_RULES.long_pipeline_labels
+    labels = RULES.long_pipeline_labels
     stages = t["deal_stages"]
     columns = [
         r.stage_label

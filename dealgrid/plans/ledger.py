@@ -98,6 +98,12 @@ def customer_id_probe(spark: SparkSession, data_dir: str, n: int = 5) -> DataFra
     return L.customer_id_probe(t["gl_lines"], t["gl_products"], t["gl_customers"], n)
 
 
+def advisory_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly posted revenue of the advisory subsidiaries and of the summit product booked elsewhere."""
+    t = Tables(spark, data_dir)
+    return L.advisory_revenue_by_month(L.advisory_lines(t["gl_lines"], t["subsidiaries"], t["gl_products"]))
+
+
 def late_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger lines loaded more than a week after their date, once each, for correction work."""
     return L.late_ledger_lines(Tables(spark, data_dir)["gl_lines"])

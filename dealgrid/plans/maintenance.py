@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from dealgrid.operators import audits as A
+from dealgrid.operators import cleaning as C
 from dealgrid.operators import identity as I
 from dealgrid.operators import model as ML
 from dealgrid.operators import upsert as U
-from dealgrid.plans.context import ensure_checkpoint_dir, fresh_path, read_published
+from dealgrid.plans.context import ensure_checkpoint_dir, fresh_path, published_path, read_published
 from dealgrid.sources.ingest import ingest
+from dealgrid.sources.storage import SUCCESS
 from dealgrid.sources.tables import Tables, table_path
 
 
@@ -38,6 +40,35 @@ def raw_deal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, "raw_deal_upsert", data_dir)
 
 
+def clean_deal_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the merged raw deals as typed rows, and those that can't be read with their reason.
+
+    Both tables share a version folder, in which the cleaned deals are written last.
+    """
+    judged = C.judge_deals(raw_deal_upsert(spark, data_dir))
+    out = fresh_path(spark, "clean_deal_load", data_dir)
+    C.quarantined_deals(judged).write.parquet(f"{out}/quarantined")
+    C.clean_deals(judged).write.parquet(f"{out}/deals")
+    return spark.read.parquet(published_path(spark, "clean_deal_load", data_dir, marker=f"deals/{SUCCESS}") + "/deals")
+
+
+def quarantined_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deals that the newest complete load of cleaned deals could not read."""
+    return spark.read.parquet(published_path(spark, "clean_deal_load", data_dir, marker=f"deals/{SUCCESS}") + "/quarantined")
+
+
+def deal_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the cleaned deal table disagrees with the current raw deals, field by field."""
+    t = Tables(spark, data_dir)
+    judged = C.judge_deals(U.raw_deal_upsert(t["raw_deals"], t["raw_deal_updates"]))
+    return C.deal_layer_reconciliation(judged, t["crm_deals"])
+
+
+def test_name_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals whose names resemble test names in any letter case, and whether the report drops them."""
+    return C.test_name_review(Tables(spark, data_dir)["crm_deals"])
+
+
 # Key columns audited for missing and repeated values, as (table, column).
 AUDITED_KEYS = [
     ("gl_products", "ProductCode"),

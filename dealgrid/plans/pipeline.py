@@ -8,12 +8,15 @@ date it reads the data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealgrid.operators import deals as D
+from dealgrid.operators import history as H
 from dealgrid.operators import matrix as M
 from dealgrid.operators import stages as S
 from dealgrid.operators import velocity as V
 from dealgrid.plans.context import fresh_path, read_published, report_as_of
+from dealgrid.plans.runs import read_result_set, run_result_sets
 from dealgrid.rules import DEFAULT_PIPELINE_RULES
 from dealgrid.sources.tables import Tables
 
@@ -111,7 +114,7 @@ def build_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _counted_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def counted_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix without contact and company names, for reports that only count and sum deals."""
     t = Tables(spark, data_dir)
     return M.stage_matrix(t["crm_deals"], t["deal_stages"], t["deal_pipelines"], None, None, report_as_of(spark))
@@ -133,12 +136,12 @@ def publish_matrix_view(spark: SparkSession, data_dir: str, name: str = "stage_m
 
 def matrix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of the report's cross-tab: distinct deals per pipeline label and stage group."""
-    return M.matrix_report(_counted_matrix(spark, data_dir))
+    return M.matrix_report(counted_matrix(spark, data_dir))
 
 
 def matrix_weighted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted pipeline value and expected fee revenue per pipeline label and stage group."""
-    return M.matrix_weighted_values(_counted_matrix(spark, data_dir))
+    return M.matrix_weighted_values(counted_matrix(spark, data_dir))
 
 
 def renewals_due(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +149,42 @@ def renewals_due(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.renewals_due(build_matrix(spark, data_dir))
 
 
+def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the matrix and its reports for one report date and publish them together as one version.
+
+    The manifest is written last and makes the version the one that `read_result_set` finds, so all
+    four tables change at once, for every session.
+    """
+    t = Tables(spark, data_dir)
+    t.validate(MATRIX_INPUTS)
+    as_of = report_as_of(spark) or spark.range(1).select(F.current_date()).first()[0]
+    out = fresh_path(spark, "report_refresh", data_dir)
+    built = M.stage_matrix(t["crm_deals"], t["deal_stages"], t["deal_pipelines"], t["crm_contacts"], t["crm_companies"], as_of)
+    built.write.parquet(f"{out}/stage_matrix")
+    matrix = spark.read.parquet(f"{out}/stage_matrix")
+    results = {
+        "stage_matrix": None,
+        "matrix_report": lambda: M.matrix_report(matrix),
+        "matrix_weighted_values": lambda: M.matrix_weighted_values(matrix),
+        "renewals_due": lambda: M.renewals_due(matrix),
+    }
+    run_result_sets(spark, results, out)
+    rows = [(name, read_result_set(spark, "report_refresh", data_dir, name).count(), as_of) for name in results]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, as_of date")
+
+
+def deal_stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days each deal spent in each stage, from the successive versions in the raw extracts."""
+    t = Tables(spark, data_dir)
+    return H.deal_stage_history(t["raw_deals"], t["raw_deal_updates"], report_as_of(spark))
+
+
+def stage_group_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals standing in each stage group at every past month end: how the report's cross-tab developed."""
+    stages = S.stage_map(Tables(spark, data_dir)["deal_stages"])
+    return H.stage_group_month_ends(deal_stage_history(spark, data_dir), stages, report_as_of(spark))
+
+
 def stage_group_columns(spark: SparkSession, data_dir: str) -> list[str | None]:
     """The report's stage-group columns in order: by group order, then name for unknown groups.
 
@@ -166,7 +205,7 @@ def stage_group_columns(spark: SparkSession, data_dir: str) -> list[str | None]:
 
 def matrix_report_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report cross-tab laid out wide: a row per pipeline label, a column per stage group."""
-    report = M.matrix_report(_counted_matrix(spark, data_dir))
+    report = M.matrix_report(counted_matrix(spark, data_dir))
     return M.matrix_report_wide(report, stage_group_columns(spark, data_dir)).orderBy(
         "PipelineOrder", "SourcePipeline", "PipelineLabel"
     )

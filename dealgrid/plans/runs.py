@@ -12,6 +12,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from dealgrid.plans.context import published_path
+from dealgrid.sources.storage import SUCCESS
+
 MANIFEST_SCHEMA = T.StructType(
     [T.StructField("result_name", T.StringType(), False), T.StructField("row_count", T.LongType(), False)]
 )
@@ -19,7 +22,7 @@ MANIFEST_SCHEMA = T.StructType(
 
 def run_result_sets(
     spark: SparkSession,
-    results: dict[str, Callable[[], DataFrame]],
+    results: dict[str, Callable[[], DataFrame] | None],
     out_dir: str,
     parallelism: int = 8,
 ) -> DataFrame:
@@ -27,13 +30,15 @@ def run_result_sets(
 
     `out_dir` is a new folder per run, so a run's result sets replace the previous run's for
     readers without rewriting them. Row counts are read back from the written tables, so the
-    manifest describes what was published; if any result set fails, no manifest is written.
+    manifest describes what was published; if any result set fails, no manifest is written. A
+    result set given as None is already in `out_dir`.
     """
 
-    def publish(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
+    def publish(item: tuple[str, Callable[[], DataFrame] | None]) -> tuple[str, int]:
         name, build = item
         path = f"{out_dir}/{name}"
-        build().write.parquet(path)
+        if build:
+            build().write.parquet(path)
         return name, spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -42,3 +47,8 @@ def run_result_sets(
     manifest_path = f"{out_dir}/_manifest"
     manifest.coalesce(1).write.parquet(manifest_path)
     return spark.read.parquet(manifest_path)
+
+
+def read_result_set(spark: SparkSession, job: str, data_dir: str, name: str) -> DataFrame:
+    """Result set `name` of the newest complete run of `job`; runs without a manifest don't count."""
+    return spark.read.parquet(f"{published_path(spark, job, data_dir, marker=f'_manifest/{SUCCESS}')}/{name}")

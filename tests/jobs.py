@@ -1,10 +1,10 @@
 """Every job of the library by query name, gathered from the job modules for the tests."""
 
-from dealgrid.plans import crm, ledger, maintenance, pipeline
+from dealgrid.plans import clients, crm, ledger, maintenance, pipeline
 from dealgrid.streaming import deal_updates, ledger_streams, type_counts
 
 JOBS = {}
-for _module in (pipeline, crm, ledger, maintenance):
+for _module in (pipeline, crm, ledger, maintenance, clients):
     for _name, _obj in vars(_module).items():
         if callable(_obj) and getattr(_obj, "__module__", "") == _module.__name__ and not _name.startswith("_"):
             JOBS[_name] = _obj
