@@ -4,9 +4,9 @@
   streaming aggregation over a stream-static join with the (static) subsidiary and product tables;
   after each batch the products whose totals changed are appended to the result's change log.
 * `daily_posted_amount_stream`: posted totals per ledger date, counting each line once however
-  often it is delivered. Two de-duplicating streams write, through the file sink's exactly-once
-  commit log, the late lines to their own side table and the on-time posted lines to another; the
-  daily totals aggregate the latter.
+  often it is delivered. One de-duplicating stream writes the late lines to a side table through the
+  file sink's exactly-once commit log, another adds the on-time posted lines to running totals and
+  appends the dates that changed to the result's change log, so a run reads new lines only.
 """
 
 from __future__ import annotations
@@ -68,18 +68,13 @@ def daily_posted_amount_stream(spark: SparkSession, data_dir: str, rules: Ledger
         .select("GLLineID", "GLDate", "Amount")
         .dropDuplicates(["GLLineID"])
     )
-    base = output_path(spark, "daily_posted_amount_stream", data_dir)
     append_until_drained(late, checkpoint_path(spark, "daily_posted_amount_stream", data_dir, "late"), _late_path(spark, data_dir))
-    posted_path = f"{base}/on_time_posted_lines"
-    append_until_drained(on_time, checkpoint_path(spark, "daily_posted_amount_stream", data_dir, "on_time"), posted_path)
-    return (
-        read_or_empty(spark, posted_path, on_time.schema)
-        .groupBy("GLDate")
-        .agg(
-            F.count(F.lit(1)).alias("line_count"),
-            F.sum("Amount").cast(T.DecimalType(28, 2)).alias("total_amount"),
-        )
+    totals = on_time.groupBy("GLDate").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("Amount").cast(T.DecimalType(28, 2)).alias("total_amount"),
     )
+    table = output_path(spark, "daily_posted_amount_stream", data_dir, "totals")
+    return drain_into_change_log(totals, checkpoint_path(spark, "daily_posted_amount_stream", data_dir, "totals"), table, ["GLDate"])
 
 
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
