@@ -6,7 +6,8 @@
 3. Representatives that share a band key are linked to the smallest of them. The clusters of these
    links hold every similar pair; most other pairs never meet.
 4. Within a cluster, signatures rule out dissimilar pairs and full shingle sets confirm the rest.
-   Clusters are compared in blocks of bounded size, so a huge one is spread over many tasks.
+   Clusters are compared in blocks of bounded size. Each block meets the cluster's root, which as a
+   rule joins the blocks of a group of copies; only documents that are left apart meet all blocks.
 5. Connected components of the confirmed links are the groups.
 """
 
@@ -18,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,11 +147,12 @@ def _describe(docs: DataFrame, similar: Similarity) -> DataFrame:
     return docs.mapInPandas(describe, schema)
 
 
-def similar_within(sets: list[np.ndarray], signatures: np.ndarray, percent: int) -> np.ndarray:
+def similar_within(sets: list[np.ndarray], signatures: np.ndarray, percent: int, known: np.ndarray | None = None) -> np.ndarray:
     """For each set, the first set it is linked with, directly or through others of the list.
 
     Links join sets whose intersection is at least `percent` of their union. Shared shingles are
-    counted through an index of the block, so sets with nothing in common cost nothing.
+    counted through an index of the block, so sets with nothing in common cost nothing. `known` is
+    such a list of links found before; sets that it joins are not compared again.
     """
     n = len(sets)
     sizes = np.fromiter(map(len, sets), np.int64, n)
@@ -162,7 +164,7 @@ def similar_within(sets: list[np.ndarray], signatures: np.ndarray, percent: int)
     owners = np.repeat(np.arange(n), sizes)[order]
     posting = np.empty(len(members), np.int64)
     posting[order] = np.repeat(np.arange(len(first)), counts)
-    root = np.arange(n)
+    root = np.arange(n) if known is None else known.copy()
     for i in range(n):
         likely = (signatures == signatures[i]).mean(axis=1) >= percent / 100 - SIGNATURE_MARGIN
         if not (root[likely] != root[i]).any():
@@ -179,43 +181,73 @@ def similar_within(sets: list[np.ndarray], signatures: np.ndarray, percent: int)
     return root
 
 
-def _confirmed(docs: DataFrame, clusters: DataFrame, similar: Similarity) -> DataFrame:
-    """Links (`node`, `other`) that full shingle sets confirm; `clusters` holds `id`, `cluster` and `blocks`."""
+def _links(docs: DataFrame, members: DataFrame, places: Column, similar: Similarity) -> DataFrame:
+    """Links (`node`, `other`) that full shingle sets confirm between documents that share a place.
+
+    `members` holds `id`, `known`, equal for documents already linked, and what `places` is computed
+    from: an array of hashes. Places with equal hashes are compared as one, which adds no link.
+    """
     id_field = docs.schema["id"]
-    names = ["cluster", "blocks", "id"]
+    names = members.columns
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [shingle_set(text, similar.words) for text in batch["text"]]
             yield batch[names].assign(shingles=[s.tobytes() for s in found], minima=[signature(s).tobytes() for s in found])
 
-    schema = T.StructType(
-        [
-            T.StructField("cluster", id_field.dataType),
-            T.StructField("blocks", T.LongType()),
-            id_field,
-            T.StructField("shingles", T.BinaryType()),
-            T.StructField("minima", T.BinaryType()),
-        ]
-    )
-    members = attach(docs, clusters, "id", "inner").mapInPandas(sets, schema)
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: (x != block) | (F.col("blocks") == 1))
-    met = members.withColumn("other", F.explode(others)).withColumn("own", block)
+    schema = T.StructType([*members.schema, T.StructField("shingles", T.BinaryType()), T.StructField("minima", T.BinaryType())])
+    described = attach(docs, members, "id", "inner").mapInPandas(sets, schema)
+    placed = described.select("id", "known", "shingles", "minima", F.explode(places).alias("place"))
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("id").reset_index(drop=True)
+        _, first, part = np.unique(pd.factorize(group["known"])[0], return_index=True, return_inverse=True)
+        known = first[part]
         root = similar_within(
             [np.frombuffer(s, _U) for s in group["shingles"]],
             np.frombuffer(b"".join(group["minima"]), np.uint32).reshape(len(group), HASHES),
             similar.percent,
+            known,
         )
-        linked = root != np.arange(len(group))
+        linked = root != known
         return pd.DataFrame({"node": group["id"][linked].array, "other": group["id"].array[root[linked]]})
 
-    pair = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
     ids = T.StructType([T.StructField("node", id_field.dataType), T.StructField("other", id_field.dataType)])
-    return met.groupBy("cluster", *pair).applyInPandas(link, ids)
+    return placed.groupBy("place").applyInPandas(link, ids)
+
+
+def _blocks(shingles: Column, documents: Column) -> Column:
+    return F.ceil(F.greatest(shingles / BLOCK_SHINGLES, documents / BLOCK_DOCUMENTS)).cast("long")
+
+
+def _confirmed(docs: DataFrame, clusters: DataFrame, similar: Similarity) -> DataFrame:
+    """`node` and `root` of the groups within `clusters`: `id`, `n_shingles`, `cluster` and its number of `blocks`.
+
+    First every block is compared within itself and with the cluster's root. Then the documents of a
+    cluster outside its largest group, if there are any, are compared with all of its blocks.
+    """
+    block = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
+    every = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+    blocks = F.when(F.col("id") == F.col("cluster"), every("blocks")).otherwise(F.array(block("blocks")))
+    members = clusters.select("id", F.col("id").alias("known"), "cluster", "blocks")
+    links = cut(_links(docs, members, F.transform(blocks, lambda b: F.xxhash64("cluster", b)), similar))
+    groups = components(links)
+
+    wide = attach(clusters.where("blocks > 1"), groups.withColumnRenamed("node", "id"), "id").withColumn("known", F.coalesce("root", "id"))
+    parts = wide.groupBy("cluster", "known").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"))
+    split = parts.groupBy("cluster").agg(
+        F.max(F.struct("n", "known", "shingles")).alias("main"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles")
+    ).where("n > main.n")
+    rest_blocks = _blocks(F.col("shingles") - F.col("main.shingles"), F.col("n") - F.col("main.n"))
+    split = cut(split.select("cluster", F.col("main.known").alias("main"), rest_blocks.alias("rest_blocks")))
+    if split.isEmpty():
+        return groups
+    apart = (F.col("known") != F.col("main")).alias("apart")
+    members = cut(attach(wide, split, "cluster", "inner").select("id", "known", "cluster", "blocks", "rest_blocks", apart))
+    met = F.transform(every("rest_blocks"), lambda r: F.xxhash64("cluster", r, block("blocks")))
+    meeting = F.transform(every("blocks"), lambda b: F.xxhash64("cluster", block("rest_blocks"), b))
+    places = F.when(F.col("apart"), F.array_union(met, meeting)).otherwise(met)
+    return components(links.union(_links(docs, members, places, similar)))
 
 
 def group_similar(
@@ -243,11 +275,13 @@ def group_similar(
     near = components(met.select("id", "first_id"))
 
     roots = near.select(F.col("root").alias("node"), "root").distinct()
-    sized = near.union(roots).join(worded.select(F.col("id").alias("node"), "n_shingles"), "node")
-    blocks = F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_DOCUMENTS))
-    widths = cut(sized.groupBy("root").agg(blocks.cast("long").alias("blocks")))
-    clusters = cut(attach(near.union(roots), widths, "root").select(F.col("node").alias("id"), F.col("root").alias("cluster"), "blocks"))
-    groups = components(_confirmed(named, clusters, similar))
+    sizes = worded.groupBy(F.col("id").alias("node")).agg(F.max("n_shingles").alias("n_shingles"))
+    clustered = near.union(roots).join(sizes, "node")
+    widths = cut(clustered.groupBy("root").agg(_blocks(F.sum("n_shingles"), F.count(F.lit(1))).alias("blocks")))
+    clusters = cut(
+        attach(clustered, widths, "root").select(F.col("node").alias("id"), F.col("root").alias("cluster"), "n_shingles", "blocks")
+    )
+    groups = _confirmed(named, clusters, similar)
 
     placed = attach(classed, groups.withColumnRenamed("node", "representative"), "representative")
     component = F.coalesce("root", "representative")
