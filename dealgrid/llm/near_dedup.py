@@ -34,7 +34,7 @@ MISS = 1e-6
 SIGNATURE_MARGIN = 0.17
 # Shingles and documents in one block of a cluster, on average.
 BLOCK_SHINGLES = 1_000_000
-BLOCK_DOCUMENTS = 2_000
+BLOCK_DOCUMENTS = 500
 
 _U = np.uint64
 _random = np.random.default_rng(20_240_501)
