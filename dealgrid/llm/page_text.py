@@ -167,9 +167,9 @@ def _nearest(page: _Page, before: _Page | None, after: _Page | None) -> list[Lin
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per row of `pages`: id, url and `text`, its blocks joined by two line ends; empty if there are none.
 
-    Pages are spread by ranges of host and path, so a large site is split over many tasks; a page at
-    the edge of a range is compared with its neighbour on the other side. Pages without a URL, or alone
-    on their host, are compared with none. A null html is an empty page.
+    Pages are spread by ranges of host and path, so a large site is split over many tasks. The first and
+    the last page of a range have one neighbour there, the others the nearer of two. Pages without a URL,
+    or alone on their host in a range, are compared with none. A null html is an empty page.
     """
     address = F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)([^?#]*)", 1)
     path = F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)([^?#]*)", 2)
