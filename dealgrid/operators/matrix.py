@@ -312,7 +312,10 @@ def publish_matrix_view(spark: SparkSession, matrix: DataFrame, name: str = "sta
     """Register `matrix` under `name`, replacing an earlier definition, and read it back by name.
 
     The view stores the plan, not rows: with an unset report date each read evaluates today's date.
+    Other sessions of the application read it as `global_temp.<name>`. Files added to the inputs later
+    show after `REFRESH TABLE` with that name.
     """
+    matrix.createOrReplaceGlobalTempView(name)
     matrix.createOrReplaceTempView(name)
     return spark.table(name)
 

@@ -172,7 +172,6 @@ class ModelRules:
     """Settings of the deal win model."""
 
     holdout_modulus: int = 5
-    seed: int = 17
     max_iter: int = 60
     reg_param: float = 0.01
 

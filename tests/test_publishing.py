@@ -91,6 +91,23 @@ def test_readers_skip_a_version_that_broke_off(spark):
     assert read_published(spark, "stage_matrix", source).count() == rows
 
 
+def test_other_sessions_read_the_matrix_view_and_see_new_files_after_a_refresh(spark):
+    root = _copy(data_dir("sf0.001"))
+    deals = pq.read_table(os.path.join(root, "crm_deals.parquet"))
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "tables")
+    os.makedirs(os.path.join(folder, "crm_deals.parquet"))
+    for name in TABLES[1:]:
+        pq.write_table(pq.read_table(os.path.join(root, f"{name}.parquet")), os.path.join(folder, f"{name}.parquet"))
+    pq.write_table(deals.slice(0, 100), os.path.join(folder, "crm_deals.parquet", "part-0.parquet"))
+    before = pipeline.publish_matrix_view(spark, folder, "shared_matrix").count()
+
+    other = spark.newSession()
+    assert other.table("global_temp.shared_matrix").count() == before
+    pq.write_table(deals.slice(100), os.path.join(folder, "crm_deals.parquet", "part-1.parquet"))
+    other.sql("REFRESH TABLE global_temp.shared_matrix")
+    assert other.table("global_temp.shared_matrix").count() == pipeline.build_matrix(spark, root).count() > before
+
+
 @pytest.mark.parametrize("lacking_file", ["part-a", "part-z"])
 def test_every_file_must_hold_the_declared_columns(spark, lacking_file):
     from dealgrid.plans import maintenance
