@@ -152,8 +152,18 @@ def find_entities(text: Column) -> Column:
 
 
 def _identity(found: Column) -> Column:
-    """What makes two spellings one entity: the digits of a number, else the text itself."""
-    return F.when(found.rlike(r"^[\d +().-]+$") & ~found.rlike(f"^{COMPUTER}$"), _digits(found)).otherwise(ascii_lower(found))
+    """What makes two spellings one entity, by the parts that its surrogate is drawn from.
+
+    For a number its digits, for the address of a computer the values of its octets, for an account
+    number its letters and digits, else the text itself.
+    """
+    octets = F.transform(F.split(found, r"\."), lambda octet: octet.cast("int").cast("string"))
+    return (
+        F.when(found.rlike(f"^{COMPUTER}$"), F.array_join(octets, "."))
+        .when(found.rlike(r"^[\d +().-]+$"), _digits(found))
+        .when(found.rlike(f"^{ACCOUNT}$"), F.replace(found, F.lit(" "), F.lit("")))
+        .otherwise(ascii_lower(found))
+    )
 
 
 def _collide(entities: DataFrame, key: str, extra: int) -> bool:

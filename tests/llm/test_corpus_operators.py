@@ -241,6 +241,16 @@ def test_surrogates_keep_type_and_reference(spark):
     assert re.fullmatch(r'token = "[0-9a-f]{40}"', new[3]) and new[3] != texts[3] and new[4] == texts[4]
 
 
+def test_spellings_of_one_account_or_address_share_a_surrogate(spark):
+    """The account number and the addresses are made up for the test."""
+    texts = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "10.0.0.5", "10.0.0.05"]
+    entities = spark.createDataFrame([(t,) for t in texts], "found string")
+    assert not surrogates._collide(entities, "key", 0)
+    rows = surrogates.replace_entities(spark.createDataFrame(enumerate(texts), "doc_id int, text string"), "key").orderBy("doc_id").collect()
+    new = [r.text for r in rows]
+    assert new[0] == new[1] != texts[1] and new[2] == new[3] != texts[2]
+
+
 def test_votes_agree_with_held_out_labels(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).select("doc_id", "quality")
