@@ -7,7 +7,8 @@ so references to it still agree across documents:
 * numbers (phones, cards, social security numbers, addresses of computers) go through a keyed
   permutation of their digits, so different numbers never meet; separators and the first digit stay;
 * mail addresses, account numbers, keys and passwords become keyed letters and digits;
-* names after a title become names of the same gender and script.
+* names after a title become names of the same gender and script, and so do the same names, whole or in
+  part, where they stand without a title in the same text.
 
 Before any text is changed, the distinct entities of the corpus are checked for shared surrogates;
 if there are any, all are drawn again with longer ones.
@@ -42,8 +43,14 @@ PHONE = (
 SECRET_NAME = r"(?i:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
 SECRET = SECRET_NAME + r"[^\s\"'<>;,]{6,}"
 KEY = r"\b(?:AKIA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9_-]{20,})"
-TITLE = rf"\b(?:{MALE_TITLES}|{FEMALE_TITLES})\.? "
-NAME = TITLE + r"\p{Lu}[\p{Ll}'-]+(?: \p{Lu}[\p{Ll}'-]+)?"
+# Small words within names; articles that may also follow a name count only after another of them.
+PARTICLES = r"(?:(?:(?:van|von|de)(?: (?:der|den|dem|la|las|los|und zu))?|du|del|della|di|dos|bin|ibn|al) )?+(?:[dl]['’](?=\p{Lu}))?+"
+# What stands before the name itself and stays.
+TITLE = rf"\b(?:{MALE_TITLES}|{FEMALE_TITLES})\.? (?:(?:Dr|Prof)\.? )*+{PARTICLES}"
+# At least two letters; an s after an apostrophe is no part of the name.
+NAME_WORD = r"\p{Lu}(?=['’-]?\p{L})[\p{L}\p{M}]*+(?:(?:-|['’](?!s(?!\p{L})))[\p{L}\p{M}]++)*+"
+INITIALS = r"(?:\p{Lu}\.[ -]?)*+"
+NAME = rf"{TITLE}{INITIALS}{NAME_WORD}(?: {PARTICLES}{INITIALS}{NAME_WORD})*+"
 # Entities start a word; most words are ruled out by what an entity's first word must hold.
 START = r"(?<![A-Za-z])(?=\S*[0-9@=:]|[MHFSГ]|(?i:passw|pwd|token|secret|api|access))"
 ENTITY = START + "(?:" + "|".join([SECRET, MAIL, COMPUTER, ACCOUNT, SOCIAL, PHONE, CARD, KEY, NAME]) + ")"
@@ -108,7 +115,7 @@ def _readdressed(key: str, found: Column) -> Column:
 
 
 def _renamed(key: str, found: Column, extra: int) -> Column:
-    """Title as found, then a name of its gender in the script of the name."""
+    """Title as found, then a name of its gender in the script of the name; a surname for a single word."""
     title = F.regexp_extract(found, f"^({TITLE})", 1)
     name = F.regexp_replace(found, f"^{TITLE}", "")
 
@@ -120,7 +127,8 @@ def _renamed(key: str, found: Column, extra: int) -> Column:
         sounds = [
             F.translate(F.substring(code, i, 1), "0123456789abcdef", CONSONANTS if i % 2 == 0 else VOWELS) for i in range(2, 18 + 2 * extra)
         ]
-        latin = F.concat(given, F.lit(" "), F.initcap(F.concat(*sounds)))
+        surname = F.initcap(F.concat(*sounds))
+        latin = F.when(name.contains(" "), F.concat(given, F.lit(" "), surname)).otherwise(surname)
         return F.when(name.rlike(r"\p{IsCyrillic}"), F.translate(latin, LATIN, CYRILLIC)).otherwise(latin)
 
     return F.concat(title, let(_hex(key, name, 64), made))
@@ -166,6 +174,48 @@ def _identity(found: Column) -> Column:
     )
 
 
+def _aliases(key: str, found: Column, extra: int) -> Column:
+    """The name after a title and each of its words, with what replaces them."""
+
+    def pairs(name: Column, new: Column) -> Column:
+        part = lambda word, i: F.struct(
+            word.alias("name"), F.when(i == 0, F.element_at(F.split(new, " "), 1)).otherwise(F.element_at(F.split(new, " "), -1)).alias("new")
+        )
+        words = F.filter(F.transform(F.split(name, " "), part), lambda pair: pair["name"].rlike(f"^(?:[dl]['’])?{NAME_WORD}$"))
+        return F.concat(F.array(F.struct(name.alias("name"), new.alias("new"))), words)
+
+    bare = lambda text: F.regexp_replace(text, f"^{TITLE}", "")
+    return let(F.struct(bare(found).alias("name"), bare(_renamed(key, found, extra)).alias("new")), lambda x: pairs(x["name"], x["new"]))
+
+
+def _names(key: str, found: Column, extra: int) -> Column:
+    """`_aliases` of all names among the entities of a text; those of longer names first, which decide for their parts."""
+    titled = F.array_distinct(F.filter(found, lambda x: x.rlike(f"^{NAME}$")))
+    aliases = F.transform(titled, lambda x: _aliases(key, x, extra))
+    return F.flatten(F.concat(F.filter(aliases, lambda x: F.size(x) > 2), F.filter(aliases, lambda x: F.size(x) <= 2)))
+
+
+def _new_name(names: Column, name: Column) -> Column:
+    return F.filter(names, lambda pair: pair["name"] == name)[0]["new"]
+
+
+def _rejoined(between: Column, new: Column) -> Column:
+    """The pieces of a split text around what replaces the separators."""
+    return F.array_join(F.zip_with(between, new, lambda text, x: F.concat(text, F.coalesce(x, F.lit("")))), "")
+
+
+def _without_names(text: Column, names: Column, pattern: Column) -> Column:
+    """`text` with the names that stand in it without a title replaced."""
+    return _rejoined(F.split(text, pattern), F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda name: _new_name(names, name)))
+
+
+def _name_pattern(names: Column) -> Column:
+    """What finds any of the names as whole words, the longest first; the s of a genitive may follow."""
+    longest = F.array_sort(F.transform(names, lambda pair: F.struct(-F.char_length(pair["name"]), pair["name"].alias("name"))))
+    quoted = F.transform(F.array_distinct(longest), lambda x: F.concat(F.lit(r"\Q"), x["name"], F.lit(r"\E")))
+    return F.concat(F.lit(r"(?<![\p{L}\p{N}])(?=\p{Lu}|[dl]['’])(?:"), F.array_join(quoted, "|"), F.lit(r")(?=s?(?![\p{L}\p{N}]))"))
+
+
 def _collide(entities: DataFrame, key: str, extra: int) -> bool:
     drawn = entities.select(_identity(F.col("found")).alias("entity"), _identity(_surrogate(key, F.col("found"), extra)).alias("surrogate"))
     shared = drawn.distinct().groupBy("surrogate").count().where("count > 1")
@@ -179,10 +229,23 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     while _collide(entities, key, extra):
         extra += 1
 
+    between = F.split(F.col(text_col), ENTITY)
+
+    def with_names(found: Column, names: Column) -> Column:
+        def new(x: Column) -> Column:
+            title = F.regexp_extract(x, f"^({TITLE})", 1)
+            return F.when(x.rlike(f"^{NAME}$"), F.concat(title, _new_name(names, F.substring(x, F.char_length(title) + 1, F.char_length(x)))))
+
+        surrogates = F.transform(found, lambda x: F.coalesce(new(x), _surrogate(key, x, extra)))
+        return let(_name_pattern(names), lambda pattern: _rejoined(F.transform(between, lambda text: _without_names(text, names, pattern)), surrogates))
+
     def rebuild(found: Column) -> Column:
-        surrogates = F.transform(found, lambda x: _surrogate(key, x, extra))
-        between = F.split(F.col(text_col), ENTITY)
-        joined = F.zip_with(between, surrogates, lambda text, new: F.concat(text, F.coalesce(new, F.lit(""))))
-        return F.when(F.size(found) > 0, F.array_join(joined, "")).otherwise(F.col(text_col))
+        plain = _rejoined(between, F.transform(found, lambda x: _surrogate(key, x, extra)))
+        named = F.exists(found, lambda x: x.rlike(f"^{NAME}$"))
+        return (
+            F.when(F.size(found) == 0, F.col(text_col))
+            .when(named, let(_names(key, found, extra), lambda names: with_names(found, names)))
+            .otherwise(plain)
+        )
 
     return docs.withColumn(text_col, let(find_entities(F.col(text_col)), rebuild))

@@ -251,6 +251,27 @@ def test_spellings_of_one_account_or_address_share_a_surrogate(spark):
     assert new[0] == new[1] != texts[1] and new[2] == new[3] != texts[2]
 
 
+def test_names_are_replaced_whole_and_wherever_they_recur(spark):
+    """All names are made up or of fiction."""
+    texts = {
+        "Frau Müller-Schmidt kam. Müller-Schmidts Hund": "Frau A kam. As Hund",
+        "Then Jean-Luc Picard spoke. Mr Jean-Luc Picard, or Picard's friend Jean-Luc": "Then B A spoke. Mr B A, or A's friend B",
+        "Mr McDonald's farm, Mrs. O'Brien": "Mr A's farm, Mrs. C",
+        "Frau Dr. Edda Jutta de la Roe und Frau Roe, Herr von Berg, Berg": "Frau Dr. B A und Frau A, Herr von C, C",
+        "Mr J. R. R. Doe Jr, doer of Doe": "Mr B A, doer of A",
+        "Г-н Иван Петров, Петров": "Г-н B A, A",
+    }
+    rows = surrogates.replace_entities(spark.createDataFrame(enumerate(texts), "doc_id int, text string"), "key").orderBy("doc_id").collect()
+    for row, (old, form) in zip(rows, texts.items(), strict=True):
+        seen, pattern = set(), ""
+        for part in re.split(r"\b([ABC])(?=\b|s\b)", form):
+            pattern += re.escape(part) if part not in ("A", "B", "C") else f"(?P={part})" if part in seen else rf"(?P<{part}>\w+?)"
+            seen.add(part)
+        found = re.fullmatch(pattern, row.text)
+        assert found, (old, row.text)
+        assert not set(found.groupdict().values()) & set(re.findall(r"[\w'-]+", old))
+
+
 def test_votes_agree_with_held_out_labels(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).select("doc_id", "quality")
