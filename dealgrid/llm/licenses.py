@@ -1,17 +1,20 @@
 """Licence scan: a positional index of rare words finds licence texts inside documents.
 
-The index holds the rarest words of each licence text with their positions. The words of a document
-that it knows vote for the place where each licence text would start; where votes agree, the
-mandatory phrase of that text must stand in its place, word for word. Documents are read once, each
-on its own, so the scan moves no data.
+The index holds names, notices and whole texts of licences by their rarest words, with the position of
+each. Rarity is counted over all documents. The words of a document that the index knows vote for the
+place where each licence text would start. Where several agree, the text's mandatory phrase must stand
+there, word for word, and enough of the text around it. The documents are read twice, each on its
+own; only the counts of licence words are moved.
 """
 
 from __future__ import annotations
 
+import bisect
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from pathlib import Path
 from typing import NamedTuple
 
 import pandas as pd
@@ -19,7 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-RARE_WORDS = 6  # indexed words of each licence text
+TEXT_DIR = Path(__file__).parent / "licence_texts"
+PASSAGE, RARE_WORDS = 20, 8  # so many words of each passage are indexed, so parts of a licence text are found too
+VOTES = 3  # indexed words that must agree on where a licence text starts
+DRIFT = 20  # words that edits may have added to a licence text or taken from it
+LEAST_SHARE = 0.3  # of a licence text, by rarity of its words
 
 # Phrases that name a licence wherever they stand.
 PHRASES = {
@@ -35,40 +42,53 @@ class Template(NamedTuple):
     mandatory: str
 
 
-# Notices and opening clauses of common licences, each with the phrase that must be present.
-TEMPLATES = (
+# Names, notices and opening clauses of common licences, each with the phrase that must be present.
+NOTICES = (
     Template("mit", "Released under the MIT License.", "mit license"),
     Template(
         "mit",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files, to deal in the Software without restriction",
-        "permission is hereby granted free of charge",
-    ),
-    Template(
-        "apache",
-        "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License.",
-        "apache license version 2",
-    ),
-    Template("gpl", "This work is licensed under the GNU General Public License, version 3.", "gnu general public license"),
-    Template("lgpl", "licensed under the terms of the GNU Lesser General Public License", "lesser general public license"),
-    Template("agpl", "licensed under the terms of the GNU Affero General Public License", "affero general public license"),
-    Template(
-        "bsd",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met",
-        "redistribution and use in source and binary forms",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction",
+        "to deal in the software without restriction",
     ),
+    Template("apache", "Apache License, Version 2.0", "apache license version 2"),
+    Template("gpl", "GNU General Public License", "gnu general public license"),
+    Template("lgpl", "Lesser General Public License", "lesser general public license"),
+    Template("agpl", "Affero General Public License", "affero general public license"),
+    Template("bsd", "Redistribution and use in source and binary forms", "redistribution and use in source and binary forms"),
     Template(
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
         "distribute this software for any purpose with or without fee",
     ),
-    Template("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mozilla public license"),
-    Template("cc-by-nc", "Licensed under CC BY-NC 4.0.", "cc by nc"),
-    Template("cc-by-sa", "Licensed under CC BY-SA 4.0.", "cc by sa"),
-    Template("cc-by", "Licensed under CC BY 4.0.", "cc by 4"),
-    Template("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", "creative commons attribution 4"),
+    Template("mpl", "Mozilla Public License", "mozilla public license"),
+    Template("boost", "Boost Software License", "boost software license"),
+    Template("ofl", "SIL Open Font License", "sil open font license"),
+    Template("cc-by-nc", "CC BY-NC", "cc by nc"),
+    Template("cc-by-sa", "CC BY-SA", "cc by sa"),
+    Template("cc-by", "CC BY 4.0", "cc by 4"),
+    Template("cc-by", "Creative Commons Attribution 4.0", "creative commons attribution 4"),
 )
+# Label, file and mandatory phrase of whole texts. No phrase is from an opening clause, which copies often lack.
+WHOLE_TEXTS = (
+    ("mit", "MIT", "in no event shall the authors or copyright holders be liable for any claim"),
+    ("apache", "Apache-2.0", "redistribution you may reproduce and distribute copies of the work or derivative works thereof"),
+    ("gpl", "GPL-2", "you may copy and distribute verbatim copies of the program s source code"),
+    ("gpl", "GPL-3", "you may convey a covered work in object code form"),
+    ("lgpl", "LGPL-2.1", "a program that contains no derivative of any portion of the library"),
+    ("lgpl", "LGPL-3", "you may convey a combined work under terms of your choice"),
+    ("bsd", "BSD-3", "out of the use of this software even if advised of the possibility of such damage"),
+    ("isc", "ISC", "disclaim all warranties with regard to this software"),
+    ("mpl", "MPL-2.0", "each contributor hereby grants you a world wide royalty free non exclusive license"),
+    ("boost", "BSL-1.0", "in no event shall the copyright holders or anyone distributing the software be liable"),
+    ("ofl", "OFL-1.1", "neither the font software nor any of its individual components"),
+)
+
+
+def templates() -> tuple[Template, ...]:
+    """Notices and whole texts of all known licences."""
+    whole = (Template(label, (TEXT_DIR / f"{name}.txt").read_text(encoding="utf-8"), phrase) for label, name, phrase in WHOLE_TEXTS)
+    return (*NOTICES, *whole)
 
 
 def split(text: str | None) -> list[bytes]:
@@ -85,53 +105,68 @@ class _Entry(NamedTuple):
 
 
 class Index:
-    """The rarest words of each template, with the template and position of each occurrence."""
+    """The rarest words of each passage of each template, with the template and position of each.
+
+    `counts` says how many of `documents` documents hold a word. The templates count as documents too.
+    """
 
-    def __init__(self, templates: tuple[Template, ...] = TEMPLATES):
-        texts = [split(t.text) for t in templates]
+    def __init__(self, known: tuple[Template, ...], counts: Mapping[bytes, int] | None = None, documents: int = 0):
+        texts = [split(t.text) for t in known]
         spread = Counter(word for text in texts for word in set(text))
-        self.rarity = {word: math.log(1 + len(texts) / n) for word, n in spread.items()}
+        total = documents + len(texts)
+        self.rarity = {word: math.log(1 + total / (n + (counts or {}).get(word, 0))) for word, n in spread.items()}
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         self.entries = []
-        for t, (template, text) in enumerate(zip(templates, texts, strict=True)):
+        for t, (template, text) in enumerate(zip(known, texts, strict=True)):
             phrase = split(template.mandatory)
             at = next(i for i in range(len(text)) if text[i : i + len(phrase)] == phrase)
             self.entries.append(_Entry(template.label, text, phrase, at, sum(self.rarity[w] for w in text)))
-            rare = set(sorted(set(text), key=lambda w: (-self.rarity[w], w))[:RARE_WORDS]) | {phrase[0]}
-            for position, word in enumerate(text):
-                if word in rare:
-                    self.postings[word].append((t, position))
+            for start in range(0, len(text), PASSAGE):
+                passage = range(start, min(start + PASSAGE, len(text)))
+                for position in sorted(passage, key=lambda i: (-self.rarity[text[i]], -len(text[i]), i))[:RARE_WORDS]:
+                    self.postings[text[position]].append((t, position))
+        self.phrases = [(split(phrase), label) for phrase, label in PHRASES.items()]
+        self.known = frozenset(self.postings) | {phrase[0] for phrase, _ in self.phrases}
 
     def matches(self, words: list[bytes], places: dict[bytes, list[int]]) -> dict[str, float]:
         """Labels of the templates found, each with the best share of its text found in place."""
-        starts = {(t, at - position) for word, found in places.items() for t, position in self.postings.get(word, ()) for at in found}
+        votes = Counter((t, at - position) for word, found in places.items() for t, position in self.postings.get(word, ()) for at in found)
+        starts: dict[int, list[int]] = defaultdict(list)
+        for (t, start), n in votes.items():
+            if n >= min(VOTES, len(self.entries[t].words)):
+                starts[t].append(start)
         best: dict[str, float] = {}
-        for t, start in starts:
+        for t, agreed in starts.items():
             entry = self.entries[t]
-            at = start + entry.phrase_at
-            if at < 0 or words[at : at + len(entry.phrase)] != entry.phrase:
-                continue
-            inside = range(max(0, -start), min(len(entry.words), len(words) - start))
-            share = sum(self.rarity[entry.words[i]] for i in inside if words[start + i] == entry.words[i]) / entry.weight
-            best[entry.label] = max(best.get(entry.label, 0.0), share)
+            agreed.sort()
+            for start in agreed:
+                at = start + entry.phrase_at
+                moved = [s for s in range(-min(DRIFT, at), DRIFT + 1) if words[at + s : at + s + len(entry.phrase)] == entry.phrase]
+                if not moved:
+                    continue
+                near = {start + s for s in moved}.union(
+                    agreed[bisect.bisect_left(agreed, start - DRIFT) : bisect.bisect_right(agreed, start + DRIFT)]
+                )
+                inside = {
+                    i for s in near for i in range(max(0, -s), min(len(entry.words), len(words) - s)) if words[s + i] == entry.words[i]
+                }
+                share = sum(self.rarity[entry.words[i]] for i in inside) / entry.weight
+                if share >= LEAST_SHARE:
+                    best[entry.label] = max(best.get(entry.label, 0.0), share)
         return best
 
 
-_INDEX = Index()
-_PHRASES = [(split(phrase), label) for phrase, label in PHRASES.items()]
-_KNOWN = frozenset(_INDEX.postings) | {phrase[0] for phrase, _ in _PHRASES}
-
-
-def scan(text: str | None) -> tuple:
+def scan(text: str | None, index: Index | None = None) -> tuple:
     """Word count, phrase count, first and last phrase position, phrase labels, all labels and score."""
+    index = index or Index(templates())
     words = split(text)
     places: dict[bytes, list[int]] = defaultdict(list)
-    if not _KNOWN.isdisjoint(words):
+    if not index.known.isdisjoint(words):
         for i, word in enumerate(words):
-            if word in _KNOWN:
+            if word in index.known:
                 places[word].append(i)
-    named = [(i, label) for phrase, label in _PHRASES for i in places.get(phrase[0], ()) if words[i : i + len(phrase)] == phrase]
-    found = _INDEX.matches(words, places)
+    named = [(i, label) for phrase, label in index.phrases for i in places.get(phrase[0], ()) if words[i : i + len(phrase)] == phrase]
+    found = index.matches(words, places)
     at = [i for i, _ in named]
     base = {label for _, label in named}
     return (
@@ -140,6 +175,25 @@ def scan(text: str | None) -> tuple:
     )
 
 
+def learn(docs: DataFrame, text_col: str = "text") -> Index:
+    """The index of all known licences, with the rarity that their words have in `docs`."""
+    known = templates()
+    vocabulary = frozenset(word for template in known for word in split(template.text))
+
+    def count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[bytes] = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                counts.update(vocabulary.intersection(split(text)))
+                counts[b""] += 1  # no word is empty: this counts the documents
+        yield pd.DataFrame({"word": list(counts.keys()), "n": list(counts.values())})
+
+    counted = docs.select(F.col(text_col).alias("text")).mapInPandas(count_batches, "word binary, n long")
+    rows = counted.groupBy("word").agg(F.sum("n").alias("n")).collect()  # bounded by the words of the licence texts
+    counts = {bytes(row["word"]): row["n"] for row in rows}
+    return Index(known, counts, counts.get(b"", 0))
+
+
 COLUMNS = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
 
 
@@ -151,11 +205,12 @@ def scan_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     and joined by commas; `score` is the best share of a licence text found in place. A null text is an empty one.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    index = learn(docs, text_col)
     names = [column.split()[0] for column in COLUMNS.split(", ")]
 
     def scan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = pd.DataFrame([scan(text) for text in batch["text"]], columns=names)
+            found = pd.DataFrame([scan(text, index) for text in batch["text"]], columns=names)
             found[["first_word", "last_word"]] = found[["first_word", "last_word"]].astype("Int64")
             found.insert(0, "id", batch["id"].array)
             yield found

@@ -229,6 +229,24 @@ def test_licences_are_found_and_labelled():
     assert licenses.scan("the license of mit")[4:] == ("", "", 0.0)
 
 
+def test_whole_licence_texts_get_their_own_label_even_without_their_opening(spark):
+    texts = {name: (licenses.TEXT_DIR / f"{name}.txt").read_text(encoding="utf-8") for _, name, _ in licenses.WHOLE_TEXTS}
+    cut = {name: "Some code. " + text[len(text) // 5 :] for name, text in texts.items()}
+    quote = "Permission is hereby granted, free of charge, to any person who asks for a library card."
+    rows = [*texts.items(), *((f"cut {name}", text) for name, text in cut.items()), ("quote", quote)]
+    found = {r.doc_id: r.labels.split(",") for r in licenses.scan_documents(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    for label, name, _ in licenses.WHOLE_TEXTS:
+        assert label in found[name] and label in found[f"cut {name}"]
+    assert found["BSL-1.0"] == ["boost"] and found["OFL-1.1"] == ["ofl"] and found["quote"] == [""]
+
+
+def test_licence_phrases_count_only_where_rare_words_agree_on_enough_of_the_text():
+    index = licenses.Index(licenses.templates())
+    phrase = "in no event shall the authors or copyright holders be liable for any claim"
+    assert licenses.scan(phrase, index)[5] == ""
+    assert licenses.scan((licenses.TEXT_DIR / "MIT.txt").read_text(encoding="utf-8").replace("sublicense", "sublicense, lend"), index)[5] == "mit"
+
+
 def test_surrogates_keep_type_and_reference(spark):
     texts = ["call +1 (269) 555-5822 or 1 269 555 5822", "mail a.b@mail3.example.com, 29.217.126.147", "Frau Jane Roe, Mr. Jan Roe",
              "token = \"0641917ea4e9feb9cda83477b57ac2654884f485\"", "costs 12,345.67 in 2021"]
