@@ -3,8 +3,8 @@
 Pages of a site share their menus, notices and footers. Pages are sorted by host and path, and each is
 compared with the neighbour whose URL is nearest: lines on a longest common subsequence of both are
 the site's, not the page's, and are deleted. Markup settles what it can: text in navigation, adverts,
-forms and the like never counts, and text inside an article element stays even if another page
-repeats it.
+forms and the like never counts. Text inside an article element stays even if another page repeats it,
+and so do headings and long paragraphs inside a main element, which may hold lines of the site too.
 """
 
 from __future__ import annotations
@@ -39,28 +39,31 @@ MARKS = frozenset(
     "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo related search share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LONG = 60  # characters from which a paragraph in a main element counts as the page's own
 CONTENT = frozenset("article main".split())
 CONTENT_MARKS = frozenset("article articlebody content entry main post story".split())
 
 
 class Line(NamedTuple):
     text: str
-    in_article: bool
+    stays: bool  # even if another page has it too
 
 
 class _Open(NamedTuple):
     name: str
     dropped: bool
+    in_content: bool
     in_article: bool
 
 
 def _opened(name: str, attributes: str, around: _Open) -> _Open:
     marks = {word for _, value in ATTRIBUTE.findall(attributes) for word in re.split(r"[^a-z]+", value.lower())} if attributes else set()
-    article = around.in_article or name in CONTENT or "articlebody" in marks
-    boilerplate = name in BOILERPLATE and not (name == "header" and around.in_article)
+    article = around.in_article or name == "article" or "articlebody" in marks
+    boilerplate = name in BOILERPLATE and not (name == "header" and around.in_content)
     marked = name not in ("html", "body", "main") and marks & MARKS and not marks & CONTENT_MARKS
     reader_comment = name == "article" and marks & {"comment", "comments"}
-    return _Open(name, bool(around.dropped or boilerplate or marked or reader_comment), article)
+    return _Open(name, bool(around.dropped or boilerplate or marked or reader_comment), around.in_content or article or name in CONTENT, article)
 
 
 def lines(page: str | None) -> list[Line]:
@@ -69,14 +72,15 @@ def lines(page: str | None) -> list[Line]:
     Character references are decoded, white space within a block becomes one space.
     """
     page = page or ""
-    stack = [_Open("", False, False)]
+    stack = [_Open("", False, False, False)]
     found: list[Line] = []
     parts: list[str] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Line(text, stack[-1].in_article))
+            around = stack[-1]
+            found.append(Line(text, around.in_article or around.in_content and (around.name in HEADINGS or len(text) >= LONG)))
         parts.clear()
 
     at = 0
@@ -107,7 +111,7 @@ def lines(page: str | None) -> list[Line]:
                 stack.pop()
             stack.append(_opened(name, tag["attributes"], stack[-1]))
         elif name not in VOID and tag["attributes"] and _opened(name, tag["attributes"], stack[-1]).dropped:
-            stack.append(_Open(name, True, stack[-1].in_article))
+            stack.append(stack[-1]._replace(name=name, dropped=True))
     end_block()
     return found
 
@@ -144,11 +148,9 @@ def shared_lines(ours: list[str], theirs: list[str]) -> set[int]:
 
 
 def main_text(ours: list[Line], theirs: list[Line] | None) -> str:
-    """Blocks of the article, or of a page without one all that the neighbour does not share."""
-    if any(line.in_article for line in ours):
-        return "\n\n".join(line.text for line in ours if line.in_article)
+    """Blocks that the neighbour does not share, and those that stay anyway."""
     shared = shared_lines([line.text for line in ours], [line.text for line in theirs or ()])
-    return "\n\n".join(line.text for i, line in enumerate(ours) if i not in shared)
+    return "\n\n".join(line.text for i, line in enumerate(ours) if line.stays or i not in shared)
 
 
 class _Page(NamedTuple):
