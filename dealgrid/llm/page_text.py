@@ -9,11 +9,10 @@ and so do headings and long paragraphs inside a main element, which may hold lin
 
 from __future__ import annotations
 
-import bisect
 import html
 import os
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealgrid.llm.common import cut
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>",
     re.DOTALL,
@@ -116,34 +117,43 @@ def lines(page: str | None) -> list[Line]:
     return found
 
 
+def _common_lengths(ours: list[str], theirs: list[str]) -> list[int]:
+    """Length of the longest common subsequence of `ours` and the first 0, 1, 2, ... lines of `theirs`."""
+    places: defaultdict[str, int] = defaultdict(int)
+    for j, line in enumerate(theirs):
+        places[line] |= 1 << j
+    whole = row = (1 << len(theirs)) - 1  # a bit is cleared where one more line of `theirs` makes the subsequence longer
+    for line in ours:
+        match = row & places.get(line, 0)
+        row = ((row + match) | (row - match)) & whole
+    lengths = [0]
+    for bit in reversed(f"{row:0{len(theirs)}b}" if theirs else ""):
+        lengths.append(lengths[-1] + (bit == "0"))
+    return lengths
+
+
 def shared_lines(ours: list[str], theirs: list[str]) -> set[int]:
     """Positions in `ours` on a longest common subsequence of both lists.
 
-    The k-th occurrence of a line is matched with its k-th occurrence in the other list, which leaves
-    one partner per line and makes the subsequence a longest increasing run of partners.
+    `ours` is halved again and again, each time with the split of `theirs` that keeps the subsequence
+    longest, so memory grows with the number of lines only.
     """
-    seen: Counter[str] = Counter()
-    partners = {}
-    for j, line in enumerate(theirs):
-        partners[line, seen[line]] = j
-        seen[line] += 1
-    seen.clear()
-    tails: list[int] = []
-    ends: list[int] = []
-    before: dict[int, int | None] = {}
-    for i, line in enumerate(ours):
-        j = partners.get((line, seen[line]))
-        seen[line] += 1
-        if j is None:
+    both = set(ours) & set(theirs)
+    at = [i for i, line in enumerate(ours) if line in both]
+    out: set[int] = set()
+    todo = [(at, [line for line in theirs if line in both])]
+    while todo:
+        at, theirs = todo.pop()
+        if not at or not theirs:
+            continue
+        if len(at) == 1:
+            out.update(at if ours[at[0]] in theirs else ())
             continue
-        k = bisect.bisect_left(tails, j)
-        before[i] = ends[k - 1] if k else None
-        tails[k:] = [j] if k == len(tails) else [j, *tails[k + 1 :]]
-        ends[k:] = [i] if k == len(ends) else [i, *ends[k + 1 :]]
-    out, i = set(), ends[-1] if ends else None
-    while i is not None:
-        out.add(i)
-        i = before[i]
+        half = len(at) // 2
+        before = _common_lengths([ours[i] for i in at[:half]], theirs)
+        after = _common_lengths([ours[i] for i in reversed(at[half:])], theirs[::-1])[::-1]
+        split = max(range(len(before)), key=lambda j: before[j] + after[j])
+        todo += [(at[:half], theirs[:split]), (at[half:], theirs[split:])]
     return out
 
 
@@ -159,6 +169,7 @@ class _Page(NamedTuple):
     host: str | None
     path: str
     lines: list[Line]
+    copy: bool
 
 
 def _nearest(page: _Page, before: _Page | None, after: _Page | None) -> list[Line] | None:
@@ -166,12 +177,37 @@ def _nearest(page: _Page, before: _Page | None, after: _Page | None) -> list[Lin
     return max(near, key=lambda p: len(os.path.commonprefix([p.path, page.path]))).lines if near else None
 
 
+def _in_ranges(pages: DataFrame, order: list[str]) -> DataFrame:
+    """`pages` dealt out and sorted by ranges of `order`, each with copies of the pages just before and after it.
+
+    The column `copy` tells the copies.
+    """
+    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.struct(*order)
+    ends = pages.select(*order).repartitionByRange(n, *order).groupBy(F.spark_partition_id().alias("part")).agg(
+        F.min(key).alias("first"), F.max(key).alias("last")
+    )
+    ranges = cut(ends.agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges"), F.count(F.lit(1)).cast("int").alias("n_ranges")))
+    place = F.size(F.filter("ranges", lambda x: x["first"] <= key)) - 1
+    placed = pages.crossJoin(F.broadcast(ranges)).withColumn("place", place)
+    own = F.get("ranges", F.col("place"))
+    to = lambda place, copy: F.struct(place.alias("place"), F.lit(copy).alias("copy"))
+    targets = F.array(
+        to(F.col("place"), False),
+        F.when((own["first"] == key) & (F.col("place") > 0), to(F.col("place") - 1, True)),
+        F.when((own["last"] == key) & (F.col("place") < F.col("n_ranges") - 1), to(F.col("place") + 1, True)),
+    )
+    dealt = placed.select(*pages.columns, F.explode(F.array_compact(targets)).alias("to")).select(*pages.columns, "to.*")
+    parts = max(n, ranges.first()["n_ranges"])
+    return dealt.repartitionById(parts, F.col("place")).sortWithinPartitions(*order).drop("place")
+
+
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per row of `pages`: id, url and `text`, its blocks joined by two line ends; empty if there are none.
 
-    Pages are spread by ranges of host and path, so a large site is split over many tasks. The first and
-    the last page of a range have one neighbour there, the others the nearer of two. Pages without a URL,
-    or alone on their host in a range, are compared with none. A null html is an empty page.
+    Pages are spread by ranges of host and path, so a large site is split over many tasks. Each page is
+    compared with the nearer of the pages before and after it on its host, wherever ranges end. Pages
+    without a URL, or alone on their host, are compared with none. A null html is an empty page.
     """
     address = F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)([^?#]*)", 1)
     path = F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)([^?#]*)", 2)
@@ -186,13 +222,12 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         for batch in batches:
             rows = []
             for row in batch.itertuples(index=False):
-                after = _Page(row.id, row.url, row.host or None, row.path, lines(row.html))
-                if page is not None:
+                after = _Page(row.id, row.url, row.host or None, row.path, lines(row.html), row.copy)
+                if page is not None and not page.copy:
                     rows.append((page.id, page.url, main_text(page.lines, _nearest(page, before, after))))
                 before, page = page, after
             yield pd.DataFrame(rows, columns=["id", "url", "text"])
-        if page is not None:
+        if page is not None and not page.copy:
             yield pd.DataFrame([(page.id, page.url, main_text(page.lines, _nearest(page, before, None)))], columns=["id", "url", "text"])
 
-    ordered = named.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.mapInPandas(extract, f"id {kind}, url string, text string").withColumnsRenamed({"id": id_col, "url": url_col})
+    return _in_ranges(named, order).mapInPandas(extract, f"id {kind}, url string, text string").withColumnsRenamed({"id": id_col, "url": url_col})

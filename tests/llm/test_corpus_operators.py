@@ -203,6 +203,7 @@ def test_page_text_keeps_the_article_only(spark):
 
 def test_shared_lines_are_a_common_subsequence():
     assert page_text.shared_lines(list("abcxd"), list("abyxd")) == {0, 1, 3, 4}
+    assert page_text.shared_lines(["Share", "Home", "News", "Share"], ["Home", "News", "Share"]) == {1, 2, 3}
     assert page_text.shared_lines([], ["a"]) == page_text.shared_lines(["a"], []) == set()
 
 
@@ -217,6 +218,18 @@ def test_markup_of_one_block_does_not_decide_about_others(spark):
     assert got == {1: f"{story.strip()}\n\nRead more", 2: f"News\n\n{other.strip()}", 3: f"News\n\n{other.strip()}\n\nThe end"}
 
 
+def test_page_text_does_not_depend_on_the_number_of_tasks(spark):
+    pages = [(i, f"http://a.example/{i:02}", f"<div>Menu</div><p>Page {i}</p><div>Notice</div>") for i in range(20)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in (1, 7, 30):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            assert sorted(map(tuple, page_text.extract_text(table).select("page_id", "text").collect())) == [(i, f"Page {i}") for i in range(20)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(3, "u3", "same"), (1, "u\r\n1", "same"), (2, None, None), (4, "u4", "ä" * 3_000_000), (5, "u5", "")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
