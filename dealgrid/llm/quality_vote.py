@@ -79,15 +79,17 @@ def _shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> Voters | None:
     """Fit the space and its voters on at most `LABELLED` of the labelled documents, chosen by a hash of their id.
 
-    An id with conflicting labels counts as label 0; rows without an id or label are ignored. Without
-    any labelled document there is nothing to learn and the result is None.
+    An id with conflicting labels counts as label 0, one with several texts is learned from once; rows
+    without an id or label are ignored. Without any labelled document there is nothing to learn and the
+    result is None.
     """
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
     known = known.groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).cast("int").alias("label"))
     order = [F.xxhash64("id"), F.col("id")]
     halves = [known.where(F.col("label") == label).orderBy(*order).limit(LABELLED // 2) for label in (0, 1)]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = attach(texts, cut(halves[0].union(halves[1])), "id", "inner").select("label", "text")
+    sample = attach(texts, cut(halves[0].union(halves[1])), "id", "inner")
+    sample = sample.groupBy("id").agg(F.first("label").alias("label"), F.min("text").alias("text"))
     rows = sample.mapInPandas(_shares, "label int, shares binary").collect()  # bounded by LABELLED, 4 KB each
     if not rows:
         return None

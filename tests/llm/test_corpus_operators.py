@@ -15,7 +15,7 @@ import zlib
 import pytest
 from conftest import data_dir
 
-from dealgrid.llm import exact_dedup, jobs, licenses, mixing, near_dedup, packing, page_text, quality_rules, surrogates, warc
+from dealgrid.llm import exact_dedup, jobs, licenses, mixing, near_dedup, packing, page_text, quality_rules, quality_vote, surrogates, warc
 from dealgrid.llm.components import components
 
 # Ids, texts and sources with nulls, empty and long texts, copies, and columns named like the operators' own.
@@ -314,6 +314,12 @@ def test_names_are_replaced_whole_and_wherever_they_recur(spark):
         assert not set(found.groupdict().values()) & set(re.findall(r"[\w'-]+", old))
 
 
+def test_repeated_ids_are_learned_from_once(spark):
+    docs = spark.createDataFrame([(1, f"some text {i}") for i in range(50)] + [(2, "another text")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    assert sorted(quality_vote.learn(docs, labels).labels) == [0, 1]
+
+
 def test_votes_agree_with_held_out_labels(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).select("doc_id", "quality")
