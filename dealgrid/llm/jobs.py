@@ -12,7 +12,20 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealgrid.llm import exact_dedup, licenses, mixing, near_dedup, packing, page_text, quality_rules, quality_vote, surrogates, warc
+from dealgrid.llm import (
+    exact_dedup,
+    filter_audit,
+    licenses,
+    mixing,
+    near_dedup,
+    packing,
+    page_text,
+    quality_rules,
+    quality_vote,
+    source_terms,
+    surrogates,
+    warc,
+)
 from dealgrid.llm.common import read
 from dealgrid.plans.context import checkpoint_root
 
@@ -81,3 +94,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that every document names or contains."""
     return licenses.scan_documents(read(spark, data_dir, "documents"))
+
+
+def source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return source_terms.compare_sources(read(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text filter removes alone, after others and in every order, per language."""
+    return filter_audit.audit_filters(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
