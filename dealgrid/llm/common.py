@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,3 +52,13 @@ def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str
     partition of such a key, since `lookup` has only one row to repeat beside each part.
     """
     return rows.join(F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup, on, how)
+
+
+def map_texts(rows: DataFrame, function: Callable[[Iterator], Iterator], columns: str) -> DataFrame:
+    """`rows.mapInPandas(function)`, whose result has the column `id` and `columns`.
+
+    Ids go through as text: pandas turns numbers beside a missing one into floats, which rounds large ids.
+    """
+    kind = rows.schema["id"].dataType
+    mapped = rows.withColumn("id", F.col("id").cast("string")).mapInPandas(function, f"id string, {columns}")
+    return mapped.withColumn("id", F.col("id").cast(kind))

@@ -21,9 +21,8 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from dealgrid.llm.common import attach, cut
+from dealgrid.llm.common import attach, cut, map_texts
 
 CAPACITY = 1024
 END_ID = 2
@@ -73,8 +72,7 @@ def _pieces(docs: DataFrame, capacity: int, folder: str | None) -> DataFrame:
             out.insert(0, "id", batch["id"].array[out.pop("row")])
             yield out
 
-    fields = [("piece", T.IntegerType()), *[(name, T.LongType()) for name in ("start", "length", "ids_crc32")]]
-    return docs.mapInPandas(split, T.StructType([docs.schema["id"], *[T.StructField(*f) for f in fields]]))
+    return map_texts(docs, split, "piece int, start long, length long, ids_crc32 long")
 
 
 class Run(NamedTuple):

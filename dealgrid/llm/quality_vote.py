@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealgrid.llm.common import attach, cut
+from dealgrid.llm.common import attach, cut, map_texts
 
 TERMS = 2_048
 DIMENSIONS = 48
@@ -120,5 +120,4 @@ def score_documents(docs: DataFrame, voters: Voters | None, id_col: str = "doc_i
                 yield pd.DataFrame({"id": block["id"].array, "score": scores.astype(float)})
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInPandas(score, f"id {kind}, score double").withColumnRenamed("id", id_col)
+    return map_texts(texts, score, "score double").withColumnRenamed("id", id_col)
