@@ -9,7 +9,6 @@ own; only the counts of licence words are moved.
 
 from __future__ import annotations
 
-import bisect
 import math
 import re
 from collections import Counter, defaultdict
@@ -17,10 +16,13 @@ from collections.abc import Iterator, Mapping
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealgrid.llm.common import map_texts
+
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 TEXT_DIR = Path(__file__).parent / "licence_texts"
 PASSAGE, RARE_WORDS = 20, 8  # so many words of each passage are indexed, so parts of a licence text are found too
@@ -98,10 +100,29 @@ def split(text: str | None) -> list[bytes]:
 
 class _Entry(NamedTuple):
     label: str
-    words: list[bytes]
-    phrase: list[bytes]
+    codes: np.ndarray  # of its words
+    rarity: np.ndarray  # of its words
+    phrase: np.ndarray
     phrase_at: int
-    weight: float
+
+
+class Match(NamedTuple):
+    """A licence text found in place: the words it spans and the share of it that is there."""
+
+    label: str
+    start: int
+    end: int
+    share: float
+    weight: float  # how much rare text matched
+
+
+def _positions(codes: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """Where `phrase` stands in `codes`."""
+    ends = len(codes) - len(phrase) + 1
+    same = np.ones(max(ends, 0), bool)
+    for k, code in enumerate(phrase):
+        same &= codes[k : k + len(same)] == code
+    return np.flatnonzero(same)
 
 
 class Index:
@@ -116,11 +137,13 @@ class Index:
         total = documents + len(texts)
         self.rarity = {word: math.log(1 + total / (n + (counts or {}).get(word, 0))) for word, n in spread.items()}
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
+        self.codes = {word: code for code, word in enumerate(self.rarity)}
+        coded = lambda words: np.array([self.codes[w] for w in words])
         self.entries = []
         for t, (template, text) in enumerate(zip(known, texts, strict=True)):
             phrase = split(template.mandatory)
             at = next(i for i in range(len(text)) if text[i : i + len(phrase)] == phrase)
-            self.entries.append(_Entry(template.label, text, phrase, at, sum(self.rarity[w] for w in text)))
+            self.entries.append(_Entry(template.label, coded(text), np.array([self.rarity[w] for w in text]), coded(phrase), at))
             for start in range(0, len(text), PASSAGE):
                 passage = range(start, min(start + PASSAGE, len(text)))
                 for position in sorted(passage, key=lambda i: (-self.rarity[text[i]], -len(text[i]), i))[:RARE_WORDS]:
@@ -128,31 +151,45 @@ class Index:
         self.phrases = [(split(phrase), label) for phrase, label in PHRASES.items()]
         self.known = frozenset(self.postings) | {phrase[0] for phrase, _ in self.phrases}
 
-    def matches(self, words: list[bytes], places: dict[bytes, list[int]]) -> dict[str, float]:
-        """Labels of the templates found, each with the best share of its text found in place."""
+    def matches(self, words: list[bytes], places: dict[bytes, list[int]]) -> Iterator[Match]:
+        """The places where enough of a template stands around its mandatory phrase."""
         votes = Counter((t, at - position) for word, found in places.items() for t, position in self.postings.get(word, ()) for at in found)
         starts: dict[int, list[int]] = defaultdict(list)
         for (t, start), n in votes.items():
-            if n >= min(VOTES, len(self.entries[t].words)):
+            if n >= min(VOTES, len(self.entries[t].codes)):
                 starts[t].append(start)
-        best: dict[str, float] = {}
+        codes = np.array([self.codes.get(word, -1) for word in words]) if starts else None
         for t, agreed in starts.items():
-            entry = self.entries[t]
-            agreed.sort()
-            for start in agreed:
-                at = start + entry.phrase_at
-                moved = [s for s in range(-min(DRIFT, at), DRIFT + 1) if words[at + s : at + s + len(entry.phrase)] == entry.phrase]
-                if not moved:
+            entry, agreed = self.entries[t], np.sort(agreed)
+            for start in _positions(codes, entry.phrase) - entry.phrase_at:
+                near = agreed[np.searchsorted(agreed, start - DRIFT) : np.searchsorted(agreed, start + DRIFT, "right")]
+                if not len(near):
                     continue
-                near = {start + s for s in moved}.union(
-                    agreed[bisect.bisect_left(agreed, start - DRIFT) : bisect.bisect_right(agreed, start + DRIFT)]
-                )
-                inside = {
-                    i for s in near for i in range(max(0, -s), min(len(entry.words), len(words) - s)) if words[s + i] == entry.words[i]
-                }
-                share = sum(self.rarity[entry.words[i]] for i in inside) / entry.weight
+                inside = np.zeros(len(entry.codes), bool)
+                for s in {int(start), *near.tolist()}:
+                    first, last = max(0, -s), min(len(entry.codes), len(words) - s)
+                    inside[first:last] |= codes[s + first : s + last] == entry.codes[first:last]
+                weight = float(entry.rarity[inside].sum())
+                share = weight / float(entry.rarity.sum())
                 if share >= LEAST_SHARE:
-                    best[entry.label] = max(best.get(entry.label, 0.0), share)
+                    yield Match(entry.label, max(0, int(start)), min(len(words), int(start) + len(inside)), share, weight)
+
+    def labels(self, words: list[bytes], places: dict[bytes, list[int]]) -> dict[str, float]:
+        """Labels of the licences found, each with the best share of its text.
+
+        Where templates overlap, the words belong to the one that matches most: a licence that another one
+        names or quotes is no licence of the document.
+        """
+        found = sorted(self.matches(words, places), key=lambda m: (-m.weight, m.label, m.start))
+        names = sorted({m.label for m in found})
+        owner = np.full(len(words) if found else 0, -1)
+        best: dict[str, float] = {}
+        for match in found:
+            span, own = owner[match.start : match.end], names.index(match.label)
+            if 2 * np.count_nonzero((span >= 0) & (span != own)) > len(span):
+                continue
+            span[span < 0] = own
+            best[match.label] = max(best.get(match.label, 0.0), match.share)
         return best
 
 
@@ -166,7 +203,7 @@ def scan(text: str | None, index: Index | None = None) -> tuple:
             if word in index.known:
                 places[word].append(i)
     named = [(i, label) for phrase, label in index.phrases for i in places.get(phrase[0], ()) if words[i : i + len(phrase)] == phrase]
-    found = index.matches(words, places)
+    found = index.labels(words, places)
     at = [i for i, _ in named]
     base = {label for _, label in named}
     return (
@@ -215,5 +252,4 @@ def scan_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             found.insert(0, "id", batch["id"].array)
             yield found
 
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInPandas(scan_batches, f"id {kind}, {COLUMNS}").withColumnRenamed("id", id_col)
+    return map_texts(texts, scan_batches, COLUMNS).withColumnRenamed("id", id_col)
