@@ -211,8 +211,8 @@ def test_markup_of_one_block_does_not_decide_about_others(spark):
     story, other = "The story stands in a plain block and is long enough to be one. " * 2, "Another story, told on the next page of this site. " * 2
     pages = [
         (1, "http://a.example/a/1", f"<div>Welcome</div><div>{story}</div><article><p>Read more</p></article>"),
-        (2, "http://a.example/b/2", f"<div>Welcome</div><main><h1>News</h1><p>Share this</p><p>{other}</p></main>"),
-        (3, "http://a.example/b/3", f"<div>Welcome</div><main><h1>News</h1><p>Share this</p><p>{other}</p><p>The end</p></main>"),
+        (2, "http://a.example/b/2", f"<div>Welcome</div><main><h1>News</h1><div>Share this</div><p>{other}</p></main>"),
+        (3, "http://a.example/b/3", f"<div>Welcome</div><main><h1>News</h1><div>Share this</div><p>{other}</p><p>The end</p></main>"),
     ]
     got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got == {1: f"{story.strip()}\n\nRead more", 2: f"News\n\n{other.strip()}", 3: f"News\n\n{other.strip()}\n\nThe end"}
