@@ -7,6 +7,7 @@ row per document, page or piece.
 from __future__ import annotations
 
 import re
+import secrets
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,10 +67,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates for its personal data and secrets.
 
-    Set `dealgrid.surrogates.key` to a secret of your own: whoever knows the key can recompute surrogates.
+    Set `dealgrid.surrogates.key` to a secret of your own to get the same surrogates in every run: whoever
+    knows the key can recompute them. Without it, each run draws a key that nobody knows.
     """
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    return surrogates.replace_entities(docs, spark.conf.get(surrogates.KEY_CONF, "dealgrid"))
+    return surrogates.replace_entities(docs, spark.conf.get(surrogates.KEY_CONF, None) or secrets.token_hex(32))
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:

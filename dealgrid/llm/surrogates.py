@@ -29,7 +29,9 @@ FEMALE_NAMES = "Anna Clara Diana Eva Helena Julia Laura Lea Maria Nina Nora Olga
 CONSONANTS, VOWELS = "bdfghjklmnprstvz", "aeiouaeiouaeioua"
 LATIN, CYRILLIC = "abdefghijklmnoprstuvzABDEFGHIJKLMNOPRSTUVZ", "абдефгхийклмнопрстувзАБДЕФГХИЙКЛМНОПРСТУВЗ"
 
-MAIL = r"(?<![A-Za-z0-9._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+# The name of a mailbox starts after another script than its own, or is all that stands before the @.
+MAILBOX = r"(?:(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++|(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+)"
+MAIL = MAILBOX + r"@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 COMPUTER = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
 ACCOUNT = r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
@@ -51,8 +53,8 @@ TITLE = rf"\b(?:{MALE_TITLES}|{FEMALE_TITLES})\.? (?:(?:Dr|Prof)\.? )*+{PARTICLE
 NAME_WORD = r"\p{Lu}(?=['’-]?\p{L})[\p{L}\p{M}]*+(?:(?:-|['’](?!s(?!\p{L})))[\p{L}\p{M}]++)*+"
 INITIALS = r"(?:\p{Lu}\.[ -]?)*+"
 NAME = rf"{TITLE}{INITIALS}{NAME_WORD}(?: {PARTICLES}{INITIALS}{NAME_WORD})*+"
-# Entities start a word; most words are ruled out by what an entity's first word must hold.
-START = r"(?<![A-Za-z])(?=\S*[0-9@=:]|[MHFSГ]|(?i:passw|pwd|token|secret|api|access))"
+# Entities start a word; most words are ruled out by what an entity's first word must hold near its start.
+START = r"(?<![A-Za-z])(?=\S{0,100}[0-9@=:]|[MHFSГ]|(?i:passw|pwd|token|secret|api|access))"
 ENTITY = START + "(?:" + "|".join([SECRET, MAIL, COMPUTER, ACCOUNT, SOCIAL, PHONE, CARD, KEY, NAME]) + ")"
 # What every entity contains; texts without it are not searched further.
 HINT = rf"[0-9@=:]|\b(?=[MHFSГ])(?:{MALE_TITLES}|{FEMALE_TITLES})\.? "
