@@ -19,7 +19,8 @@ SYMBOLS = "[#*$%&|<>]+"
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
-# The most frequent function words of English, German, French and Spanish.
+# The most frequent function words of English, German, French and Spanish, the only languages judged by them.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     *"the of and to a in is that it for was on with as be by this are at from".split(),
     *"der die und den von zu das mit sich des für auf ist im dem nicht ein eine als".split(),
@@ -29,19 +30,20 @@ STOP_WORDS = (
 
 
 class Rule(NamedTuple):
-    """Bounds of one measure, both inclusive; they hold for texts of at least `from_words` words."""
+    """Bounds of one measure, both inclusive; they hold for texts of at least `from_words` words, in `languages` if given."""
 
     measure: str
     low: float
     high: float
     from_words: int = 0
+    languages: tuple[str, ...] = ()
 
 
 RULES = (
     Rule("mean_word_chars", 1.5, 20.0),
     Rule("symbols_per_word", 0.0, 0.3),
     Rule("exclamations_per_word", 0.0, 0.3),
-    Rule("stop_word_share", 0.03, 1.0, from_words=25),
+    Rule("stop_word_share", 0.03, 1.0, from_words=25, languages=STOP_WORD_LANGUAGES),
     Rule("repeated_line_share", 0.0, 0.4),
     Rule("ellipsis_line_share", 0.0, 0.5),
 )
@@ -134,24 +136,33 @@ def base_failed(m: Column) -> Column:
     return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
 
 
-def passes(m: Column, rules: Sequence[Rule] = RULES) -> Column:
-    """Whether a struct of measures is within every bound of the table."""
+def passes(m: Column, language: Column, rules: Sequence[Rule] = RULES) -> Column:
+    """Whether a struct of measures is within every bound of the table that holds for its length and language."""
     verdict = ~base_failed(m)
     for rule in rules:
-        inside = m[rule.measure].between(rule.low, rule.high)
-        verdict = verdict & (inside if not rule.from_words else inside | (m["n_words"] < rule.from_words))
+        exempt = m["n_words"] < rule.from_words
+        if rule.languages:
+            exempt = exempt | ~F.coalesce(language.isin(*rule.languages), F.lit(False))
+        verdict = verdict & (m[rule.measure].between(rule.low, rule.high) | exempt)
     return verdict
 
 
-def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _language(docs: DataFrame, lang_col: str) -> Column:
+    return F.col(lang_col) if lang_col in docs.columns else F.lit(None).cast("string")
+
+
+def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """One row per document: its id, every measure, `base_failed` and `kept`.
 
-    Repeated rows are judged alike; an id may be null; other columns of `docs` are ignored.
+    Stop words are judged only in the languages whose stop words the table knows; texts of other or
+    unknown languages, or of tables without a language column, may have any share of them. Repeated rows
+    are judged alike; an id may be null; other columns of `docs` are ignored.
     """
-    measured = docs.select(F.col(id_col), measures(F.col(text_col)).alias("m"))
-    return measured.select(id_col, "m.*", base_failed(F.col("m")).alias("base_failed"), passes(F.col("m")).alias("kept"))
+    measured = docs.select(F.col(id_col), measures(F.col(text_col)).alias("m"), _language(docs, lang_col).alias("language"))
+    kept = passes(F.col("m"), F.col("language"))
+    return measured.select(id_col, "m.*", base_failed(F.col("m")).alias("base_failed"), kept.alias("kept"))
 
 
-def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of `docs` whose text passes, with their own columns."""
-    return docs.where(let(measures(F.col(text_col)), lambda m: passes(m)))
+def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of `docs` whose text passes, with their own columns; languages as in `score_documents`."""
+    return docs.where(let(measures(F.col(text_col)), lambda m: passes(m, _language(docs, lang_col))))
