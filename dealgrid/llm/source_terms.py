@@ -36,7 +36,7 @@ LETTERS = bytes(
 BLOCK_BITS = 32_768  # the size of Spark's bitmap functions
 FILTER_BITS = 2_048 * BLOCK_BITS  # 8 MB, sent to every task
 HELD_TERMS = 500_000  # counts that a task holds before it passes them on
-CELLS = 2_000_000  # sources x terms that are compared at a time
+CELLS = 100_000  # sources x terms that are compared at a time
 
 
 def _place(language: str, prefix: bytes) -> int:
