@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealgrid.sources.storage import file_stamps
+from dealgrid.sources.storage import folder_state
 
 # Largest dimension, in estimated bytes after its projection, that a lookup broadcasts to every task.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Results of size checks, by the plan's semantic hash and the stamps of the files it reads: a
+# Results of size checks, by the plan's semantic hash and the state of the folders it reads: a
 # dimension read twice over unchanged files is measured once, a rewritten one again.
 _MEASURED: dict[tuple, int] = {}
 _MEASURED_LIMIT = 1024
@@ -45,7 +45,7 @@ def row_bytes(schema: T.StructType) -> int:
 def _key(df: DataFrame) -> tuple | None:
     try:
         files = df.inputFiles()
-        return (df.semanticHash(), file_stamps(df.sparkSession, files)) if files else None
+        return (df.semanticHash(), folder_state(df.sparkSession, files)) if files else None
     except Exception:
         return None
 
@@ -82,6 +82,24 @@ def maybe_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) ->
     return F.broadcast(df) if is_bounded(df, max_bytes) else df
 
 
+# A key is hot when it has more rows than half of what a shuffle partition gets on average. Hot keys
+# are split into pieces this many times smaller than a partition, so that chance spreads them evenly.
+PIECES_A_PARTITION = 32
+
+
+def _hot_keys(fact: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hot keys of `fact`, at most two for each shuffle partition, and the number of `_pieces` to split each into."""
+    partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    average = fact.count() / partitions
+    counts = fact.groupBy(*[F.col(k).alias(f"_hot_{i}") for i, k in enumerate(keys)]).count()
+    for i in range(len(keys)):
+        counts = counts.where(F.col(f"_hot_{i}").isNotNull())
+    pieces = F.ceil(F.col("count") * PIECES_A_PARTITION / average).cast("int") if average else F.lit(1)
+    hot = counts.where(F.col("count") > average / 2).withColumn("_pieces", pieces).drop("count")
+    found = hot.collect()
+    return fact.sparkSession.createDataFrame(found, hot.schema) if found else None
+
+
 def lookup(
     fact: DataFrame,
     dim: DataFrame,
@@ -93,22 +111,25 @@ def lookup(
     """Join `fact` to `dim` on equal keys, keeping plain join semantics (a repeated key repeats rows).
 
     `dim`'s column names must differ from `fact`'s. The dimension is broadcast when its size is
-    proven small. Otherwise the join shuffles, and the fact rows of a left join that lack a key, which
-    can never match, are spread over all tasks.
+    proven small. Otherwise the join shuffles: rows of a key that holds a large share of `fact` are dealt
+    out in pieces, each with its own copy of the key's dimension rows, and rows without a key, which can
+    never match, are spread over all tasks.
     """
-    cond: Column | None = None
-    for fk, dk in zip(fact_keys, dim_keys, strict=True):
-        term = fact[fk] == dim[dk]
-        cond = term if cond is None else cond & term
+    match = lambda left, right: [left[fk] == right[dk] for fk, dk in zip(fact_keys, dim_keys, strict=True)]
     if is_bounded(dim, max_bytes):
-        return fact.join(F.broadcast(dim), cond, how)
-    if how != "left":
-        return fact.join(dim, cond, how)
-    # A missing key matches nothing; a part of its own, by the rest of the row, keeps such rows from piling up.
+        return fact.join(F.broadcast(dim), match(fact, dim), how)
+    hot = None if fact.isStreaming else _hot_keys(fact, fact_keys)
     missing = F.lit(False)
     for fk in fact_keys:
         missing = missing | F.col(fk).isNull()
-    spread = fact.withColumn("_spread", F.when(missing, F.pmod(F.hash(*fact.columns), F.lit(1_000_000)) + 1).otherwise(0))
-    matches = [spread[fk] == dim[dk] for fk, dk in zip(fact_keys, dim_keys, strict=True)]
-    keyed = dim.withColumn("_part", F.lit(0))
-    return spread.join(keyed, [*matches, spread["_spread"] == keyed["_part"]], "left").drop("_spread", "_part")
+    piece = F.lit(1)
+    dealt, copies = fact, dim.withColumn("_piece", F.lit(0))
+    if hot is not None:
+        same = lambda df, keys: [df[k] == hot[f"_hot_{i}"] for i, k in enumerate(keys)]
+        dealt = fact.join(F.broadcast(hot), same(fact, fact_keys), "left").select(fact["*"], hot["_pieces"])
+        piece = F.coalesce("_pieces", F.lit(1))
+        numbers = F.sequence(F.lit(0), piece - 1)
+        copies = dim.join(F.broadcast(hot), same(dim, dim_keys), "left").select(dim["*"], F.explode(numbers).alias("_piece"))
+    place = F.hash(*[c for c in fact.columns])
+    dealt = dealt.withColumn("_part", F.when(missing, F.pmod(place, F.lit(1_000_000)) + 1).otherwise(F.pmod(place, piece)))
+    return dealt.join(copies, [*match(dealt, copies), dealt["_part"] == copies["_piece"]], how).drop("_part", "_piece", "_pieces")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealgrid.sources.tables import conform, read_files
+from dealgrid.sources.tables import read_conformed
 
 
 def trim_text(df: DataFrame) -> DataFrame:
@@ -30,6 +30,6 @@ def ingest(spark: SparkSession, files: str, table: str, out_path: str) -> DataFr
     A missing or mistyped column raises before anything is written. `out_path` must be new: each
     load is published as a fresh version that replaces the previous load whole for its readers.
     """
-    loaded = trim_text(conform(read_files(spark, files, table), table))
+    loaded = trim_text(read_conformed(spark, files, table))
     loaded.write.parquet(out_path)
     return spark.read.parquet(out_path)

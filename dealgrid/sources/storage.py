@@ -5,7 +5,11 @@ Spark writes `_SUCCESS` into a table's folder last, so a folder without it is ha
 
 from __future__ import annotations
 
+import hashlib
+import os
+import re
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -23,14 +27,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(at)
 
 
-def file_stamps(spark: SparkSession, files: Iterable[str]) -> tuple[tuple[str, int, int], ...]:
-    """Path, length and modification time of each file: they change when the file is rewritten."""
-    stamps = []
-    for file in sorted(files):
-        store, at = _open(spark, file)
-        status = store.getFileStatus(at)
-        stamps.append((file, status.getLen(), status.getModificationTime()))
-    return tuple(stamps)
+def folder_state(spark: SparkSession, files: Iterable[str]) -> str:
+    """A digest of the names, lengths and times of all files beside `files`: it changes when any of them does.
+
+    Each folder is asked once, however many files it holds.
+    """
+    state = hashlib.sha1()
+    for folder in sorted({os.path.dirname(file) for file in files}):
+        store, at = _open(spark, unquote(folder))
+        listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(store.listStatus(at))
+        state.update(re.sub(r"access_time=\d+", "", listed).encode())
+    return state.hexdigest()
 
 
 def complete_folders(spark: SparkSession, path: str, marker: str = SUCCESS) -> list[str]:

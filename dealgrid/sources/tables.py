@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealgrid.sources.schemas import INT_FLAGS, SCHEMAS, TEXT_FLAGS
+from dealgrid.sources.storage import folder_state
 
 
 class SchemaMismatch(ValueError):
@@ -56,11 +60,15 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*out)
 
 
-def lacking_columns(spark: SparkSession, files: list[str], columns: list[str]) -> list[tuple[str, str]]:
-    """(file, column) for each of `columns` that a Parquet file lacks; the footers are read on the executors.
+# How the files of a table store its columns, by table and state of its folders: footers are read once.
+_LAYOUTS: dict[tuple[str, str], dict[str, list[str]]] = {}
+_LAYOUTS_LIMIT = 1024
 
-    Spark takes a folder's columns from one of its files and reads a column that another file lacks
-    as NULL, so every file must be asked.
+
+def file_layouts(spark: SparkSession, files: list[str], columns: list[str]) -> dict[str, list[str]]:
+    """The Parquet files by how they store `columns`; the footers are read on the executors.
+
+    Spark takes a folder's columns and types from one of its files, so every file must be asked.
     """
 
     def ask(batches):
@@ -77,24 +85,57 @@ def lacking_columns(spark: SparkSession, files: list[str], columns: list[str]) -
                     rows.append((path, None))  # a store that only Spark reads
                     continue
                 with store.open_input_file(name) as file:
-                    found = parquet.read_schema(file).names
-                rows += [(path, column) for column in columns if column not in found]
-            yield pd.DataFrame(rows, columns=["path", "column"])
-
-    paths = spark.createDataFrame([(file,) for file in files], "path string").repartition(min(len(files), 200))
-    answers = [tuple(row) for row in paths.mapInPandas(ask, "path string, column string").collect()]
-    unread = [path for path, column in answers if column is None]
-    asked = [(path, column) for path in unread for column in columns if column not in spark.read.parquet(path).columns]
-    return sorted([answer for answer in answers if answer[1] is not None] + asked)
+                    schema = parquet.ParquetFile(file).schema
+                leaves = [schema.column(i) for i in range(len(schema.names))]
+                kinds = [f"{x.path} {x.physical_type} {x.logical_type}" for x in leaves if x.path.split(".")[0] in columns]
+                rows.append((path, "\n".join(sorted(kinds))))
+            yield pd.DataFrame(rows, columns=["path", "layout"])
 
+    def ask_spark(path: str) -> str:
+        return "\n".join(sorted(f"{f.name} {f.dataType.simpleString()}" for f in spark.read.parquet(unquote(path)).schema if f.name in columns))
 
-def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet files at `path`, after checking that each holds every declared column of table `name`."""
+    paths = spark.createDataFrame([(file,) for file in files], "path string").repartition(min(len(files), 200))
+    answers = {row["path"]: row["layout"] for row in paths.mapInPandas(ask, "path string, layout string").collect()}
+    unread = [path for path, layout in answers.items() if layout is None]
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        answers.update(zip(unread, pool.map(ask_spark, unread)))
+    layouts: dict[str, list[str]] = {}
+    for path, layout in sorted(answers.items()):
+        layouts.setdefault(layout, []).append(path)
+    return layouts
+
+
+def read_layouts(spark: SparkSession, path: str, name: str) -> list[DataFrame]:
+    """The Parquet files at `path`, one DataFrame for each way in which they store the columns of table `name`."""
     found = spark.read.parquet(path)
     files = found.inputFiles()
-    if len(files) > 1 and (lacking := lacking_columns(spark, files, SCHEMAS[name].names)):
-        raise SchemaMismatch(f"table {name}: " + "; ".join(f"{file} lacks column {column}" for file, column in lacking[:20]))
-    return found
+    if len(files) < 2:
+        return [found]
+    key = (name, folder_state(spark, files))
+    if key not in _LAYOUTS:
+        if len(_LAYOUTS) >= _LAYOUTS_LIMIT:
+            _LAYOUTS.clear()
+        _LAYOUTS[key] = file_layouts(spark, files, SCHEMAS[name].names)
+    layouts = list(_LAYOUTS[key].values())
+    if len(layouts) == 1:
+        return [found]
+    return [spark.read.option("basePath", path).parquet(*map(unquote, alike)) for alike in layouts]
+
+
+def read_conformed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files at `path` in the declared schema of table `name`, though they may store a flag or time differently.
+
+    A column that any of the files lacks, or holds under a type that can't be read, raises `SchemaMismatch`.
+    """
+    parts, problems = [], []
+    for files in read_layouts(spark, path, name):
+        try:
+            parts.append(conform(files, name))
+        except SchemaMismatch as mismatch:
+            problems.append(f"{mismatch} (in {files.inputFiles()[0]})")
+    if problems:
+        raise SchemaMismatch("; ".join(problems))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -110,10 +151,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     path = table_path(data_dir, name)
     try:
-        files = read_files(spark, path, name)
+        return read_conformed(spark, path, name)
     except AnalysisException:
-        files = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return conform(files, name)
+        return conform(spark.read.schema(SCHEMAS[name]).parquet(path), name)
 
 
 class Tables:

@@ -1,15 +1,9 @@
-"""Shared pieces of the streaming jobs: file sources, change-log sinks, draining a stream.
-
-Results that change over time (counts, summaries, current deal state) are kept as a change log:
-after each micro-batch the rows whose value changed are appended under their batch id, and the
-current table is the latest row per key. Appending never rewrites earlier output, a replayed
-batch only appends identical rows again (the latest-row read collapses them), and the work per
-batch is proportional to what changed, not to the size of the table.
-
-So that reads stay proportional to the table rather than to its history, a drained stream
-compacts its log once enough batches have accumulated: the current table is written once as a
-snapshot under `_snapshots/snapshot=<batch id>`, and later reads take that snapshot plus only the
-batches after it (the log is partitioned by batch id, so older batches are pruned, not read).
+"""Shared pieces of the streaming jobs: file sources, tables kept current batch by batch, draining a stream.
+
+Results that change over time (counts, summaries, current deal state) are tables of the library like
+any other: each micro-batch merges its changed rows with the newest complete version and writes the
+next one, which readers find once it is complete. A batch that is replayed after a restart starts from
+the version before it, so its changes never apply twice.
 """
 
 from __future__ import annotations
@@ -21,21 +15,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from dealgrid.sources.storage import complete_folders
 from dealgrid.sources.schemas import SCHEMAS
-from dealgrid.sources.tables import conform, read_files, table_path
+from dealgrid.sources.tables import SchemaMismatch, conform, read_layouts, table_path
 
 # State store for deduplication and aggregation state: RocksDB keeps state on local disk and
 # snapshots it to the checkpoint, so state far larger than executor memory is fine.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-BATCH_COLUMN = "stream_batch"
-SNAPSHOTS = "_snapshots"
 MAX_FILES_CONF = "dealgrid.stream.maxFilesPerTrigger"
 DEFAULT_MAX_FILES = 1000
-COMPACT_CONF = "dealgrid.stream.compactAfterBatches"
-DEFAULT_COMPACT_AFTER = 20
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -61,7 +51,10 @@ def file_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_tr
     """
     path = table_path(data_dir, table)
     try:
-        schema = read_files(spark, path, table).schema
+        first, *others = read_layouts(spark, path, table)
+        if others:
+            raise SchemaMismatch(f"table {table}: the files of a stream must store every column alike")
+        schema = first.schema
     except AnalysisException:
         # Nothing delivered yet: stream under the declared schema until the first files arrive.
         schema = SCHEMAS[table]
@@ -71,16 +64,6 @@ def file_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_tr
     return conform(reader.parquet(_as_glob(path)), table)
 
 
-def change_log_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A micro-batch writer that appends the batch's changed rows to the change log at `path`."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        tagged.write.mode("append").partitionBy(BATCH_COLUMN).parquet(path)
-
-    return write
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at `path`, or an empty one of `schema` when nothing has written it yet."""
     try:
@@ -89,52 +72,27 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
-def _with(schema: StructType, column: str) -> StructType:
-    return StructType(schema.fields + [StructField(column, LongType())])
-
-
-def _latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame | None, int]:
-    """(rows of the newest complete snapshot, the batch id it covers), or (None, -1) without one."""
-    names = complete_folders(spark, f"{path}/{SNAPSHOTS}")
-    if not names:
-        return None, -1
-    covered, name = max((int(name.split("-")[1]), name) for name in names)
-    return spark.read.schema(schema).parquet(f"{path}/{SNAPSHOTS}/{name}"), covered
+def _newest(spark: SparkSession, table: str, before: int | None = None) -> str | None:
+    """The folder of the newest complete version of `table`, or of the newest one that an earlier batch wrote."""
+    versions = complete_folders(spark, table)
+    if before is not None:
+        versions = [name for name in versions if name < f"version={before:012d}"]
+    return f"{table}/{versions[-1]}" if versions else None
 
 
-def _log_since(spark: SparkSession, path: str, schema: StructType, after: int) -> DataFrame:
-    return read_or_empty(spark, path, _with(schema, BATCH_COLUMN)).where(F.col(BATCH_COLUMN) > after)
+def version_writer(table: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer that puts the batch's rows in place of those with equal keys and writes a new version."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, values = batch.sparkSession, [c for c in batch.columns if c not in keys]
+        rows = batch.withColumn("_batch", F.lit(1))
+        if current := _newest(spark, table, before=batch_id):
+            rows = rows.unionByName(spark.read.schema(batch.schema).parquet(current).withColumn("_batch", F.lit(0)))
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_row"))
+        merged = latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
+        merged.write.parquet(f"{table}/version={batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """The current table of a change log: per key (NULL keys included), the row of the latest batch.
-
-    `schema` is the schema of the logged rows, without the batch id.
-    """
-    snapshot, covered = _latest_snapshot(spark, path, schema)
-    log = _log_since(spark, path, schema, covered)
-    if snapshot is not None:
-        log = snapshot.withColumn(BATCH_COLUMN, F.lit(covered).cast("long")).unionByName(log)
-    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
-    return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
-
-
-def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, after_batches: int | None = None) -> bool:
-    """Snapshot the current table once at least `after_batches` batches followed the last snapshot.
-
-    Every snapshot goes to a new folder, named by the newest batch it covers; one that was only half
-    written before a restart is ignored and written anew. Returns whether a snapshot was written.
-    """
-    if after_batches is None:
-        after_batches = int(spark.conf.get(COMPACT_CONF, None) or DEFAULT_COMPACT_AFTER)
-    _, covered = _latest_snapshot(spark, path, schema)
-    pending = _log_since(spark, path, schema, covered).select(BATCH_COLUMN).distinct()
-    stats = pending.agg(F.count(F.lit(1)).alias("n"), F.max(BATCH_COLUMN).alias("top")).first()
-    if stats["n"] < after_batches or stats["top"] is None:
-        return False
-    latest_rows(spark, path, keys, schema).write.parquet(f"{path}/{SNAPSHOTS}/upto-{stats['top']}-{uuid.uuid4().hex[:8]}")
-    return True
+    return write
 
 
 def run_until_drained(
@@ -175,11 +133,9 @@ def append_until_drained(df: DataFrame, checkpoint: str, path: str) -> Streaming
     return query
 
 
-def drain_into_change_log(
-    df: DataFrame, checkpoint: str, path: str, keys: Sequence[str]
-) -> DataFrame:
-    """Drain an aggregating stream into its change log, compact if due, and return the current table."""
-    run_until_drained(df, checkpoint, change_log_writer(path), "update")
+def keep_current(df: DataFrame, checkpoint: str, table: str, keys: Sequence[str]) -> DataFrame:
+    """Drain an aggregating stream into its table and return the newest version, or no rows if nothing has arrived yet."""
     spark = df.sparkSession
-    compact(spark, path, keys, df.schema)
-    return latest_rows(spark, path, keys, df.schema)
+    run_until_drained(df, checkpoint, version_writer(table, keys), "update")
+    current = _newest(spark, table)
+    return spark.read.schema(df.schema).parquet(current) if current else spark.createDataFrame([], df.schema)

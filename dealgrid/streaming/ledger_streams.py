@@ -2,11 +2,11 @@
 
 * `posted_by_product_stream`: posted revenue per product of the advisory subsidiaries, as a
   streaming aggregation over a stream-static join with the (static) subsidiary and product tables;
-  after each batch the products whose totals changed are appended to the result's change log.
+  after each batch the products whose totals changed take their place in a new version of the result.
 * `daily_posted_amount_stream`: posted totals per ledger date, counting each line once however
   often it is delivered. One de-duplicating stream writes the late lines to a side table through the
   file sink's exactly-once commit log, another adds the on-time posted lines to running totals and
-  appends the dates that changed to the result's change log, so a run reads new lines only.
+  puts the dates that changed into a new version of the result, so a run reads new lines only.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from dealgrid.sources.schemas import GL_LINE_COLUMNS, SCHEMAS
 from dealgrid.sources.tables import Tables
 from dealgrid.streaming.common import (
     append_until_drained,
-    drain_into_change_log,
+    keep_current,
     file_stream,
     read_or_empty,
     use_rocksdb_state,
@@ -38,7 +38,7 @@ def posted_by_product_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = file_stream(spark, data_dir, "gl_lines")
     summary = L.posted_by_product_summary(lines, t["subsidiaries"], t["gl_products"])
     table = output_path(spark, "posted_by_product_stream", data_dir)
-    current = drain_into_change_log(
+    current = keep_current(
         summary, checkpoint_path(spark, "posted_by_product_stream", data_dir), table, PRODUCT_KEYS
     )
     return current.orderBy(F.col("total_amount").desc_nulls_last())
@@ -74,7 +74,7 @@ def daily_posted_amount_stream(spark: SparkSession, data_dir: str, rules: Ledger
         F.sum("Amount").cast(T.DecimalType(28, 2)).alias("total_amount"),
     )
     table = output_path(spark, "daily_posted_amount_stream", data_dir, "totals")
-    return drain_into_change_log(totals, checkpoint_path(spark, "daily_posted_amount_stream", data_dir, "totals"), table, ["GLDate"])
+    return keep_current(totals, checkpoint_path(spark, "daily_posted_amount_stream", data_dir, "totals"), table, ["GLDate"])
 
 
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dealgrid.functions.expressions import key
 from dealgrid.plans.context import checkpoint_path, output_path
-from dealgrid.streaming.common import drain_into_change_log, file_stream, use_rocksdb_state
+from dealgrid.streaming.common import keep_current, file_stream, use_rocksdb_state
 
 
 def type_counts(updates: DataFrame) -> DataFrame:
@@ -20,11 +20,11 @@ def type_counts(updates: DataFrame) -> DataFrame:
 
 
 def deal_type_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the update files; after each batch the changed counts are appended to the counts table."""
+    """Drain the update files; after each batch the changed counts go into a new version of the counts table."""
     use_rocksdb_state(spark)
     table = output_path(spark, "deal_type_counts_stream", data_dir)
     counts = type_counts(file_stream(spark, data_dir, "raw_deal_updates"))
-    current = drain_into_change_log(
+    current = keep_current(
         counts, checkpoint_path(spark, "deal_type_counts_stream", data_dir), table, ["cv_deal_type"]
     )
     return current.orderBy(F.col("deal_count").desc(), "cv_deal_type")

@@ -95,57 +95,31 @@ def test_backlog_is_split_into_small_batches(spark):
     assert diff(current, con, statement_sql("deal_update_stream")) is None
 
 
-def test_compacted_change_logs_read_the_same(spark):
-    """Snapshot after every drain: reads combine the newest snapshot with the later batches only."""
+def test_half_written_versions_are_ignored_and_replayed_batches_apply_once(spark):
+    """Every batch writes a whole version; one that broke off, or was written twice, changes nothing for readers."""
     import glob
+    import shutil
 
     from dealgrid.plans.context import output_path
-    from dealgrid.streaming.common import COMPACT_CONF
-
-    source = data_dir("sf0.01")
-    root = _landing(source)
-    spark.conf.set(COMPACT_CONF, "1")
-    try:
-        _deliver(root, "gl_lines", source, [("p0", 2, 0)])
-        _deliver(root, "raw_deal_updates", source, [("u0", 2, 0)])
-        ledger_streams.posted_by_product_stream(spark, root).collect()
-        deal_updates.deal_update_stream(spark, root).collect()
-        _deliver(root, "gl_lines", source, [("p1", 2, 1), ("p0_again", 2, 0)])
-        _deliver(root, "raw_deal_updates", source, [("u1", 2, 1)])
-        by_product = ledger_streams.posted_by_product_stream(spark, root)
-        current = deal_updates.deal_update_stream(spark, root)
-    finally:
-        spark.conf.unset(COMPACT_CONF)
-    for job in ("posted_by_product_stream", "deal_update_stream"):
-        base = output_path(spark, job, root).removeprefix("file:")
-        assert len(glob.glob(f"{base}/_snapshots/upto-*")) == 2, job
-    con = duck(root)
-    assert _rows(by_product) == _rows(ledger.posted_by_product(spark, root))
-    assert diff(current, con, statement_sql("deal_update_stream")) is None
-
-
-def test_half_written_snapshots_are_ignored_and_written_anew(spark):
-    import glob
-
-    from dealgrid.plans.context import output_path
-    from dealgrid.streaming.common import COMPACT_CONF
+    from dealgrid.streaming.common import version_writer
 
     source = data_dir("sf0.001")
     root = _landing(source)
     _deliver(root, "raw_deal_updates", source, [("u0", 2, 0)])
     full = _rows(deal_updates.deal_update_stream(spark, root))
-    base = output_path(spark, "deal_update_stream", root).removeprefix("file:")
-    # A snapshot that broke off: some rows, but no mark of success.
-    half = f"{base}/_snapshots/upto-0-half"
-    deal_updates.deal_update_stream(spark, root).limit(5).coalesce(1).write.parquet(half)
+    table = output_path(spark, "deal_update_stream", root)
+    base = table.removeprefix("file:")
+    versions = sorted(glob.glob(f"{base}/version=*"))
+    half = f"{base}/version={10**6:012d}-half"
+    shutil.copytree(versions[0], half)
     os.rename(f"{half}/_SUCCESS", f"{half}/_unfinished")
     assert _rows(deal_updates.deal_update_stream(spark, root)) == full
-    spark.conf.set(COMPACT_CONF, "1")
-    try:
-        assert _rows(deal_updates.deal_update_stream(spark, root)) == full
-    finally:
-        spark.conf.unset(COMPACT_CONF)
-    assert len(glob.glob(f"{base}/_snapshots/upto-*/_SUCCESS")) == 1
+
+    counts = f"{table}/counts"
+    for batch_id, rows in [(0, [("a", 1), (None, 2)]), (1, [("a", 5), ("b", 1)]), (1, [("a", 5), ("b", 1)]), (2, [(None, 3)])]:
+        version_writer(counts, ["kind"])(spark.createDataFrame(rows, "kind string, n int"), batch_id)
+    newest = sorted(glob.glob(f"{counts.removeprefix('file:')}/version=*"))[-1]
+    assert {tuple(r) for r in spark.read.parquet(newest).collect()} == {("a", 5), ("b", 1), (None, 3)}
 
 
 def test_streams_before_the_first_delivery_return_empty_tables(spark):
