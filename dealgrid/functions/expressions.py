@@ -72,6 +72,24 @@ def days_between(start: str | Column, end: str | Column) -> Column:
     return F.datediff(F.to_date(col(end)), F.to_date(col(start)))
 
 
+# How many rows of a table a summarised row stands for; plain rows lack it and stand for themselves.
+WEIGHT = "row_count"
+
+
+def narrow(df: DataFrame, *columns: str | Column) -> DataFrame:
+    """`columns` of plain or summarised rows, with the weight of the latter."""
+    return df.select(*columns, *[c for c in df.columns if c == WEIGHT])
+
+
+def weight(df: DataFrame) -> Column:
+    return F.col(WEIGHT) if WEIGHT in df.columns else F.lit(1)
+
+
+def count_rows(df: DataFrame) -> Column:
+    """The number of rows that plain or summarised rows stand for; 0 for none."""
+    return F.coalesce(F.sum(WEIGHT), F.lit(0)).cast("long") if WEIGHT in df.columns else F.count(F.lit(1))
+
+
 def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """First `n` rows by `order`, ties broken by every remaining column so the result is stable.
 

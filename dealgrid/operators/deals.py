@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealgrid.functions.expressions import days_between, full_name, key, recode, report_date
-from dealgrid.functions.joins import lookup
+from dealgrid.functions.joins import DEFAULT_BROADCAST_BYTES, lookup
 from dealgrid.rules import DEFAULT_PIPELINE_RULES, PipelineRules
 
 AsOf = dt.date | str | None
@@ -34,17 +34,20 @@ def drop_test_deals(deals: DataFrame, rules: PipelineRules = DEFAULT_PIPELINE_RU
     return deals.where(not_test_deal(rules, ignore_case))
 
 
-def attach_parties(deals: DataFrame, contacts: DataFrame | None, companies: DataFrame | None) -> DataFrame:
+def attach_parties(
+    deals: DataFrame, contacts: DataFrame | None, companies: DataFrame | None, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
     """Add ClientName (first, space, last; a missing part is empty) and CompanyName (left lookups).
 
-    Reports that show neither name pass no tables and get the columns as NULLs.
+    Reports that show neither name pass no tables and get the columns as NULLs. Tables of up to
+    `max_bytes` are broadcast.
     """
     if contacts is None or companies is None:
         return deals.withColumns({name: F.lit(None).cast("string") for name in ("ClientName", "CompanyName")})
     people = contacts.select(F.col("ContactID").alias("_contact_id"), "FirstName", "LastName")
     firms = companies.select(F.col("CompanyID").alias("_company_id"), F.col("Name").alias("CompanyName"))
-    with_people = lookup(deals, people, ["ContactID"], ["_contact_id"], "left")
-    with_firms = lookup(with_people, firms, ["CompanyID"], ["_company_id"], "left")
+    with_people = lookup(deals, people, ["ContactID"], ["_contact_id"], "left", max_bytes)
+    with_firms = lookup(with_people, firms, ["CompanyID"], ["_company_id"], "left", max_bytes)
     return with_firms.withColumn("ClientName", full_name("FirstName", "LastName")).drop(
         "_contact_id", "_company_id", "FirstName", "LastName"
     )

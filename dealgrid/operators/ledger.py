@@ -16,10 +16,13 @@ shuffle, so the house-account customer or a popular product cannot overload one
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealgrid.functions.expressions import contains_any, key, like_any, top_n
+from dealgrid.functions.expressions import WEIGHT, contains_any, count_rows, key, like_any, narrow, top_n
 from dealgrid.functions.joins import lookup, maybe_broadcast
 from dealgrid.rules import DEFAULT_LEDGER_RULES, LedgerRules
 
@@ -78,20 +81,41 @@ RECENT_LINE_COLUMNS = [
 ]
 
 
-def recent_ledger_lines(gl: DataFrame, subs: DataFrame, n: int = 100, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:
-    """The `n` latest in-scope lines, posted or not (a distributed top-n, no global sort)."""
-    lines = in_scope_lines(gl.select(*RECENT_LINE_COLUMNS), subs, rules)
-    return top_n(lines, n, [F.col("GLDate").desc_nulls_last()])
+Scope = Callable[[DataFrame], DataFrame]
+
+
+def _cut_off(dated: DataFrame, n: int) -> dt.date | None:
+    """The date since which `dated` holds `n` rows; None if it holds fewer. At most `n` dates are looked at."""
+    per_date = dated.where(F.col("GLDate").isNotNull()).groupBy("GLDate").agg(count_rows(dated).alias("n"))
+    gathered = 0
+    for row in per_date.orderBy(F.col("GLDate").desc()).limit(n).collect():
+        gathered += row["n"]
+        if gathered >= n:
+            return row["GLDate"]
+    return None
 
 
-def latest_first(lines: DataFrame, n: int) -> DataFrame:
-    """The `n` latest lines, taken before a lookup that can only add rows per line.
+def _since(lines: DataFrame, dates: DataFrame, scope: Scope, n: int) -> DataFrame:
+    """`lines` without those too old to be among the `n` latest in `scope`, by a count of `dates` that reads few columns."""
+    since = _cut_off(scope(dates), n)
+    return lines if since is None else lines.where(F.col("GLDate") >= F.lit(since))
 
-    A left lookup gives every line at least one row, each with the line's date, so the `n` latest
-    joined rows always come from the `n` latest lines: taking them first keeps the result while the
-    lookup sees `n` lines instead of the whole ledger.
+
+def latest_lines(gl: DataFrame, columns: Sequence[str], n: int, scope: Scope, days: DataFrame | None = None) -> DataFrame:
+    """The `n` latest lines that `scope` keeps: a distributed top-n, which reads `columns` of recent lines only.
+
+    `days`, the daily summary of the ledger, saves the count by date if there is one. A left lookup after
+    this step only adds rows to a line, so the lookup sees `n` lines instead of the whole ledger.
     """
-    return top_n(lines, n, [F.col("GLDate").desc_nulls_last()])
+    recent = _since(gl, gl if days is None else days, scope, n)
+    return top_n(scope(recent.select(*columns)), n, [F.col("GLDate").desc_nulls_last()])
+
+
+def recent_ledger_lines(
+    gl: DataFrame, subs: DataFrame, n: int = 100, rules: LedgerRules = DEFAULT_LEDGER_RULES, days: DataFrame | None = None
+) -> DataFrame:
+    """The `n` latest in-scope lines, posted or not."""
+    return latest_lines(gl, RECENT_LINE_COLUMNS, n, lambda lines: in_scope_lines(lines, subs, rules), days)
 
 
 def _products_by_code(products: DataFrame, *columns: str | Column) -> DataFrame:
@@ -104,9 +128,23 @@ def _join_products_by_code(gl: DataFrame, products: DataFrame, how: str, *column
     return lookup(keyed, dim, ["_line_product_key"], ["_product_key"], how).drop("_line_product_key", "_product_key")
 
 
+# The ledger's columns that its summaries group by or filter on.
+SUMMARY_KEYS = ["GLDate", "SubsidiaryID", "CVProductID", "TransactionTypeID", "SourceTransactionTypeID", "IsGLPosting"]
+TOTAL = "decimal(28,2)"
+
+
+def daily_summary(gl: DataFrame) -> DataFrame:
+    """The ledger by day, subsidiary, product, transaction type and posting flag: one scan that all summaries can share.
+
+    Its rows are like lines, with the sum of their amounts and their number, and every summary takes either.
+    """
+    groups = gl.groupBy(*SUMMARY_KEYS, key("ProductID").alias("ProductID"))
+    return groups.agg(F.sum("Amount").cast(TOTAL).alias("Amount"), F.count(F.lit(1)).alias(WEIGHT))
+
+
 def summarize(df: DataFrame, keys: list[str | Column], date_col: str = "GLDate", first: str | None = None, last: str | None = None) -> DataFrame:
     """line_count, total_amount and (optionally) the first and last date per group; NULLs group together."""
-    aggs = [F.count(F.lit(1)).alias("line_count"), F.sum("Amount").alias("total_amount")]
+    aggs = [count_rows(df).alias("line_count"), F.sum("Amount").cast(TOTAL).alias("total_amount")]
     if first:
         aggs.append(F.min(date_col).alias(first))
     if last:
@@ -121,7 +159,7 @@ def posted_by_product_summary(
 
     Works on a batch or a streaming ledger; the dimensions are static.
     """
-    lines = posted(in_scope_lines(gl.select("SubsidiaryID", "IsGLPosting", "ProductID", "Amount", "GLDate"), subs, rules))
+    lines = posted(in_scope_lines(narrow(gl, "SubsidiaryID", "IsGLPosting", "ProductID", "Amount", "GLDate"), subs, rules))
     joined = _join_products_by_code(lines, products, "left", "ProductName", "ProductCode", "ShortName")
     return summarize(joined, ["ProductName", "ProductCode", "ShortName"], first="earliest_date", last="latest_date")
 
@@ -168,15 +206,24 @@ def advisory_revenue_by_month(lines: DataFrame) -> DataFrame:
     return months.withColumn("total_amount", total).withColumn("year_to_date", F.sum("total_amount").over(year).cast(money))
 
 
+def _summit_lines(products: DataFrame, rules: LedgerRules) -> Scope:
+    """Posted lines of the summit product, with its name."""
+    return lambda lines: _join_products_by_code(posted(lines), summit_products(products, rules), "inner", "ProductName")
+
+
 def exception_product_lines(
-    gl: DataFrame, products: DataFrame, subs: DataFrame, n: int = 50, rules: LedgerRules = DEFAULT_LEDGER_RULES
+    gl: DataFrame,
+    products: DataFrame,
+    subs: DataFrame,
+    n: int = 50,
+    rules: LedgerRules = DEFAULT_LEDGER_RULES,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """The `n` latest posted lines of the summit product in any subsidiary."""
-    lines = posted(gl.select("GLDate", "GLDescription", "GLLineDescription", "Amount", "ProductID", "SubsidiaryID", "IsGLPosting"))
-    summit = summit_products(products, rules)
-    joined = latest_first(_join_products_by_code(lines, summit, "inner", "ProductName"), n)
+    columns = ["GLDate", "GLDescription", "GLLineDescription", "Amount", "ProductID", "SubsidiaryID", "IsGLPosting"]
+    latest = latest_lines(gl, columns, n, _summit_lines(products, rules), days)
     names = subs.select(F.col("SubsidiaryID").alias("_sub_key"), "SubsidiaryName")
-    with_sub = lookup(joined, names, ["SubsidiaryID"], ["_sub_key"], "left").drop("_sub_key")
+    with_sub = lookup(latest, names, ["SubsidiaryID"], ["_sub_key"], "left").drop("_sub_key")
     out = with_sub.select(
         "GLDate", "GLDescription", "GLLineDescription", "Amount", "ProductID", "ProductName", "SubsidiaryID", "SubsidiaryName"
     )
@@ -184,7 +231,7 @@ def exception_product_lines(
 
 
 def posted_by_txn_type(gl: DataFrame, subs: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:
-    lines = posted(in_scope_lines(gl.select("SubsidiaryID", "IsGLPosting", "TransactionTypeID", "Amount"), subs, rules))
+    lines = posted(in_scope_lines(narrow(gl, "SubsidiaryID", "IsGLPosting", "TransactionTypeID", "Amount"), subs, rules))
     return summarize(lines, ["TransactionTypeID"]).orderBy(
         F.col("total_amount").desc_nulls_last(), F.col("TransactionTypeID").asc_nulls_first()
     )
@@ -203,11 +250,16 @@ def _join_customers_by_code(gl: DataFrame, customers: DataFrame, *columns: str |
 
 
 def posted_customer_links(
-    gl: DataFrame, subs: DataFrame, customers: DataFrame, n: int = 20, rules: LedgerRules = DEFAULT_LEDGER_RULES
+    gl: DataFrame,
+    subs: DataFrame,
+    customers: DataFrame,
+    n: int = 20,
+    rules: LedgerRules = DEFAULT_LEDGER_RULES,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """The `n` latest posted in-scope lines with their customer record (left lookup by code)."""
-    lines = posted(in_scope_lines(gl.select("SubsidiaryID", "IsGLPosting", "CustomerID", "Amount", "GLDate"), subs, rules))
-    lines = latest_first(lines, n)
+    columns = ["SubsidiaryID", "IsGLPosting", "CustomerID", "Amount", "GLDate"]
+    lines = latest_lines(gl, columns, n, lambda lines: posted(in_scope_lines(lines, subs, rules)), days)
     dim = customers.select("CustomerCode", F.col("CVCustomerID").alias("_cv"), "CustomerName", "NetSuiteID")
     joined = _join_customers_by_code(lines, dim, "CustomerName", F.col("_cv").alias("CVCustomerID"), "NetSuiteID")
     out = joined.select("CustomerID", "CustomerName", "CVCustomerID", "NetSuiteID", "Amount", "GLDate")
@@ -238,7 +290,7 @@ def category_sales_lines(gl: DataFrame, products: DataFrame, rules: LedgerRules
 
 def category_sales_by_product(gl: DataFrame, products: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:
     keys = ["ProductName", "ProductCode", "ProductSubCategoryName", "ProductClassName"]
-    lines = sales(gl.select("CVProductID", "SourceTransactionTypeID", "Amount", "GLDate"), rules)
+    lines = sales(narrow(gl, "CVProductID", "SourceTransactionTypeID", "Amount", "GLDate"), rules)
     joined = _join_products_by_id(lines, category_products(products, rules), *keys)
     return summarize(joined, keys, first="earliest", last="latest").orderBy(
         F.col("total_amount").desc_nulls_last(), *[F.col(k).asc_nulls_first() for k in keys]
@@ -247,16 +299,23 @@ def category_sales_by_product(gl: DataFrame, products: DataFrame, rules: LedgerR
 
 def exception_sales_summary(gl: DataFrame, products: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:
     keys = ["ProductName", "ProductSubCategoryName", "ProductClassName"]
-    lines = sales(gl.select("CVProductID", "SourceTransactionTypeID", "Amount"), rules)
+    lines = sales(narrow(gl, "CVProductID", "SourceTransactionTypeID", "Amount"), rules)
     summit = products.where(F.col("ProductName").contains(rules.summit_name_substring))
     return summarize(_join_products_by_id(lines, summit, *keys), keys)
 
 
 def category_sales_customers(
-    gl: DataFrame, products: DataFrame, customers: DataFrame, n: int = 20, rules: LedgerRules = DEFAULT_LEDGER_RULES
+    gl: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    n: int = 20,
+    rules: LedgerRules = DEFAULT_LEDGER_RULES,
+    days: DataFrame | None = None,
 ) -> DataFrame:
-    lines = sales(gl.select("CVProductID", "SourceTransactionTypeID", "Amount", "GLDate", "CustomerID"), rules)
-    joined = latest_first(_join_products_by_id(lines, category_products(products, rules), "ProductName"), n)
+    """The `n` latest sales lines of in-category products with their customer and product names."""
+    columns = ["CVProductID", "SourceTransactionTypeID", "Amount", "GLDate", "CustomerID"]
+    scope = lambda lines: _join_products_by_id(sales(lines, rules), category_products(products, rules), "ProductName")
+    joined = latest_lines(gl, columns, n, scope, days)
     named = _join_customers_by_code(joined, customers, "CustomerName")
     out = named.select("GLDate", "Amount", "CustomerID", "CustomerName", "ProductName", "SourceTransactionTypeID")
     return top_n(out, n, [F.col("GLDate").desc_nulls_last()])
@@ -264,7 +323,7 @@ def category_sales_customers(
 
 def posting_breakdown(gl: DataFrame, products: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:
     keys = ["ProductName", "SourceTransactionTypeID", "IsGLPosting"]
-    lines = gl.select("CVProductID", "SourceTransactionTypeID", "IsGLPosting", "Amount")
+    lines = narrow(gl, "CVProductID", "SourceTransactionTypeID", "IsGLPosting", "Amount")
     joined = _join_products_by_id(lines, category_products(products, rules), "ProductName")
     return summarize(joined, keys).orderBy(
         F.col("ProductName").asc_nulls_first(),
@@ -293,3 +352,21 @@ def late_ledger_lines(gl: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES)
     deadline = F.to_timestamp_ntz(F.date_add(F.col("GLDate"), rules.late_load_days))
     late = gl.where(F.col("LoadedAt") > deadline)
     return late.dropDuplicates(["GLLineID"]).withColumn("days_late", F.datediff(F.to_date("LoadedAt"), F.col("GLDate")))
+
+
+def detail_lines(gl: DataFrame, subs: DataFrame, products: DataFrame, days: DataFrame, n: int = 100, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:
+    """The lines from which the reports that show single lines can all be made, with up to `n` latest lines each.
+
+    These are the lines of in-category products, and recent ones of the advisory subsidiaries and the summit product.
+    """
+    in_scope = lambda lines: in_scope_lines(lines, subs, rules)
+    cut_offs = [_cut_off(scope(days), n) for scope in (lambda lines: posted(in_scope(lines)), _summit_lines(products, rules))]
+    recent = [F.lit(True) if since is None else F.col("GLDate") >= F.lit(since) for since in cut_offs]
+    category = category_products(products, rules).select(F.col("CVProductID").alias("_category_key")).distinct()
+    scope = in_scope_subsidiaries(subs, rules).select(F.col("SubsidiaryID").alias("_sub_key")).distinct()
+    summit = summit_products(products, rules).select(key("ProductCode").alias("_product_key")).distinct()
+    keyed = gl.withColumn("_line_product", key("ProductID"))
+    marked = lookup(lookup(keyed, scope, ["SubsidiaryID"], ["_sub_key"]), summit, ["_line_product"], ["_product_key"])
+    marked = lookup(marked, category, ["CVProductID"], ["_category_key"])
+    wanted = F.col("_category_key").isNotNull() | F.col("_sub_key").isNotNull() & recent[0] | F.col("_product_key").isNotNull() & recent[1]
+    return marked.where(wanted).select(*gl.columns)

@@ -8,18 +8,22 @@ The matrix is the bag union of three branches:
 * cross-sell wins: won deals of the sales pipeline that carry an advisory deal type
   (`cross_sell_wins`).
 
-The stage map is tiny and bounded by configuration, so it is broadcast into the deal join; the deal
-table is scanned once per branch with its filters pushed into the scan.
+The stage map is tiny and bounded by configuration, so it is broadcast into the deal join. The matrix
+scans the deal table once: each deal is tagged with the branches it belongs to and meets the stages of
+both in one join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealgrid.functions.expressions import key, key_equals, spread_cells
-from dealgrid.functions.joins import maybe_broadcast
+from dealgrid.functions.joins import DEFAULT_BROADCAST_BYTES, maybe_broadcast
 from dealgrid.operators.deals import (
     DUE_SOON,
     AsOf,
@@ -197,24 +201,12 @@ def _placed_stages(stages: DataFrame, pipelines: DataFrame, rules: PipelineRules
     )
 
 
-def funnel_deals(
-    deals: DataFrame,
-    stages: DataFrame,
-    pipelines: DataFrame,
-    contacts: DataFrame | None,
-    companies: DataFrame | None,
-    as_of: AsOf = None,
-    rules: PipelineRules = DEFAULT_PIPELINE_RULES,
-    placed: DataFrame | None = None,
-) -> DataFrame:
-    """Branch one: each non-test deal at every stage-map row of its stage, with all measures.
-
-    `placed` is the stage map with pipeline orders, when the caller has already built it.
-    """
-    if placed is None:
-        placed = _placed_stages(stages, pipelines, rules)
-    placed = placed.select(
-        F.col("stage_id").alias("_stage_key"),
+def _funnel_stages(placed: DataFrame, rules: PipelineRules) -> DataFrame:
+    """The matrix's stage columns for every row of the stage map, by the key of its stage."""
+    return placed.select(
+        F.lit(False).alias("_is_win"),
+        key("stage_id").alias("_stage_key"),
+        F.lit(rules.funnel_source_name).alias("SourcePipeline"),
         F.col("pipeline_label").alias("PipelineLabel"),
         "StageName",
         "StageGroup",
@@ -225,16 +217,77 @@ def funnel_deals(
         F.col("probability").alias("StageProbability"),
         F.col("pipeline_id").alias("PipelineID"),
     )
-    real = deals.where(not_test_deal(rules) & F.col("DealStage").isNotNull())
-    staged = real.join(maybe_broadcast(placed), key(real["DealStage"]) == key(placed["_stage_key"]), "inner")
-    enriched = attach_parties(staged, contacts, companies)
+
+
+def _win_stage(spark: SparkSession, rules: PipelineRules) -> DataFrame:
+    """The constant stage columns of cross-sell wins, whose pipeline label is their own deal type."""
+    return spark.range(1).select(
+        F.lit(True).alias("_is_win"),
+        F.lit("").alias("_stage_key"),
+        F.lit(rules.cross_sell_source_name).alias("SourcePipeline"),
+        F.lit(None).cast("string").alias("PipelineLabel"),
+        F.lit(rules.cross_sell_stage_name).alias("StageName"),
+        F.lit(rules.cross_sell_group_name).alias("StageGroup"),
+        F.lit(rules.cross_sell_group_order).alias("StageGroupOrder"),
+        F.lit(rules.cross_sell_stage_order).alias("StageOrder"),
+        F.lit(rules.cross_sell_pipeline_order).alias("PipelineOrder"),
+        F.lit("true").alias("IsClosed"),
+        F.lit(1.0).cast("float").alias("StageProbability"),
+        F.lit(rules.sales_pipeline_id).alias("PipelineID"),
+    )
+
+
+def _is_win(rules: PipelineRules) -> Column:
+    """A won deal of the sales pipeline that carries an advisory deal type."""
+    return (
+        key_equals("Pipeline", rules.sales_pipeline_id)
+        & (F.col("IsClosedWon") == 1)
+        & F.col("BSDealType").isNotNull()
+        & (key("BSDealType") != rules.no_deal_type_value)
+    )
+
+
+def _at_stages(
+    deals: DataFrame,
+    stages: DataFrame,
+    branches: Sequence[bool],
+    contacts: DataFrame | None,
+    companies: DataFrame | None,
+    as_of: AsOf,
+    rules: PipelineRules,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
+    """Each real deal with its stage columns and measures, in the funnel branch (False), as a cross-sell win (True) or both."""
+    belongs = {False: F.col("DealStage").isNotNull(), True: _is_win(rules)}
+    stage_key = {False: key("DealStage"), True: F.lit("")}
+    real = deals.where(not_test_deal(rules) & reduce(lambda a, b: a | b, [belongs[branch] for branch in branches]))
+    tags = [F.when(belongs[branch], F.struct(F.lit(branch).alias("is_win"), stage_key[branch].alias("stage_key"))) for branch in branches]
+    tag = tags[0] if len(tags) == 1 else F.explode(F.array_compact(F.array(*tags)))
+    tagged = real.select("*", tag.alias("_tag"))
+    at = (tagged["_tag.is_win"] == stages["_is_win"]) & (tagged["_tag.stage_key"] == stages["_stage_key"])
+    enriched = attach_parties(tagged.join(maybe_broadcast(stages), at), contacts, companies, max_bytes)
     return enriched.select(
-        F.lit(rules.funnel_source_name).alias("SourcePipeline"),
-        *STAGE_COLUMNS[1:],
+        "SourcePipeline",
+        F.when(F.col("_is_win"), F.col("BSDealType")).otherwise(F.col("PipelineLabel")).alias("PipelineLabel"),
+        *STAGE_COLUMNS[2:],
         *_deal_columns(as_of, rules, F.col("StageName")),
     )
 
 
+def funnel_deals(
+    deals: DataFrame,
+    stages: DataFrame,
+    pipelines: DataFrame,
+    contacts: DataFrame | None,
+    companies: DataFrame | None,
+    as_of: AsOf = None,
+    rules: PipelineRules = DEFAULT_PIPELINE_RULES,
+) -> DataFrame:
+    """Branch one: each non-test deal at every stage-map row of its stage, with all measures."""
+    funnel = _funnel_stages(_placed_stages(stages, pipelines, rules), rules)
+    return _at_stages(deals, funnel, [False], contacts, companies, as_of, rules)
+
+
 def cross_sell_wins(
     deals: DataFrame,
     contacts: DataFrame | None,
@@ -243,27 +296,7 @@ def cross_sell_wins(
     rules: PipelineRules = DEFAULT_PIPELINE_RULES,
 ) -> DataFrame:
     """Branch three: won sales-pipeline deals with an advisory deal type, at a constant stage."""
-    won = deals.where(
-        key_equals("Pipeline", rules.sales_pipeline_id)
-        & (F.col("IsClosedWon") == 1)
-        & F.col("BSDealType").isNotNull()
-        & (key("BSDealType") != rules.no_deal_type_value)
-        & not_test_deal(rules)
-    )
-    enriched = attach_parties(won, contacts, companies)
-    return enriched.select(
-        F.lit(rules.cross_sell_source_name).alias("SourcePipeline"),
-        F.col("BSDealType").alias("PipelineLabel"),
-        F.lit(rules.cross_sell_stage_name).alias("StageName"),
-        F.lit(rules.cross_sell_group_name).alias("StageGroup"),
-        F.lit(rules.cross_sell_group_order).alias("StageGroupOrder"),
-        F.lit(rules.cross_sell_stage_order).alias("StageOrder"),
-        F.lit(rules.cross_sell_pipeline_order).alias("PipelineOrder"),
-        F.lit("true").alias("IsClosed"),
-        F.lit(1.0).cast("float").alias("StageProbability"),
-        F.lit(rules.sales_pipeline_id).alias("PipelineID"),
-        *_deal_columns(as_of, rules, None),
-    )
+    return _at_stages(deals, _win_stage(deals.sparkSession, rules), [True], contacts, companies, as_of, rules)
 
 
 def stage_placeholders(
@@ -295,23 +328,28 @@ def stage_matrix(
     companies: DataFrame | None,
     as_of: AsOf = None,
     rules: PipelineRules = DEFAULT_PIPELINE_RULES,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
-    """All three branches in the 49 matrix columns; a bag union, no de-duplication."""
+    """All three branches in the 49 matrix columns; a bag union, no de-duplication.
+
+    Contacts and companies of up to `max_bytes` are broadcast. With 0 Spark chooses by their size at each read.
+    """
     placed = _placed_stages(stages, pipelines, rules)
-    funnel = funnel_deals(deals, stages, pipelines, contacts, companies, as_of, rules, placed)
+    both = _funnel_stages(placed, rules).unionByName(_win_stage(deals.sparkSession, rules))
+    placed_deals = _at_stages(deals, both, [False, True], contacts, companies, as_of, rules, max_bytes)
     holders = stage_placeholders(stages, pipelines, rules, placed).select(
         *STAGE_COLUMNS, *[F.lit(None).cast(MATRIX_TYPES[c]).alias(c) for c in DEAL_COLUMNS]
     )
-    wins = cross_sell_wins(deals, contacts, companies, as_of, rules)
-    # Every branch already carries the matrix types (the placeholders as typed NULLs), so the union
+    # Both sides already carry the matrix types (the placeholders as typed NULLs), so the union
     # lines columns up by name without casts.
-    return funnel.unionByName(holders).unionByName(wins).select(*MATRIX_COLUMNS)
+    return placed_deals.unionByName(holders).select(*MATRIX_COLUMNS)
 
 
 def publish_matrix_view(spark: SparkSession, matrix: DataFrame, name: str = "stage_matrix_view") -> DataFrame:
     """Register `matrix` under `name`, replacing an earlier definition, and read it back by name.
 
-    The view stores the plan, not rows: with an unset report date each read evaluates today's date.
+    The view stores the plan, not rows: with an unset report date each read evaluates today's date, and
+    a matrix built without broadcast bounds joins contacts and companies as their size at the time asks for.
     Other sessions of the application read it as `global_temp.<name>`. Files added to the inputs later
     show after `REFRESH TABLE` with that name.
     """

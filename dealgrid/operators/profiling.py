@@ -13,17 +13,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealgrid.functions.expressions import key, spread_cells, top_n
+from dealgrid.functions.expressions import WEIGHT, column_names, count_rows, key, narrow, top_n, weight
 from dealgrid.functions.joins import maybe_broadcast
 from dealgrid.rules import DEFAULT_PIPELINE_RULES
 
 
+# What the value counts of raw deals group by.
+COUNTED = ["cv_deal_type", "pipeline", "dealstage", "hs_is_closed_won"]
+
+
+def deal_summary(raw: DataFrame) -> DataFrame:
+    """Raw deals summarised for all counts in one scan, by two sets of columns.
+
+    Rows with `by_deal` 0 hold the number of rows for each combination of the counted columns, the
+    others each distinct pair of deal and stage. See `counted_rows` and `staged_deals`.
+    """
+    trimmed = raw.select("hs_object_id", *[key(c).alias(c) for c in COUNTED])
+    columns = ["hs_object_id", *COUNTED]
+    sets = trimmed.groupingSets([COUNTED, ["hs_object_id", "dealstage"]], *columns)
+    return sets.agg((1 - F.grouping("hs_object_id")).alias("by_deal"), F.count(F.lit(1)).alias(WEIGHT))
+
+
+def counted_rows(summary: DataFrame) -> DataFrame:
+    """The summary as rows to count: one for each combination of values, with its number of raw rows."""
+    return summary.where("by_deal = 0").select(*COUNTED, WEIGHT)
+
+
+def staged_deals(summary: DataFrame) -> DataFrame:
+    """The summary as deals to tell apart: each deal once for every stage it was seen in."""
+    return summary.where("by_deal = 1").select("hs_object_id", "dealstage")
+
+
 def value_counts(df: DataFrame, column: str, count_name: str = "deal_count", keep_null: bool = False) -> DataFrame:
     """Rows per value of `column` (trailing spaces ignored, value shown trimmed), largest first."""
     src = df if keep_null else df.where(F.col(column).isNotNull())
     return (
         src.groupBy(key(column).alias(column))
-        .agg(F.count(F.lit(1)).alias(count_name))
+        .agg(count_rows(df).alias(count_name))
         .orderBy(F.col(count_name).desc(), F.col(column).asc_nulls_first())
     )
 
@@ -91,11 +117,11 @@ def orphan_stage_audit(raw: DataFrame, stages: DataFrame) -> DataFrame:
     The left join repeats a deal for each stage row of a duplicated stage id, as the audit intends.
     The sums stay NULL on empty input, like SQL's SUM over no rows.
     """
-    joined = _with_stage(raw.select("dealstage"), stages, "left", F.lit(True).alias("_hit"))
+    joined = _with_stage(narrow(raw, "dealstage"), stages, "left", F.lit(True).alias("_hit"))
     return joined.agg(
-        F.count(F.lit(1)).alias("total_deals"),
-        F.sum(F.when(F.col("_hit").isNull(), 1).otherwise(0)).alias("orphaned_stages"),
-        F.sum(F.when(F.col("_hit").isNotNull(), 1).otherwise(0)).alias("matched_stages"),
+        count_rows(joined).alias("total_deals"),
+        F.sum(F.when(F.col("_hit").isNull(), weight(joined)).otherwise(0)).alias("orphaned_stages"),
+        F.sum(F.when(F.col("_hit").isNotNull(), weight(joined)).otherwise(0)).alias("matched_stages"),
     )
 
 
@@ -121,7 +147,7 @@ def closed_flag_profile(stages: DataFrame) -> DataFrame:
 
 def closed_won_counts(raw: DataFrame) -> DataFrame:
     """Rows per closed-won flag value, NULL kept; unordered."""
-    return raw.groupBy(key("hs_is_closed_won").alias("hs_is_closed_won")).agg(F.count(F.lit(1)).alias("cnt"))
+    return raw.groupBy(key("hs_is_closed_won").alias("hs_is_closed_won")).agg(count_rows(raw).alias("cnt"))
 
 
 def _in_listed_stages(raw: DataFrame, stages: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -200,13 +226,22 @@ def stage_crosstab_wide(
 
     Labels that differ only in case have numbered columns; a missing label has the column `(none)`.
     """
-    cells = stage_crosstab(raw, stages, labels)
-    wide = spread_cells(cells, ["deal_type"], "stage_label", "deal_count", columns).fillna(0)
-    return wide.join(funnel_totals(raw, stages, labels), "deal_type", "left")
+    deals = _in_listed_stages(raw, stages, labels)
+    cells = deals.rollup("deal_type", "stage_label").agg(
+        F.countDistinct("hs_object_id").alias("deal_count"), F.grouping_id().alias("summed")
+    )
+    # 0: a cell, 1: the total of a pipeline, 3: the total of all.
+    count = lambda cond: F.max(F.when(cond, F.col("deal_count")))
+    names = column_names(columns)
+    picked = [
+        F.coalesce(count((F.col("summed") == 0) & F.col("stage_label").eqNullSafe(F.lit(label))), F.lit(0)).alias(name)
+        for label, name in zip(columns, names, strict=True)
+    ]
+    return cells.where("summed < 3").groupBy("deal_type").agg(*picked, count(F.col("summed") == 1).alias("total_deals"))
 
 
 def _typed_deals_with_funnel(raw: DataFrame, stages: DataFrame) -> DataFrame:
-    typed = raw.where(F.col("cv_deal_type").isNotNull()).select("cv_deal_type", "dealstage")
+    typed = narrow(raw.where(F.col("cv_deal_type").isNotNull()), "cv_deal_type", "dealstage")
     return _with_stage(typed, stages, "left", "pipeline_label")
 
 
@@ -215,7 +250,7 @@ def deal_type_funnel_map(raw: DataFrame, stages: DataFrame) -> DataFrame:
     joined = _typed_deals_with_funnel(raw, stages)
     return (
         joined.groupBy(key("cv_deal_type").alias("cv_deal_type"), key("pipeline_label").alias("pipeline_label"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        .agg(count_rows(joined).alias("cnt"))
         .orderBy(F.col("cv_deal_type").asc_nulls_first(), F.col("pipeline_label").asc_nulls_first())
     )
 
@@ -225,7 +260,7 @@ def deal_type_mismatches(raw: DataFrame, stages: DataFrame) -> DataFrame:
     joined = _typed_deals_with_funnel(raw, stages).where(key("cv_deal_type") != key("pipeline_label"))
     return (
         joined.groupBy(key("cv_deal_type").alias("cv_deal_type"), key("pipeline_label").alias("pipeline_label"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        .agg(count_rows(joined).alias("cnt"))
         .orderBy(
             F.col("cnt").desc(), F.col("cv_deal_type").asc_nulls_first(), F.col("pipeline_label").asc_nulls_first()
         )

@@ -150,39 +150,42 @@ def api_property_lookup(spark: SparkSession, data_dir: str, prop: str = RULES.lo
     return P.property_lookup(Tables(spark, data_dir)["property_catalog"], "api", prop)
 
 
-# The twenty result sets of the CRM profiling run, in the order the analysis reads them.
-CRM_RESULT_SETS = {
-    "deal_type_counts_full": deal_type_counts_full,
-    "deal_type_counts_incr": deal_type_counts_incr,
-    "deal_type_counts_silver": deal_type_counts_silver,
-    "funnel_catalog": funnel_catalog,
-    "funnel_usage_full": funnel_usage_full,
-    "funnel_usage_silver": funnel_usage_silver,
-    "sample_deals_full": sample_deals_full,
-    "sample_deals_silver": sample_deals_silver,
-    "stage_catalog": stage_catalog,
-    "stage_join_preview": stage_join_preview,
-    "orphan_stage_audit": orphan_stage_audit,
-    "closed_flag_profile": closed_flag_profile,
-    "closed_won_counts": closed_won_counts,
-    "stage_crosstab": stage_crosstab,
-    "funnel_totals": funnel_totals,
-    "deal_type_funnel_map": deal_type_funnel_map,
-    "deal_type_mismatches": deal_type_mismatches,
-    "field_option_lookup": field_option_lookup,
-    "deal_property_lookup": deal_property_lookup,
-    "api_property_lookup": api_property_lookup,
-}
-
-
 def crm_profiling_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all twenty profiling result sets of a new run and return the manifest of row counts.
 
-    Every input is checked against its schema first, so a bad table fails the run before output.
+    Every input is checked against its schema first, so a bad table fails the run before output. All
+    counts of raw deals come from one summary of them, which is kept beside the result sets.
     """
-    Tables(spark, data_dir).validate(["raw_deals", "raw_deal_updates", "crm_deals", "deal_stages", "property_catalog"])
-    results = {name: (lambda job=job: job(spark, data_dir)) for name, job in CRM_RESULT_SETS.items()}
-    return run_result_sets(spark, results, fresh_path(spark, "crm_profiling_run", data_dir))
+    t = Tables(spark, data_dir)
+    t.validate(["raw_deals", "raw_deal_updates", "crm_deals", "deal_stages", "property_catalog"])
+    raw, stages = t["raw_deals"], t["deal_stages"]
+    out = fresh_path(spark, "crm_profiling_run", data_dir)
+    P.deal_summary(raw).write.partitionBy("by_deal").parquet(f"{out}/_deals")
+    summary = spark.read.parquet(f"{out}/_deals")
+    rows, deals = P.counted_rows(summary), P.staged_deals(summary)
+    results = {
+        "deal_type_counts_full": lambda: P.deal_type_counts(rows, "cv_deal_type"),
+        "deal_type_counts_incr": lambda: deal_type_counts_incr(spark, data_dir),
+        "deal_type_counts_silver": lambda: deal_type_counts_silver(spark, data_dir),
+        "funnel_catalog": lambda: P.funnel_catalog(stages),
+        "funnel_usage_full": lambda: P.funnel_usage(rows, "pipeline"),
+        "funnel_usage_silver": lambda: funnel_usage_silver(spark, data_dir),
+        "sample_deals_full": lambda: sample_deals_full(spark, data_dir),
+        "sample_deals_silver": lambda: sample_deals_silver(spark, data_dir),
+        "stage_catalog": lambda: P.stage_catalog(stages),
+        "stage_join_preview": lambda: P.stage_join_preview(raw, stages),
+        "orphan_stage_audit": lambda: P.orphan_stage_audit(rows, stages),
+        "closed_flag_profile": lambda: P.closed_flag_profile(stages),
+        "closed_won_counts": lambda: P.closed_won_counts(rows),
+        "stage_crosstab": lambda: P.stage_crosstab(deals, stages),
+        "funnel_totals": lambda: P.funnel_totals(deals, stages),
+        "deal_type_funnel_map": lambda: P.deal_type_funnel_map(rows, stages),
+        "deal_type_mismatches": lambda: P.deal_type_mismatches(rows, stages),
+        "field_option_lookup": lambda: field_option_lookup(spark, data_dir),
+        "deal_property_lookup": lambda: deal_property_lookup(spark, data_dir),
+        "api_property_lookup": lambda: api_property_lookup(spark, data_dir),
+    }
+    return run_result_sets(spark, results, out)
 
 
 def stage_crosstab_wide(spark: SparkSession, data_dir: str) -> DataFrame:

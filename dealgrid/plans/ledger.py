@@ -109,29 +109,34 @@ def late_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.late_ledger_lines(Tables(spark, data_dir)["gl_lines"])
 
 
-# The thirteen result sets of the ledger analysis run, in the order the analysis reads them.
-LEDGER_RESULT_SETS = {
-    "subsidiary_list": subsidiary_list,
-    "product_search": product_search,
-    "recent_ledger_lines": recent_ledger_lines,
-    "posted_by_product": posted_by_product,
-    "exception_product_lines": exception_product_lines,
-    "posted_by_txn_type": posted_by_txn_type,
-    "posted_customer_links": posted_customer_links,
-    "category_sales_lines": category_sales_lines,
-    "category_sales_by_product": category_sales_by_product,
-    "exception_sales_summary": exception_sales_summary,
-    "category_sales_customers": category_sales_customers,
-    "posting_breakdown": posting_breakdown,
-    "customer_id_probe": customer_id_probe,
-}
-
-
 def ledger_profiling_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all thirteen ledger result sets of a new run and return the manifest of row counts.
 
-    Every input is checked against its schema first, so a bad table fails the run before output.
+    Every input is checked against its schema first, so a bad table fails the run before output. The
+    ledger is read twice: once into a daily summary, from which all totals come, and once for the
+    lines that the other reports show. Both are kept beside the result sets.
     """
-    Tables(spark, data_dir).validate(["gl_lines", "gl_products", "gl_customers", "subsidiaries"])
-    results = {name: (lambda job=job: job(spark, data_dir)) for name, job in LEDGER_RESULT_SETS.items()}
-    return run_result_sets(spark, results, fresh_path(spark, "ledger_profiling_run", data_dir))
+    t = Tables(spark, data_dir)
+    t.validate(["gl_lines", "gl_products", "gl_customers", "subsidiaries"])
+    products, customers, subs = t["gl_products"], t["gl_customers"], t["subsidiaries"]
+    out = fresh_path(spark, "ledger_profiling_run", data_dir)
+    L.daily_summary(t["gl_lines"]).write.parquet(f"{out}/_days")
+    days = spark.read.parquet(f"{out}/_days")
+    L.detail_lines(t["gl_lines"], subs, products, days).write.parquet(f"{out}/_lines")
+    lines = spark.read.parquet(f"{out}/_lines")
+    results = {
+        "subsidiary_list": lambda: L.subsidiary_list(subs),
+        "product_search": lambda: L.product_search(products),
+        "recent_ledger_lines": lambda: L.recent_ledger_lines(lines, subs, days=days),
+        "posted_by_product": lambda: L.posted_by_product(days, subs, products),
+        "exception_product_lines": lambda: L.exception_product_lines(lines, products, subs, days=days),
+        "posted_by_txn_type": lambda: L.posted_by_txn_type(days, subs),
+        "posted_customer_links": lambda: L.posted_customer_links(lines, subs, customers, days=days),
+        "category_sales_lines": lambda: L.category_sales_lines(lines, products),
+        "category_sales_by_product": lambda: L.category_sales_by_product(days, products),
+        "exception_sales_summary": lambda: L.exception_sales_summary(days, products),
+        "category_sales_customers": lambda: L.category_sales_customers(lines, products, customers, days=days),
+        "posting_breakdown": lambda: L.posting_breakdown(days, products),
+        "customer_id_probe": lambda: L.customer_id_probe(lines, products, customers),
+    }
+    return run_result_sets(spark, results, out)

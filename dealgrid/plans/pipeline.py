@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealgrid.functions.joins import DEFAULT_BROADCAST_BYTES
 from dealgrid.operators import deals as D
 from dealgrid.operators import history as H
 from dealgrid.operators import matrix as M
@@ -105,12 +106,18 @@ def stage_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.stage_placeholders(t["deal_stages"], t["deal_pipelines"])
 
 
-def build_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_matrix(spark: SparkSession, data_dir: str, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """The matrix as a lazy DataFrame, after every input passed its schema check."""
     t = Tables(spark, data_dir)
     t.validate(MATRIX_INPUTS)
     return M.stage_matrix(
-        t["crm_deals"], t["deal_stages"], t["deal_pipelines"], t["crm_contacts"], t["crm_companies"], report_as_of(spark)
+        t["crm_deals"],
+        t["deal_stages"],
+        t["deal_pipelines"],
+        t["crm_contacts"],
+        t["crm_companies"],
+        report_as_of(spark),
+        max_bytes=max_bytes,
     )
 
 
@@ -131,7 +138,7 @@ def stage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_matrix_view(spark: SparkSession, data_dir: str, name: str = "stage_matrix_view") -> DataFrame:
     """Register the matrix as a view for report tools (replacing any earlier one) and read it back."""
-    return M.publish_matrix_view(spark, build_matrix(spark, data_dir), name)
+    return M.publish_matrix_view(spark, build_matrix(spark, data_dir, max_bytes=0), name)
 
 
 def matrix_report(spark: SparkSession, data_dir: str) -> DataFrame:
