@@ -24,6 +24,12 @@ CLEAN_COLUMNS = [
 ]
 
 
+def amount_value() -> Column:
+    """The raw amount as a number; NULL if it is missing or can't be read."""
+    amount = F.lower(F.trim("amount"))
+    return F.when(amount.rlike(AMOUNT), F.replace(amount, F.lit(","), F.lit("")).try_cast("decimal(18,2)"))
+
+
 def judge_deals(raw: DataFrame) -> DataFrame:
     """Raw deals with the cleaned columns beside their own, and `reason`: why a deal can't be read, else NULL.
 
@@ -31,7 +37,7 @@ def judge_deals(raw: DataFrame) -> DataFrame:
     """
     amount = F.lower(F.trim("amount"))
     absent = F.col("amount").isNull() | amount.isin("", "n/a")
-    number = F.when(amount.rlike(AMOUNT), F.replace(amount, F.lit(","), F.lit("")).try_cast("decimal(18,2)"))
+    number = amount_value()
     flag = F.lower(F.trim("hs_is_closed_won"))
     reasons = F.concat_ws(
         ", ",
@@ -86,3 +92,24 @@ def test_name_review(deals: DataFrame) -> DataFrame:
     """Deals whose names hold a test marker in any letter case, and whether the report drops them."""
     resembling = deals.where(F.col("DealName").isNotNull() & ~not_test_deal(ignore_case=True))
     return resembling.select("DealID", "DealName", (~not_test_deal()).alias("dropped"))
+
+
+def refreshed_deals(deals: DataFrame, clean: DataFrame, quarantined: DataFrame, full: DataFrame, updates: DataFrame) -> DataFrame:
+    """The cleaned deal table brought up to date with the newest extracts, in its own columns.
+
+    A deal of both takes the values that the extracts carry. A new deal is added, unless the full extract
+    knows it already: then it was since deleted from the cleaned table. A deal that the extracts lack, or
+    carry unreadably, stays as it is; one that they removed as archived goes.
+    """
+    ids = full.select("hs_object_id", F.lit(True).alias("in_full")).union(updates.select("hs_object_id", F.lit(False)))
+    extracted = ids.groupBy(F.col("hs_object_id").alias("extracted_id")).agg(F.max("in_full").alias("in_full"))
+    unreadable = quarantined.select(F.col("hs_object_id").alias("unreadable_id"))
+    newer = clean.select(*[F.col(c).alias(f"new_{c}") for c in CLEAN_COLUMNS])
+    both = deals.join(newer, F.col("DealID") == F.col("new_DealID"), "full")
+    known = both.join(extracted, F.coalesce("DealID", "new_DealID") == F.col("extracted_id"), "left")
+    judged = known.join(unreadable, F.col("DealID") == F.col("unreadable_id"), "left")
+    is_old, is_clean = F.col("DealID").isNotNull(), F.col("new_DealID").isNotNull()
+    added = ~is_old & ~F.col("in_full")
+    untouched = ~is_clean & (F.col("unreadable_id").isNotNull() | F.col("extracted_id").isNull())
+    kept = judged.where(is_old & is_clean | added | untouched)
+    return kept.select(*[F.when(is_clean, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) if c in CLEAN_COLUMNS else F.col(c) for c in deals.columns])

@@ -354,6 +354,16 @@ def late_ledger_lines(gl: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES)
     return late.dropDuplicates(["GLLineID"]).withColumn("days_late", F.datediff(F.to_date("LoadedAt"), F.col("GLDate")))
 
 
+def _marked(gl: DataFrame, subs: DataFrame, products: DataFrame, rules: LedgerRules) -> DataFrame:
+    """Lines with a key for each scope they are in: `_sub_key`, `_product_key` (the summit) and `_category_key`, else NULL."""
+    scope = in_scope_subsidiaries(subs, rules).select(F.col("SubsidiaryID").alias("_sub_key")).distinct()
+    summit = summit_products(products, rules).select(key("ProductCode").alias("_product_key")).distinct()
+    category = category_products(products, rules).select(F.col("CVProductID").alias("_category_key")).distinct()
+    keyed = gl.withColumn("_line_product", key("ProductID"))
+    marked = lookup(lookup(keyed, scope, ["SubsidiaryID"], ["_sub_key"]), summit, ["_line_product"], ["_product_key"])
+    return lookup(marked, category, ["CVProductID"], ["_category_key"])
+
+
 def detail_lines(gl: DataFrame, subs: DataFrame, products: DataFrame, days: DataFrame, n: int = 100, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:
     """The lines from which the reports that show single lines can all be made, with up to `n` latest lines each.
 
@@ -362,11 +372,55 @@ def detail_lines(gl: DataFrame, subs: DataFrame, products: DataFrame, days: Data
     in_scope = lambda lines: in_scope_lines(lines, subs, rules)
     cut_offs = [_cut_off(scope(days), n) for scope in (lambda lines: posted(in_scope(lines)), _summit_lines(products, rules))]
     recent = [F.lit(True) if since is None else F.col("GLDate") >= F.lit(since) for since in cut_offs]
-    category = category_products(products, rules).select(F.col("CVProductID").alias("_category_key")).distinct()
-    scope = in_scope_subsidiaries(subs, rules).select(F.col("SubsidiaryID").alias("_sub_key")).distinct()
-    summit = summit_products(products, rules).select(key("ProductCode").alias("_product_key")).distinct()
-    keyed = gl.withColumn("_line_product", key("ProductID"))
-    marked = lookup(lookup(keyed, scope, ["SubsidiaryID"], ["_sub_key"]), summit, ["_line_product"], ["_product_key"])
-    marked = lookup(marked, category, ["CVProductID"], ["_category_key"])
+    marked = _marked(gl, subs, products, rules)
     wanted = F.col("_category_key").isNotNull() | F.col("_sub_key").isNotNull() & recent[0] | F.col("_product_key").isNotNull() & recent[1]
     return marked.where(wanted).select(*gl.columns)
+
+
+def revenue_definition_gaps(gl: DataFrame, subs: DataFrame, products: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:
+    """Lines and amounts per product and per combination of the definitions of advisory revenue that count them.
+
+    The definitions are: posted in an advisory subsidiary, posted for the summit product, and sales of the
+    advisory sub-category, posted or not. Copies of a line count once; lines that no definition counts are left out.
+    """
+    columns = ["GLLineID", "ProductID", "CVProductID", "SubsidiaryID", "SourceTransactionTypeID", "IsGLPosting", "Amount"]
+    true = lambda cond: F.coalesce(cond, F.lit(False))
+    is_posted = true(F.col("IsGLPosting") == 1)
+    is_sale = true(F.col("SourceTransactionTypeID").isin(list(rules.sales_transaction_types)))
+    flags = {
+        "posted": is_posted,
+        "in_subsidiary": is_posted & F.col("_sub_key").isNotNull(),
+        "in_summit": is_posted & F.col("_product_key").isNotNull(),
+        "in_category": is_sale & F.col("_category_key").isNotNull(),
+    }
+    judged = _marked(gl.select(*columns), subs, products, rules).select(
+        "GLLineID", F.col("_line_product").alias("ProductID"), "Amount", *[cond.alias(name) for name, cond in flags.items()]
+    )
+    counted = judged.where("in_subsidiary OR in_summit OR in_category").dropDuplicates(["GLLineID"])
+    return summarize(counted, ["ProductID", *flags])
+
+
+def client_revenue_cohorts(lines: DataFrame, identities: DataFrame, rules: LedgerRules = DEFAULT_LEDGER_RULES) -> DataFrame:
+    """Clients by the month of their first line, and how many of them buy, and for how much, in each month since.
+
+    `lines` holds each line once, `identities` the group of every customer code. Months without a line are
+    included up to the latest month of all. Lines are summed per code and month before codes become clients.
+    """
+    code = key("CustomerID")
+    known = lines.where(code.isNotNull() & (code != rules.unknown_code))
+    per_code = known.groupBy(code.alias("code"), F.trunc("GLDate", "MM").alias("month")).agg(F.sum("Amount").alias("amount"))
+    clients = lookup(per_code, identities.select(F.col("CustomerCode").alias("_code"), "group_id"), ["code"], ["_code"], "inner")
+    active = clients.groupBy("group_id", "month").agg(F.sum("amount").alias("amount"))
+    since = active.withColumn("cohort", F.min("month").over(Window.partitionBy("group_id")))
+    months = F.months_between("month", "cohort").cast("int")
+    cells = since.groupBy("cohort", months.alias("months_since")).agg(F.count(F.lit(1)).alias("active_clients"), F.sum("amount").alias("amount"))
+    latest = F.lit(active.agg(F.max("month")).first()[0]).cast("date")
+    cohorts = cells.where("months_since = 0").select("cohort", F.col("active_clients").alias("cohort_clients"))
+    grid = cohorts.select("*", F.explode(F.sequence(F.lit(0), F.months_between(latest, F.col("cohort")).cast("int"))).alias("months_since"))
+    return grid.join(cells, ["cohort", "months_since"], "left").select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort"),
+        "months_since",
+        "cohort_clients",
+        F.coalesce("active_clients", F.lit(0)).alias("active_clients"),
+        F.coalesce("amount", F.lit(0)).cast(TOTAL).alias("amount"),
+    )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealgrid.functions.expressions import key, key_equals, spread_cells
-from dealgrid.functions.joins import DEFAULT_BROADCAST_BYTES, maybe_broadcast
+from dealgrid.functions.joins import DEFAULT_BROADCAST_BYTES, lookup, maybe_broadcast
 from dealgrid.operators.deals import (
     DUE_SOON,
     AsOf,
@@ -35,9 +35,11 @@ from dealgrid.operators.deals import (
     stage_age_columns,
     weighted_value_columns,
 )
-from dealgrid.operators.stages import stage_map
+from dealgrid.operators.stages import display_label, stage_map
 from dealgrid.rules import DEFAULT_PIPELINE_RULES, PipelineRules
 
+NO_COMPANY = -1  # the id that stands for no company
+
 STAGE_COLUMNS: list[str] = [
     "SourcePipeline",
     "PipelineLabel",
@@ -417,3 +419,30 @@ def renewals_due(matrix: DataFrame) -> DataFrame:
         F.first("BACRenewalDate").alias("BACRenewalDate"),
         F.first("DaysUntilRenewal").alias("DaysUntilRenewal"),
     )
+
+
+def sold_not_started(
+    deals: DataFrame, stages: DataFrame, companies: DataFrame, rules: PipelineRules = DEFAULT_PIPELINE_RULES
+) -> DataFrame:
+    """Clients with fewer deals in a product's pipeline than they bought of the product through sales.
+
+    Deals without a company match nothing: those bought form one row per product. Deals started at any
+    stage of the pipeline count, lost and exit stages included.
+    """
+    company = F.when(F.col("CompanyID") != NO_COMPANY, F.col("CompanyID"))
+    wins = cross_sell_wins(deals, None, None, None, rules).select("DealID", company.alias("CompanyID"), key("PipelineLabel").alias("product"), "Amount")
+    bought = wins.groupBy("CompanyID", "product").agg(
+        F.countDistinct("DealID").alias("bought_deals"), F.coalesce(F.sum("Amount"), F.lit(0)).cast("decimal(28,2)").alias("bought_amount")
+    )
+    advisory = stages.where(key("pipeline_label").isin(rules.raw_pipeline_labels()))
+    products = advisory.select(key("stage_id").alias("_stage_key"), display_label(rules).alias("_product")).distinct()
+    real = deals.where(not_test_deal(rules)).select("DealID", company.alias("_company"), key("DealStage").alias("_stage")).where("_company IS NOT NULL")
+    started = real.join(maybe_broadcast(products), F.col("_stage") == F.col("_stage_key")).groupBy("_company", "_product").agg(
+        F.countDistinct("DealID").alias("_started")
+    )
+    both = bought.join(started, (F.col("CompanyID") == F.col("_company")) & (F.col("product") == F.col("_product")), "left")
+    behind = both.withColumn("started_deals", F.coalesce("_started", F.lit(0))).where("bought_deals > started_deals")
+    firms = companies.select(F.col("CompanyID").alias("_company_id"), F.col("Name").alias("CompanyName"))
+    return lookup(behind, firms, ["CompanyID"], ["_company_id"]).select(
+        "CompanyID", "product", "CompanyName", "bought_deals", "started_deals", (F.col("bought_deals") - F.col("started_deals")).alias("missing_deals"), "bought_amount"
+    )

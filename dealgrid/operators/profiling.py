@@ -297,3 +297,25 @@ def field_option_lookup(catalog: DataFrame, prop: str = DEFAULT_PIPELINE_RULES.l
 def property_lookup(catalog: DataFrame, origin: str, prop: str = DEFAULT_PIPELINE_RULES.lookup_property) -> DataFrame:
     """Catalog rows of one origin ('portal' or 'api') whose name is `prop`, unchanged."""
     return catalog.where((key("name") == prop) & (F.col("origin") == origin))
+
+
+def deal_option_audit(deals: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Values of enumerated deal properties, with the deals that hold them and whether the CRM offers them.
+
+    `match` is 'exact' for the label or value of an option, 'case' if only the letter case differs, else
+    'none'. All properties are counted in one scan of the deals.
+    """
+    plain = lambda name: name.replace("_", "").lower()
+    columns = {plain(f.name): f.name for f in deals.schema.fields if f.dataType.simpleString() == "string"}
+    names = catalog.where("type = 'enumeration'").select(key("name").alias("name")).distinct()
+    listed = names.where(F.lower(F.replace("name", F.lit("_"), F.lit(""))).isin(list(columns))).orderBy("name").collect()  # a few for each column
+    held = F.array(*[F.struct(F.lit(r["name"]).alias("property_name"), key(columns[plain(r["name"])]).alias("value")) for r in listed])
+    empty = F.array().cast("array<struct<property_name:string,value:string>>")
+    values = deals.select(F.inline(held if listed else empty)).where("value IS NOT NULL").groupBy("property_name", "value").agg(F.count(F.lit(1)).alias("deal_count"))
+    option = F.explode("options").alias("option")
+    offered = catalog.select(key("name").alias("_name"), option).select("_name", F.explode(F.array(key("option.label"), key("option.value"))).alias("_offered"))
+    offered = offered.where("_offered IS NOT NULL").distinct()
+    same_case = offered.groupBy("_name", F.lower("_offered").alias("_lower")).agg(F.collect_set("_offered").alias("_spellings"))
+    found = values.join(maybe_broadcast(same_case), (F.col("property_name") == F.col("_name")) & (F.lower("value") == F.col("_lower")), "left")
+    match = F.when(F.array_contains("_spellings", F.col("value")), "exact").when(F.col("_lower").isNotNull(), "case").otherwise("none")
+    return found.select("property_name", "value", "deal_count", match.alias("match"))

@@ -208,3 +208,9 @@ def stage_crosstab_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.stage_crosstab_wide(t["raw_deals"], stages, columns, labels).orderBy(
         F.col("total_deals").desc(), "deal_type"
     )
+
+
+def deal_option_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal property values that the CRM does or does not offer as options: each stray one splits off a report row."""
+    t = Tables(spark, data_dir)
+    return P.deal_option_audit(t["crm_deals"], t["property_catalog"])

@@ -104,6 +104,12 @@ def advisory_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.advisory_revenue_by_month(L.advisory_lines(t["gl_lines"], t["subsidiaries"], t["gl_products"]))
 
 
+def revenue_definition_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the advisory revenue totals disagree: the lines that each definition counts, per product."""
+    t = Tables(spark, data_dir)
+    return L.revenue_definition_gaps(t["gl_lines"], t["subsidiaries"], t["gl_products"])
+
+
 def late_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger lines loaded more than a week after their date, once each, for correction work."""
     return L.late_ledger_lines(Tables(spark, data_dir)["gl_lines"])

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealgrid.functions.joins import DEFAULT_BROADCAST_BYTES
+from dealgrid.operators import cleaning as C
 from dealgrid.operators import deals as D
 from dealgrid.operators import history as H
 from dealgrid.operators import matrix as M
 from dealgrid.operators import stages as S
+from dealgrid.operators import upsert as U
 from dealgrid.operators import velocity as V
 from dealgrid.plans.context import fresh_path, read_published, report_as_of
+from dealgrid.plans.maintenance import clean_deal_load, quarantined_deals
 from dealgrid.plans.runs import read_result_set, run_result_sets
 from dealgrid.rules import DEFAULT_PIPELINE_RULES
 from dealgrid.sources.tables import Tables
@@ -192,6 +195,34 @@ def stage_group_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.stage_group_month_ends(deal_stage_history(spark, data_dir), stages, report_as_of(spark))
 
 
+def pipeline_value_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each pipeline's open value rose or fell, month by month: deals entering, won, leaving and revalued."""
+    t = Tables(spark, data_dir)
+    return H.pipeline_value_bridge(t["raw_deals"], t["raw_deal_updates"], S.stage_map(t["deal_stages"]), report_as_of(spark))
+
+
+def stage_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The win probability set for each report stage beside the share of deals really won after reaching it."""
+    t = Tables(spark, data_dir)
+    current = U.raw_deal_upsert(t["raw_deals"], t["raw_deal_updates"])
+    return H.stage_conversion(current, deal_stage_history(spark, data_dir), t["deal_stages"], S.stage_map(t["deal_stages"]))
+
+
+def report_from_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's cross-tab after bringing the cleaned deals up to date with the newest raw extracts.
+
+    The run publishes the refreshed deals as a table of its own; deals that can't be read are in the
+    quarantine that `clean_deal_load` writes.
+    """
+    t = Tables(spark, data_dir)
+    t.validate((*MATRIX_INPUTS, "raw_deals", "raw_deal_updates"))
+    clean = clean_deal_load(spark, data_dir)
+    refreshed = C.refreshed_deals(t["crm_deals"], clean, quarantined_deals(spark, data_dir), t["raw_deals"], t["raw_deal_updates"])
+    refreshed.write.parquet(fresh_path(spark, "report_from_extracts", data_dir))
+    deals = read_published(spark, "report_from_extracts", data_dir)
+    return M.matrix_report(M.stage_matrix(deals, t["deal_stages"], t["deal_pipelines"], None, None, report_as_of(spark)))
+
+
 def stage_group_columns(spark: SparkSession, data_dir: str) -> list[str | None]:
     """The report's stage-group columns in order: by group order, then name for unknown groups.
 
