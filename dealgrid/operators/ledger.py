@@ -189,7 +189,9 @@ def advisory_lines(gl: DataFrame, subs: DataFrame, products: DataFrame, rules: L
     summit = summit_products(products, rules).select(key("ProductCode").alias("_product_key")).distinct()
     marked = lookup(lookup(lines, scope, ["SubsidiaryID"], ["_sub_key"]), summit, ["_line_product"], ["_product_key"])
     ours = marked.where(F.col("_sub_key").isNotNull() | F.col("_product_key").isNotNull())
-    return ours.select("GLLineID", "GLDate", "Amount", "CustomerID", F.col("_sub_key").isNotNull().alias("by_subsidiary")).dropDuplicates(["GLLineID"])
+    return ours.select(
+        "GLLineID", "GLDate", "Amount", "CustomerID", F.col("_line_product").alias("ProductID"), F.col("_sub_key").isNotNull().alias("by_subsidiary")
+    ).dropDuplicates(["GLLineID"])
 
 
 def advisory_revenue_by_month(lines: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dealgrid.functions.expressions import WEIGHT, column_names, count_rows, key, narrow, top_n, weight
 from dealgrid.functions.joins import maybe_broadcast
@@ -319,3 +320,46 @@ def deal_option_audit(deals: DataFrame, catalog: DataFrame) -> DataFrame:
     found = values.join(maybe_broadcast(same_case), (F.col("property_name") == F.col("_name")) & (F.lower("value") == F.col("_lower")), "left")
     match = F.when(F.array_contains("_spellings", F.col("value")), "exact").when(F.col("_lower").isNotNull(), "case").otherwise("none")
     return found.select("property_name", "value", "deal_count", match.alias("match"))
+
+
+def _comparable(field: T.StructField) -> Column:
+    """A column as text that is equal where its values are."""
+    column = F.col(field.name)
+    if isinstance(field.dataType, T.StringType):
+        return key(column)
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        column = column + F.lit(0).cast(field.dataType)  # -0.0 equals 0.0
+    return F.to_json(column) if isinstance(field.dataType, (T.ArrayType, T.StructType)) else column.cast("string")
+
+
+def table_profile(df: DataFrame, name: str) -> DataFrame:
+    """One row per column of table `name`: rows, missing, blank and distinct values, the most frequent, least and greatest one.
+
+    Text is compared without trailing spaces. Values are counted by column and value before a column's
+    counts meet, so neither a frequent value nor a column with many values is gathered in one task.
+    """
+    fields = df.schema.fields
+    none = F.lit(None).cast("string")
+
+    def measures(field: T.StructField) -> Column:
+        column, is_text = F.col(field.name), isinstance(field.dataType, T.StringType)
+        ordered = None if isinstance(field.dataType, (T.ArrayType, T.StructType)) else key(column) if is_text else column
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(column.isNull()).alias("null_count"),
+            (F.count_if(F.trim(column) == "") if is_text else F.lit(0)).cast("long").alias("blank_count"),
+            (none if ordered is None else F.min(ordered).cast("string")).alias("min_value"),
+            (none if ordered is None else F.max(ordered).cast("string")).alias("max_value"),
+        )
+
+    summary = df.agg(F.array(*map(measures, fields)).alias("columns")).select(F.inline("columns"))
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("_column"), _comparable(f).alias("value")) for f in fields])
+    counts = df.select(F.inline(pairs)).where("value IS NOT NULL").groupBy("_column", "value").agg(F.count(F.lit(1)).alias("n"))
+    values = counts.groupBy("_column").agg(
+        F.count(F.lit(1)).alias("distinct_count"), F.max("n").alias("top_count"), F.max_by("value", F.struct("n", "value")).alias("top_value")
+    )
+    joined = summary.join(values, F.col("column_name") == F.col("_column"), "left").fillna(0, ["distinct_count", "top_count"])
+    return joined.select(
+        F.lit(name).alias("table_name"), "column_name", "row_count", "null_count", "blank_count", "distinct_count", "top_count", "top_value", "min_value", "max_value"
+    )

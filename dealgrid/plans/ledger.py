@@ -10,10 +10,13 @@ job states.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dealgrid.operators import forecast as R
 from dealgrid.operators import ledger as L
-from dealgrid.plans.context import fresh_path
+from dealgrid.plans.context import fresh_path, published_path, report_as_of
 from dealgrid.plans.runs import run_result_sets
+from dealgrid.sources.storage import SUCCESS
 from dealgrid.sources.tables import Tables
 
 
@@ -110,6 +113,26 @@ def revenue_definition_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.revenue_definition_gaps(t["gl_lines"], t["subsidiaries"], t["gl_products"])
 
 
+def product_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected posted revenue per product in each of the next twelve months, for planning.
+
+    The run publishes the forecast with its errors for the last twelve months, forecast from earlier ones only.
+    """
+    t = Tables(spark, data_dir)
+    as_of = report_as_of(spark) or spark.range(1).select(F.current_date()).first()[0]
+    out = fresh_path(spark, "product_revenue_forecast", data_dir)
+    R.monthly_revenue(L.advisory_lines(t["gl_lines"], t["subsidiaries"], t["gl_products"])).write.parquet(f"{out}/_monthly")
+    monthly = spark.read.parquet(f"{out}/_monthly")
+    R.held_out_errors(monthly, as_of.replace(day=1)).write.parquet(f"{out}/errors")
+    R.forecast_revenue(monthly, as_of.replace(day=1)).write.parquet(f"{out}/forecast")
+    return spark.read.parquet(f"{out}/forecast")
+
+
+def product_revenue_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the newest forecast's method was off in the twelve months before it, per product."""
+    return spark.read.parquet(published_path(spark, "product_revenue_forecast", data_dir, marker=f"forecast/{SUCCESS}") + "/errors")
+
+
 def late_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger lines loaded more than a week after their date, once each, for correction work."""
     return L.late_ledger_lines(Tables(spark, data_dir)["gl_lines"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -9,9 +11,11 @@ from dealgrid.operators import audits as A
 from dealgrid.operators import cleaning as C
 from dealgrid.operators import identity as I
 from dealgrid.operators import model as ML
+from dealgrid.operators import profiling as P
 from dealgrid.operators import upsert as U
 from dealgrid.plans.context import ensure_checkpoint_dir, fresh_path, published_path, read_published
 from dealgrid.sources.ingest import ingest
+from dealgrid.sources.schemas import SCHEMAS
 from dealgrid.sources.storage import SUCCESS
 from dealgrid.sources.tables import Tables, table_path
 
@@ -96,6 +100,12 @@ def ledger_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.ledger_orphan_audit(t["gl_lines"], t["gl_products"], t["gl_customers"], t["subsidiaries"])
 
 
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every column of the CRM and ledger tables is filled, to see which attributes can be reported on."""
+    t = Tables(spark, data_dir)
+    return reduce(DataFrame.union, [P.table_profile(t[name], name) for name in SCHEMAS])
+
+
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer codes grouped into identities through shared CRM customer ids, chains included."""
     ensure_checkpoint_dir(spark)

@@ -226,3 +226,53 @@ def test_report_from_extracts(t, spark):
     matrix = M.stage_matrix(again, tables["deal_stages"], tables["deal_pipelines"], None, None, REPORT_DATE)
     agree([tuple(r) for r in M.matrix_report(matrix).collect()], got)
     assert pipeline.matrix_report(spark, t.folder).columns == M.matrix_report(matrix).columns
+
+
+def test_table_profile(t, spark):
+    from dealgrid.sources.schemas import SCHEMAS
+
+    def plain(value):
+        return trimmed(value) if isinstance(value, str) else tuple(value) if isinstance(value, list) else value
+
+    got = {r[:2]: r[2:] for r in t.result("table_profile")}
+    assert set(got) == {(name, column) for name, schema in SCHEMAS.items() for column in schema.names}
+    for (name, column), (n, nulls, blanks, distinct, top_count, top, least, greatest) in got.items():
+        values = [plain(row[column]) for row in t[name]]
+        counts = Counter(v for v in values if v is not None)
+        most = max(counts.values(), default=0)
+        is_text = SCHEMAS[name][column].dataType.simpleString() == "string"
+        assert (n, nulls, distinct, top_count) == (len(values), values.count(None), len(counts), most), (name, column)
+        assert blanks == (sum(v is not None and not v.strip(" ") for v in values) if is_text else 0)
+        assert (top is None) == (not counts)
+        if is_text and counts:
+            assert counts[top] == most and least == min(counts) and greatest == max(counts, key=lambda v: v.encode())
+
+
+def test_forecast_shares_out_the_trend(spark):
+    from dealgrid.operators.forecast import forecast_revenue, held_out_errors
+
+    start = dt.date(2025, 1, 1)
+    rows = []
+    for i in range(24):  # all revenue grows by 10 a month, a quarter of it from product a
+        month = dt.date(2023 + i // 12, i % 12 + 1, 1)
+        rows += [("a", month, (100.0 + 10 * i) / 4), (None, month, (100.0 + 10 * i) * 3 / 4)]
+    monthly = spark.createDataFrame([*rows, ("later", start, 9.0)], "ProductID string, month date, amount double")
+    got = {(r.ProductID, r.month): r.forecast for r in forecast_revenue(monthly, start).collect()}
+    assert len(got) == 24
+    for i in range(12):
+        whole = 100 + 10 * (24 + i)
+        assert got["a", f"2025-{i + 1:02}"] == pytest.approx(whole / 4) and got[None, f"2025-{i + 1:02}"] == pytest.approx(whole * 3 / 4)
+    for row in held_out_errors(monthly, start).collect():
+        assert row.forecast == pytest.approx(row.actual) and row.repeated < row.actual
+    assert forecast_revenue(monthly.limit(0), start).count() == 0
+    assert {r.forecast for r in forecast_revenue(monthly.where("month = '2024-12-01'"), start).collect()} == {330 / 4, 330 * 3 / 4}
+
+
+def test_forecast_beats_repeating_the_last_year(spark):
+    folder = data_dir("sf0.1")
+    rows = JOBS["product_revenue_forecast"](spark, folder).collect()
+    assert len(rows) == 12 * len({r.ProductID for r in rows}) and {r.month for r in rows} == {f"{2026 + i // 12}-{i % 12 + 1:02}" for i in range(6, 18)}
+    errors = JOBS["product_revenue_errors"](spark, folder).collect()
+    actual, expected = (sum(r[name] for r in errors) for name in ("actual", "forecast"))
+    assert abs(expected - actual) < 0.15 * actual
+    assert sum(abs(r.forecast - r.actual) for r in errors) < 0.9 * sum(abs(r.repeated - r.actual) for r in errors)
