@@ -43,8 +43,6 @@ def rule_fragments(pipeline: PipelineRules = DEFAULT_PIPELINE_RULES, ledger: Led
     def not_test(col: str) -> str:
         return " AND ".join(f"{col} NOT LIKE {_text('%' + marker + '%')}" for marker in pipeline.test_deal_substrings)
 
-    names = " OR ".join(f"ProductName LIKE {_text('%' + s + '%')}" for s in ledger.product_name_substrings)
-    shorts = " OR ".join(f"ShortName LIKE {_text('%' + s + '%')}" for s in ledger.short_name_substrings)
     return {
         "advisory_raw_labels": _list(pipeline.raw_pipeline_labels()),
         "long_labels": _list(pipeline.long_pipeline_labels),
@@ -61,7 +59,6 @@ def rule_fragments(pipeline: PipelineRules = DEFAULT_PIPELINE_RULES, ledger: Led
         "no_deal_type": _text(pipeline.no_deal_type_value),
         "lookup_property": _text(pipeline.lookup_property),
         "subsidiary_scope": " OR ".join(f"SubsidiaryName LIKE {_text(p)}" for p in ledger.subsidiary_patterns),
-        "product_search_filter": f"{names} OR {shorts}",
         "sales_types": _list(ledger.sales_transaction_types),
         "target_subcategory": _text(ledger.target_subcategory),
         "summit_name": _text("%" + ledger.summit_name_substring + "%"),

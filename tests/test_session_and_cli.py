@@ -1,6 +1,6 @@
 """Session sizing and the command line."""
 
-from dealgrid.__main__ import jobs, main
+from dealgrid.__main__ import jobs, main, parameters
 from dealgrid.session import scale_settings
 
 
@@ -29,3 +29,18 @@ def test_cli_runs_a_job_and_writes_a_new_folder(spark, scratch):
     out = os.path.join(scratch, "cli_posted_by_txn_type")
     assert main(["run", "posted_by_txn_type", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_cli_passes_parameters_of_the_job(capsys):
+    import pytest
+    from conftest import data_dir
+
+    registry = jobs()
+    assert parameters(registry["recent_ledger_lines"], ["n=7"]) == {"n": 7}
+    assert parameters(registry["stage_crosstab"], ["labels=a=b", "labels=c"]) == {"labels": ["a=b", "c"]}
+    assert parameters(registry["field_option_lookup"], ["prop=dealstage"]) == {"prop": "dealstage"}
+    for wrong in ("m=7", "n=x", "n"):
+        with pytest.raises(SystemExit):
+            main(["run", "recent_ledger_lines", data_dir("sf0.001"), "--set", wrong])
+    assert main(["run", "recent_ledger_lines", data_dir("sf0.001"), "--set", "n=3", "--show", "50"]) == 0
+    assert sum(line.startswith("|20") for line in capsys.readouterr().out.splitlines()) == 3
