@@ -5,7 +5,7 @@ Settings come from the Spark session, so a cluster names them once in its config
 * `dealgrid.report.asOf` (or the environment variable `DEALGRID_AS_OF`): the report date, ISO
   format. Unset means each run uses the date it reads the data.
 * `dealgrid.output.dir`: where jobs write their tables. Unset means a `dealgrid` folder under the
-  session's warehouse directory.
+  session's warehouse directory, which must then be set on a cluster.
 * `spark.checkpoint.dir`: the shared folder for streaming checkpoints and lineage cuts. Unset means
   a `_checkpoints` folder under the output location.
 """
@@ -38,12 +38,19 @@ def report_as_of(spark: SparkSession) -> dt.date | None:
     return dt.date.fromisoformat(value) if value else None
 
 
+def shared_warehouse(folder: str, master: str) -> str:
+    """The warehouse folder, if every machine sees it: on a cluster, the default one exists only where the job was started."""
+    default = os.path.join(os.getcwd(), "spark-warehouse")
+    if master.split("[")[0] != "local" and folder.removeprefix("file:").rstrip("/") == default:
+        raise ValueError(f"set {OUTPUT_CONF} or spark.sql.warehouse.dir to a folder that all machines share")
+    return folder.rstrip("/")
+
+
 def output_root(spark: SparkSession) -> str:
     configured = _conf(spark, OUTPUT_CONF)
     if configured:
         return configured.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return warehouse.rstrip("/") + "/dealgrid"
+    return shared_warehouse(spark.conf.get("spark.sql.warehouse.dir"), spark.sparkContext.master) + "/dealgrid"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -1,6 +1,7 @@
 """Session sizing and the command line."""
 
 from dealgrid.__main__ import jobs, main, parameters
+from dealgrid.plans.context import shared_warehouse
 from dealgrid.session import scale_settings
 
 
@@ -44,3 +45,15 @@ def test_cli_passes_parameters_of_the_job(capsys):
             main(["run", "recent_ledger_lines", data_dir("sf0.001"), "--set", wrong])
     assert main(["run", "recent_ledger_lines", data_dir("sf0.001"), "--set", "n=3", "--show", "50"]) == 0
     assert sum(line.startswith("|20") for line in capsys.readouterr().out.splitlines()) == 3
+
+
+def test_jobs_write_to_shared_folders_on_a_cluster():
+    import os
+
+    import pytest
+
+    default = f"file:{os.getcwd()}/spark-warehouse"
+    assert shared_warehouse(default, "local[8]") == default
+    assert shared_warehouse("file:/mnt/shared/", "yarn") == "file:/mnt/shared"
+    with pytest.raises(ValueError, match="dealgrid.output.dir"):
+        shared_warehouse(default, "spark://host:7077")
