@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from conftest import REPORT_DATE, data_dir
 from jobs import JOBS
+from pyspark.sql import functions as F
 
 from dealgrid.operators import cleaning as C
 from dealgrid.operators import matrix as M
@@ -256,7 +257,7 @@ def test_forecast_shares_out_the_trend(spark):
     for i in range(24):  # all revenue grows by 10 a month, a quarter of it from product a
         month = dt.date(2023 + i // 12, i % 12 + 1, 1)
         rows += [("a", month, (100.0 + 10 * i) / 4), (None, month, (100.0 + 10 * i) * 3 / 4)]
-    monthly = spark.createDataFrame([*rows, ("later", start, 9.0)], "ProductID string, month date, amount double")
+    monthly = spark.createDataFrame([*rows, ("later", start, 9.0)], "ProductID string, month date, amount double").withColumn("amount", F.col("amount").cast("decimal(28,2)"))
     got = {(r.ProductID, r.month): r.forecast for r in forecast_revenue(monthly, start).collect()}
     assert len(got) == 24
     for i in range(12):
