@@ -29,7 +29,7 @@ CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SYMBOLS = b"#$%&*|"
 FILTERS = "ABCDE"  # few words, few distinct words, many capitals, symbols, copies of a text with a smaller id
 COPY = 16  # the bit of the last filter
-HEAD = 7  # bytes of a text that its range is chosen by
+HEAD = 6  # bytes of a text that its range is chosen by; as numbers they stay exact in a double
 TRIE_BYTES = 32_000_000  # text that one trie holds before the next is begun
 
 
