@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dealgrid.llm.common import let, words
 
 SHINGLE_WORDS = 5
-KEPT_ONE_IN = 8
+KEPT_ONE_IN = 4
 HASH_BITS = 48
 
 
