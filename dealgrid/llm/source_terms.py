@@ -14,7 +14,7 @@ import string
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from dealgrid.llm.common import attach, cut
 
 LEAST_DOCUMENTS = 30
-FIRST_LEVEL = 6  # bytes; each further level is twice as long
+FIRST_LEVEL = 8  # bytes; each further level is twice as long
 TOP_TERMS = 50
 SMOOTHING = 5
 UNIT = 1_000_000_000  # what the shares of all terms add up to
@@ -49,11 +49,11 @@ def _count(docs: DataFrame, shorter: int, longer: int, common: bytes | None) ->
     Longer terms are counted by their first `longer` bytes, for the whole language, and have no source.
     `common` marks the prefixes of `shorter` bytes that are frequent enough; others are passed over.
     """
-    find = re.compile(rb"[^ ]{%d,}" % (shorter + 1)).findall
+    find = re.compile(rb"[^ ]{%d,}" % (shorter + 1)).findall if shorter else bytes.split
     marks = docs.sparkSession.sparkContext.broadcast(common)
 
-    def is_common(language: str, term: bytes) -> bool:
-        at = _place(language, term[:shorter])
+    def is_marked(language: str, prefix: bytes) -> bool:
+        at = _place(language, prefix)
         return bool(marks.value[at >> 3] >> (at & 7) & 1)
 
     def rows(documents: dict, uses: dict) -> pa.RecordBatch:
@@ -64,11 +64,12 @@ def _count(docs: DataFrame, shorter: int, longer: int, common: bytes | None) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents, uses = defaultdict(Counter), defaultdict(Counter)
+        is_common = lru_cache(HELD_TERMS)(is_marked)
         for batch in batches:
             for language, source, text in zip(*(column.to_pylist() for column in batch.columns)):
                 terms = find(text.encode("utf-8", "surrogatepass").translate(LETTERS))
                 if shorter:
-                    terms = [term for term in terms if is_common(language, term)]
+                    terms = [term for term in terms if is_common(language, term[:shorter])]
                 whole = [term for term in terms if len(term) <= longer]
                 uses[language, source].update(whole)
                 documents[language, source].update(set(whole))
