@@ -5,7 +5,7 @@ Settings come from the Spark session, so a cluster names them once in its config
 * `dealgrid.report.asOf` (or the environment variable `DEALGRID_AS_OF`): the report date, ISO
   format. Unset means each run uses the date it reads the data.
 * `dealgrid.output.dir`: where jobs write their tables. Unset means a `dealgrid` folder under the
-  session's warehouse directory, which must then be set on a cluster.
+  session's warehouse directory, which all machines of a cluster must share.
 * `spark.checkpoint.dir`: the shared folder for streaming checkpoints and lineage cuts. Unset means
   a `_checkpoints` folder under the output location.
 """
@@ -17,6 +17,8 @@ import hashlib
 import os
 import time
 import uuid
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,19 +40,34 @@ def report_as_of(spark: SparkSession) -> dt.date | None:
     return dt.date.fromisoformat(value) if value else None
 
 
-def shared_warehouse(folder: str, master: str) -> str:
-    """The warehouse folder, if every machine sees it: on a cluster, the default one exists only where the job was started."""
+@cache
+def _is_shared(spark: SparkSession, folder: str) -> bool:
+    """Whether the files that all executors write to `folder` arrive where this process reads them."""
+    path = f"{folder}/dealgrid/_shared/{uuid.uuid4().hex}"
+    files = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, files, 1, files)
+    rows.write.parquet(path)
+    return len(spark.read.schema(rows.schema).parquet(path).inputFiles()) == files
+
+
+def shared_warehouse(folder: str, master: str, is_shared: Callable[[str], bool] = lambda folder: False) -> str:
+    """The warehouse folder, if every machine sees it.
+
+    On a cluster, the default one may exist only where the job was started, so `is_shared` has to confirm it.
+    """
+    folder = folder.rstrip("/")
     default = os.path.join(os.getcwd(), "spark-warehouse")
-    if master.split("[")[0] != "local" and folder.removeprefix("file:").rstrip("/") == default:
+    if master.split("[")[0] != "local" and folder.removeprefix("file:") == default and not is_shared(folder):
         raise ValueError(f"set {OUTPUT_CONF} or spark.sql.warehouse.dir to a folder that all machines share")
-    return folder.rstrip("/")
+    return folder
 
 
 def output_root(spark: SparkSession) -> str:
     configured = _conf(spark, OUTPUT_CONF)
     if configured:
         return configured.rstrip("/")
-    return shared_warehouse(spark.conf.get("spark.sql.warehouse.dir"), spark.sparkContext.master) + "/dealgrid"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return shared_warehouse(warehouse, spark.sparkContext.master, lambda folder: _is_shared(spark, folder)) + "/dealgrid"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -57,3 +57,10 @@ def test_jobs_write_to_shared_folders_on_a_cluster():
     assert shared_warehouse("file:/mnt/shared/", "yarn") == "file:/mnt/shared"
     with pytest.raises(ValueError, match="dealgrid.output.dir"):
         shared_warehouse(default, "spark://host:7077")
+
+
+def test_jobs_take_the_default_warehouse_where_all_machines_share_it():
+    import os
+
+    default = f"file:{os.getcwd()}/spark-warehouse"
+    assert shared_warehouse(default, "spark://host:7077", lambda folder: folder == default) == default
