@@ -13,6 +13,7 @@ from conftest import ROOT, data_dir
 WRITING_JOBS = [
     "clean_deal_load",
     "crm_profiling_run",
+    "deal_type_counts_stream",
 ]
 
 RUN = """
