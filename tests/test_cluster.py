@@ -14,6 +14,7 @@ WRITING_JOBS = [
     "clean_deal_load",
     "crm_profiling_run",
     "deal_type_counts_stream",
+    "daily_posted_amount_stream",
 ]
 
 RUN = """
