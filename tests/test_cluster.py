@@ -15,6 +15,7 @@ WRITING_JOBS = [
     "crm_profiling_run",
     "deal_type_counts_stream",
     "daily_posted_amount_stream",
+    "deal_update_stream",
 ]
 
 RUN = """
