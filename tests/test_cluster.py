@@ -16,6 +16,7 @@ WRITING_JOBS = [
     "deal_type_counts_stream",
     "daily_posted_amount_stream",
     "deal_update_stream",
+    "ledger_line_ingest",
 ]
 
 RUN = """
