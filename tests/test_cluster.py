@@ -17,6 +17,7 @@ WRITING_JOBS = [
     "daily_posted_amount_stream",
     "deal_update_stream",
     "ledger_line_ingest",
+    "deal_win_model",
 ]
 
 RUN = """
