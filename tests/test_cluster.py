@@ -19,6 +19,7 @@ WRITING_JOBS = [
     "ledger_line_ingest",
     "deal_win_model",
     "ledger_profiling_run",
+    "posted_by_product_stream",
 ]
 
 RUN = """
