@@ -20,6 +20,7 @@ WRITING_JOBS = [
     "deal_win_model",
     "ledger_profiling_run",
     "posted_by_product_stream",
+    "product_revenue_forecast",
 ]
 
 RUN = """
