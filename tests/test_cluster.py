@@ -21,6 +21,7 @@ WRITING_JOBS = [
     "ledger_profiling_run",
     "posted_by_product_stream",
     "product_revenue_forecast",
+    "raw_deal_ingest",
 ]
 
 RUN = """
