@@ -22,6 +22,7 @@ WRITING_JOBS = [
     "posted_by_product_stream",
     "product_revenue_forecast",
     "raw_deal_ingest",
+    "raw_deal_upsert",
 ]
 
 RUN = """
