@@ -23,6 +23,7 @@ WRITING_JOBS = [
     "product_revenue_forecast",
     "raw_deal_ingest",
     "raw_deal_upsert",
+    "stage_matrix",
 ]
 
 RUN = """
