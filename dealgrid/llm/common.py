@@ -44,14 +44,16 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left", broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
     """Join `rows` to a checkpointed `lookup` with one row per key.
 
-    A lookup of at most `BROADCAST_ROWS` rows is broadcast, so a key that holds a large share of
+    A lookup of at most `broadcast_rows` rows is broadcast, so a key that holds a large share of
     `rows` moves nothing. A larger one is joined by shuffle, where adaptive execution splits the
     partition of such a key, since `lookup` has only one row to repeat beside each part.
     """
-    return rows.join(F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup, on, how)
+    return rows.join(F.broadcast(lookup) if lookup.count() <= broadcast_rows else lookup, on, how)
 
 
 def map_texts(rows: DataFrame, function: Callable[[Iterator], Iterator], columns: str) -> DataFrame:

@@ -6,10 +6,18 @@ halves the depth of the trees, so chains of any length end after a logarithmic n
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealgrid.llm.common import attach, cut
+from dealgrid.llm import common
+from dealgrid.llm.common import cut
+
+# Grouping joins dozens of lookups one after another. The driver builds every broadcast and may still
+# hold the earlier ones, so each has to be small: at most 3 MB.
+LOOKUP_ROWS = 30_000
+attach = partial(common.attach, broadcast_rows=LOOKUP_ROWS)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

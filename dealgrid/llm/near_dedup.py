@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealgrid.llm.common import attach, cut
-from dealgrid.llm.components import components
+from dealgrid.llm.common import cut
+from dealgrid.llm.components import attach, components
 
 HASHES = 120
 # Chance, at most, that a pair right at the similarity threshold shares no band.

@@ -326,3 +326,11 @@ def test_votes_agree_with_held_out_labels(spark):
     held_out = jobs.quality_vote_scores(spark, folder).where("held_out").join(labels, "doc_id").collect()
     assert len(held_out) > 500
     assert sum(r.predicted == r.quality for r in held_out) / len(held_out) > 0.97
+
+
+def test_grouping_broadcasts_small_lookups_only(spark):
+    from dealgrid.llm import near_dedup
+
+    for rows, broadcast in ((30_000, True), (30_001, False)):
+        joined = near_dedup.attach(spark.range(10), spark.range(rows), "id")
+        assert ("strategy=broadcast" in joined._jdf.queryExecution().analyzed().toString()) == broadcast
