@@ -24,6 +24,7 @@ WRITING_JOBS = [
     "raw_deal_ingest",
     "raw_deal_upsert",
     "stage_matrix",
+    "report_refresh",
 ]
 
 RUN = """
