@@ -25,6 +25,7 @@ WRITING_JOBS = [
     "raw_deal_upsert",
     "stage_matrix",
     "report_refresh",
+    "report_from_extracts",
 ]
 
 RUN = """
@@ -58,7 +59,7 @@ def row_counts(tmp_path_factory):
         "DEALGRID_AS_OF": "2026-07-01",
     }
     command = [sys.executable, "-c", RUN, data_dir("sf0.001"), *WRITING_JOBS]
-    done = subprocess.run(command, cwd=started_in, env=os.environ | settings, capture_output=True, text=True, timeout=600)
+    done = subprocess.run(command, cwd=started_in, env=os.environ | settings, capture_output=True, text=True, timeout=1800)
     assert done.returncode == 0, done.stderr[-3000:]
     return json.loads(done.stdout.strip().splitlines()[-1])
 
