@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Callable, Iterator, Sequence
 
@@ -18,6 +19,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 # at most 100 bytes a row, so a broadcast stays under 30 MB.
 BROADCAST_ROWS = 300_000
 
+BLOCK_BITS = 32_768  # the size of Spark's bitmap functions: 4 KB
+BITS_PER_KEY = 32
+MAX_BLOCKS = 2_048  # 8 MB, broadcast to every task
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder with the columns as stored."""
@@ -44,6 +49,25 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def is_marked(bits: Column, cell: Column) -> Column:
+    """Whether the bit number `cell` is set in a bitmap."""
+    byte = F.substring(bits, F.floor(cell / 8).cast("int") + 1, F.lit(1))
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), cell % 8) == 1
+
+
+def likely_in(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+    """All `rows` whose key is in the checkpointed `lookup`, and few others.
+
+    A broadcast bitmap of hashed keys rules the others out where they are read, so they are never
+    moved. A lookup of many millions of rows fills it up; then more of the others get through.
+    """
+    blocks = min(MAX_BLOCKS, max(1, math.ceil(lookup.count() * BITS_PER_KEY / BLOCK_BITS)))
+    place = F.pmod(F.xxhash64(on), F.lit(blocks * BLOCK_BITS))
+    block, cell = F.floor(place / BLOCK_BITS).cast("int").alias("block"), (place % BLOCK_BITS).cast("int")
+    bitmaps = cut(lookup.select(block, cell.alias("cell")).groupBy("block").agg(F.bitmap_construct_agg("cell").alias("bits")))
+    return rows.select("*", block).join(F.broadcast(bitmaps), "block").where(is_marked(F.col("bits"), cell)).select(rows.columns)
+
+
 def attach(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left", broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:

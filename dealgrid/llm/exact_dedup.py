@@ -13,9 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealgrid.llm.common import ascii_lower, attach, cut
+from dealgrid.llm.common import BLOCK_BITS, ascii_lower, attach, cut, is_marked
 
-BLOCK_BITS = 32_768  # the size of Spark's bitmap functions: 4 KB
 BITS_PER_DOCUMENT = 24
 CELLS_PER_DOCUMENT = 3
 MAX_BLOCKS = 8_192  # 32 MB, broadcast to every task
@@ -30,11 +29,6 @@ def _cell(block_digest: Column, k: int) -> Column:
     return F.pmod(F.xxhash64(block_digest, F.lit(k)), F.lit(BLOCK_BITS)).cast("int")
 
 
-def _is_marked(bits: Column, cell: Column) -> Column:
-    byte = F.substring(bits, F.floor(cell / 8).cast("int") + 1, F.lit(1))
-    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), cell % 8) == 1
-
-
 def possibly_repeated(digests: DataFrame, column: str) -> DataFrame:
     """`digests` (checkpointed) with `suspect`: false only where no other row has the same digest."""
     blocks = min(MAX_BLOCKS, max(1, math.ceil(digests.count() * BITS_PER_DOCUMENT / BLOCK_BITS)))
@@ -44,7 +38,7 @@ def possibly_repeated(digests: DataFrame, column: str) -> DataFrame:
     bitmaps = marked.groupBy("block").agg(F.bitmap_construct_agg(F.col("cell")).alias("bits"))
     all_marked = F.lit(True)
     for k in range(CELLS_PER_DOCUMENT):
-        all_marked = all_marked & _is_marked(F.col("bits"), _cell(F.col(column), k))
+        all_marked = all_marked & is_marked(F.col("bits"), _cell(F.col(column), k))
     found = attach(placed, cut(bitmaps), "block")
     return found.withColumn("suspect", F.coalesce(all_marked, F.lit(False))).drop("block", "bits")
 

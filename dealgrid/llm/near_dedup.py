@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealgrid.llm.common import cut
-from dealgrid.llm.components import attach, components
+from dealgrid.llm.common import cut, likely_in
+from dealgrid.llm.components import LOOKUP_ROWS, attach, components
 
 HASHES = 120
 # Chance, at most, that a pair right at the similarity threshold shares no band.
@@ -181,6 +181,11 @@ def similar_within(sets: list[np.ndarray], signatures: np.ndarray, percent: int,
     return root
 
 
+def _matched(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+    """`rows` beside the row of the checkpointed `lookup` with their key; rows without one are left out unmoved."""
+    return attach(rows if lookup.count() <= LOOKUP_ROWS else likely_in(rows, lookup, on), lookup, on, "inner")
+
+
 def _links(docs: DataFrame, members: DataFrame, places: Column, similar: Similarity) -> DataFrame:
     """Links (`node`, `other`) that full shingle sets confirm between documents that share a place.
 
@@ -196,7 +201,7 @@ def _links(docs: DataFrame, members: DataFrame, places: Column, similar: Similar
             yield batch[names].assign(shingles=[s.tobytes() for s in found], minima=[signature(s).tobytes() for s in found])
 
     schema = T.StructType([*members.schema, T.StructField("shingles", T.BinaryType()), T.StructField("minima", T.BinaryType())])
-    described = attach(docs, members, "id", "inner").mapInPandas(sets, schema)
+    described = _matched(docs, members, "id").mapInPandas(sets, schema)
     placed = described.select("id", "known", "shingles", "minima", F.explode(places).alias("place"))
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
@@ -271,7 +276,7 @@ def group_similar(
 
     banded = classed.where("id = representative").select("id", "n_shingles", F.explode("bands").alias("band"))
     meetings = banded.groupBy("band").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    met = attach(banded, cut(meetings.where("first_id < last_id").drop("last_id")), "band", "inner")
+    met = _matched(banded, cut(meetings.where("first_id < last_id").drop("last_id")), "band")
     near = components(met.select("id", "first_id"))
 
     roots = near.select(F.col("root").alias("node"), "root").distinct()

@@ -11,11 +11,13 @@ import random
 import re
 import string
 import zlib
+from functools import partial
 
 import pytest
 from conftest import data_dir
 
-from dealgrid.llm import exact_dedup, jobs, licenses, mixing, near_dedup, packing, page_text, quality_rules, quality_vote, surrogates, warc
+from dealgrid.llm import common, exact_dedup, jobs, licenses, mixing, near_dedup, packing, page_text, quality_rules, quality_vote
+from dealgrid.llm import surrogates, warc
 from dealgrid.llm.components import components
 
 # Ids, texts and sources with nulls, empty and long texts, copies, and columns named like the operators' own.
@@ -334,3 +336,19 @@ def test_grouping_broadcasts_small_lookups_only(spark):
     for rows, broadcast in ((30_000, True), (30_001, False)):
         joined = near_dedup.attach(spark.range(10), spark.range(rows), "id")
         assert ("strategy=broadcast" in joined._jdf.queryExecution().analyzed().toString()) == broadcast
+
+
+def test_only_rows_with_a_likely_match_are_moved(spark):
+    lookup = spark.range(0, 3_000_000, 100)
+    found = {r.id for r in common.likely_in(spark.range(-1, 300_000), lookup, "id").collect()}
+    assert found >= set(range(0, 300_000, 100))
+    assert len(found) < 0.05 * 300_000
+
+
+def test_near_duplicates_are_the_same_with_lookups_too_large_to_broadcast(spark, monkeypatch):
+    """Made-up texts in pairs that differ in their last word."""
+    texts = [(2 * i + k, " ".join(f"w{i}x{j}" for j in range(60)) + f" end{k}") for i in range(50) for k in (0, 1)]
+    monkeypatch.setattr(near_dedup, "LOOKUP_ROWS", 0)
+    monkeypatch.setattr(near_dedup, "attach", partial(common.attach, broadcast_rows=0))
+    got = near_dedup.group_similar(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(100)}
