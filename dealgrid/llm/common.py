@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import string
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,6 +50,18 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """`df` written as Parquet to the shared checkpoint folder and read from there, with its true size.
+
+    A checkpoint keeps the size that Spark had estimated, and a join multiplies the estimates of its sides.
+    In a loop of joins over checkpoints, the digits of this number double with every pass until they fill
+    the driver's memory; a loop over stored tables starts each pass from the real size.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def is_marked(bits: Column, cell: Column) -> Column:
     """Whether the bit number `cell` is set in a bitmap."""
     byte = F.substring(bits, F.floor(cell / 8).cast("int") + 1, F.lit(1))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealgrid.llm import common
-from dealgrid.llm.common import cut
+from dealgrid.llm.common import cut, stored
 
 # Grouping joins dozens of lookups one after another. The driver builds every broadcast and may still
 # hold the earlier ones, so each has to be small: at most 3 MB.
@@ -45,9 +45,9 @@ def components(links: DataFrame) -> DataFrame:
     """
     left, right = links.columns
     edges = links.where(F.col(left) != F.col(right)).select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
-    edges = cut(edges.distinct())
+    edges = stored(edges.distinct())
     before = None
     while before != (now := _state(edges)):
         before = now
-        edges = cut(_small_star(_large_star(edges)))
+        edges = stored(_small_star(_large_star(edges)))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

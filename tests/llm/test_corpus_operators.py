@@ -132,6 +132,12 @@ def test_components_follow_long_chains(spark):
     assert got == {**{i: 0 for i in range(1, 501)}, 1001: 1000}
 
 
+def test_size_estimates_do_not_grow_with_the_passes_over_a_chain(spark, capsys):
+    components(spark.createDataFrame([(i, i + 1) for i in range(500)], "a long, b long")).explain("cost")
+    sizes = re.findall(r"sizeInBytes=(\S+ \w+)", capsys.readouterr().out)
+    assert sizes and all(re.fullmatch(r"[\d.]+ (B|KiB)", size) for size in sizes)
+
+
 def test_mix_meets_targets_and_reruns_agree(documents):
     rows = mixing.Mix(documents).documents.collect()
     again = {r.id: r.copies for r in mixing.Mix(documents.repartition(5)).documents.collect()}
